@@ -100,7 +100,7 @@ SELECT user_id, [rating] AS features FROM ({_POINTS})
 ASSIGN_CLUSTERS_SQL = _ASSIGNED
 
 CLUSTER_SIZES_SQL = f"""
-SELECT cluster, CASE cluster WHEN 0 THEN 1.0 WHEN 1 THEN 4.5 ELSE 8.5 END AS center,
+SELECT cluster, CAST(CASE cluster WHEN 0 THEN 1.0 WHEN 1 THEN 4.5 ELSE 8.5 END AS DOUBLE) AS center,
        COUNT(*) AS plays, MIN(rating) AS min_rating, MAX(rating) AS max_rating
 FROM ({_ASSIGNED}) GROUP BY cluster
 """

@@ -53,3 +53,13 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)
+
+
+def stream_folder(spark: SparkSession, path: str, schema: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files landing in a folder, as a stream; each file is read
+    once, in arrival order."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)

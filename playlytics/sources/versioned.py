@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 
 
-def new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version(prefix: int | None = None) -> str:
+    """A fresh version name. With ``prefix`` (a streaming batch id) versions
+    sort by batch first, so a replayed batch supersedes its earlier attempt."""
+    lead = prefix if prefix is not None else time.time_ns()
+    return f"{lead:020d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def version_path(table_dir: str, version: str) -> str:
@@ -49,9 +52,10 @@ def commit(spark: SparkSession, table_dir: str, version: str) -> None:
     ).parquet(f"{table_dir.rstrip('/')}/{COMMITS}")
 
 
-def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
+            prefix: int | None = None) -> str:
     """Write ``df`` as the new current version of the table; returns its folder."""
-    version = new_version()
+    version = new_version(prefix)
     path = write_version(df, table_dir, version, partition_by)
     commit(df.sparkSession, table_dir, version)
     return path

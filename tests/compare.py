@@ -6,6 +6,7 @@ Rows are compared as Python values so that null and NaN stay different.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -33,7 +34,7 @@ def _norm(v):
         return ("2num", float(v))
     if isinstance(v, float):
         return ("1nan", "") if math.isnan(v) else ("2num", v)
-    if isinstance(v, int):
+    if isinstance(v, (int, decimal.Decimal)):
         return ("2num", float(v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
