@@ -39,7 +39,7 @@ from playlytics.functions.fields import (
     split_fields,
     trim_control,
 )
-from playlytics.functions.lines import MALFORMED, VALID, classify_line, is_blank
+from playlytics.functions.lines import MALFORMED, VALID, is_blank, with_line_status
 from playlytics.sources.files import INT_ID_SCHEMA, TEXT_ID_SCHEMA
 
 LINE_KEY = ["file_name", "line_no"]
@@ -199,26 +199,24 @@ def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
 def validate_play_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``status`` (blank, header, valid, malformed) and,
     for valid lines, the parsed ``user_id``, ``song_id`` and ``rating``."""
-    return lines.select(
-        "file_name", "line_no", classify_line(F.col("value")).alias("c")
-    ).select("file_name", "line_no", "c.status", "c.user_id", "c.song_id", "c.rating")
+    return with_line_status(lines.select("file_name", "line_no", "value")).select(
+        "file_name", "line_no", "status", "user_id", "song_id", "rating"
+    )
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Valid and malformed lines with what each needs downstream: the typed
     play for a valid line, the raw value for a malformed one. Headers and
     blank lines are dropped."""
-    c = lines.select(
-        "file_name", "line_no", "value", classify_line(F.col("value")).alias("c")
-    ).where(F.col("c.status").isin(VALID, MALFORMED))
-    return c.select(
+    c = with_line_status(lines.select("file_name", "line_no", "value"))
+    return c.where(F.col("status").isin(VALID, MALFORMED)).select(
         "file_name",
         "line_no",
-        F.col("c.status").alias("status"),
-        "c.user_id",
-        "c.song_id",
-        "c.rating",
-        F.when(F.col("c.status") == MALFORMED, F.col("value")).alias("value"),
+        "status",
+        "user_id",
+        "song_id",
+        "rating",
+        F.when(F.col("status") == MALFORMED, F.col("value")).alias("value"),
     )
 
 
@@ -236,10 +234,8 @@ def play_file_quality_report(lines: DataFrame) -> DataFrame:
     """One row per landed file: when it landed, its line counts by status,
     how many valid lines carry a rating, and how many calendar days (UTC)
     after its folder date it landed."""
-    c = lines.select(
-        "file_name", "landed_at", classify_line(F.col("value")).alias("c")
-    )
-    status = F.col("c.status")
+    c = with_line_status(lines.select("file_name", "landed_at", "value"))
+    status = F.col("status")
 
     def count_of(s: str) -> F.Column:
         return F.count(F.when(status == s, F.lit(1)))
@@ -255,7 +251,7 @@ def play_file_quality_report(lines: DataFrame) -> DataFrame:
             count_of("blank").alias("blank_lines"),
             count_of(VALID).alias("valid_lines"),
             count_of(MALFORMED).alias("malformed_lines"),
-            F.count(F.when((status == VALID) & F.col("c.rating").isNotNull(), F.lit(1))).alias(
+            F.count(F.when((status == VALID) & F.col("rating").isNotNull(), F.lit(1))).alias(
                 "rated_lines"
             ),
         )

@@ -91,33 +91,43 @@ def _add(a: Column, b: Column) -> Column:
 
 def merge_files(spark: SparkSession, lines: DataFrame, state_dir: str, spec: TotalsSpec) -> DataFrame:
     """Merge the landed files in ``lines`` into the totals under ``state_dir``
-    and return the totals after the merge. Files already merged are skipped."""
+    and return the totals after the merge. Files already merged are skipped.
+
+    The new lines are persisted for the duration of the merge, so the
+    emptiness check, the per-key aggregate and the ledger entries share one
+    scan; if an executor is lost, its part is recomputed from the source."""
     ledger = merged_files(spark, state_dir)
-    new_lines = lines.join(ledger.select("file_name"), on="file_name", how="left_anti")
     current = current_totals(spark, state_dir, spec)
-    if new_lines.isEmpty():
-        return current
-
-    plays = valid_plays(classified_lines(new_lines))
-    delta = (
-        plays.where(F.col(spec.key).isNotNull())
-        .groupBy(spec.key)
-        .agg(*[measure().alias(name) for name, measure in spec.measures])
-    )
-    d, c = delta.alias("d"), current.alias("c")
-    merged = d.join(c, on=spec.key, how="full_outer").select(
-        spec.key,
-        *[_add(F.col(f"d.{name}"), F.col(f"c.{name}")).alias(name) for name, _ in spec.measures],
-    )
-    version = new_version()
-    write_version(merged, _totals_dir(state_dir), version)
-    (
-        new_lines.select("file_name").distinct()
-        .withColumn("version", F.lit(version))
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(_ledger_dir(state_dir))
+    new_lines = (
+        lines.select("file_name", "line_no", "value")
+        .join(ledger.select("file_name"), on="file_name", how="left_anti")
+        .persist()
     )
+    try:
+        if new_lines.isEmpty():
+            return current
+        plays = valid_plays(classified_lines(new_lines))
+        delta = (
+            plays.where(F.col(spec.key).isNotNull())
+            .groupBy(spec.key)
+            .agg(*[measure().alias(name) for name, measure in spec.measures])
+        )
+        d, c = delta.alias("d"), current.alias("c")
+        merged = d.join(c, on=spec.key, how="full_outer").select(
+            spec.key,
+            *[_add(F.col(f"d.{name}"), F.col(f"c.{name}")).alias(name) for name, _ in spec.measures],
+        )
+        version = new_version()
+        write_version(merged, _totals_dir(state_dir), version)
+        (
+            new_lines.select("file_name").distinct()
+            .withColumn("version", F.lit(version))
+            .coalesce(1)
+            .write.mode("append")
+            .parquet(_ledger_dir(state_dir))
+        )
+    finally:
+        new_lines.unpersist()
     return spark.read.schema(spec.schema).parquet(version_path(_totals_dir(state_dir), version))
 
 

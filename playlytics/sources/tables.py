@@ -34,12 +34,29 @@ def play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PLAY_LOG)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many tasks as the session has slots.
+
+    Parsing raw lines costs far more per row than reading them, so a table
+    stored as one Parquet row group (one scan task) would parse on a single
+    core. Such a table is dealt round-robin over the slots first; a large
+    table already scans in many tasks and passes through untouched, so this
+    never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def play_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, PLAY_LOG_LINES)
+    """Raw export lines, spread over the session's slots for parsing."""
+    return spread(read_table(spark, tables_dir, PLAY_LOG_LINES))
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TEXT_LINES)
+    """Note lines, spread over the session's slots for tokenizing."""
+    return spread(read_table(spark, tables_dir, TEXT_LINES))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str,
