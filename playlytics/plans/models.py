@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import clustering, recommend
+from playlytics.operators import clustering, neighbours, recommend
 from playlytics.operators.ingest import training_rows
 from playlytics.plans import jobs
 from playlytics.sources.tables import PLAY_LOG_LINES, play_log, table_path
@@ -73,6 +73,12 @@ def recommender_training_error(spark: SparkSession, tables_dir: str) -> DataFram
     return recommend.training_error(recommend.fit_recommender(training), training)
 
 
+def knn_song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    training = _training(spark, tables_dir)
+    model = recommend.fit_recommender(training)
+    return neighbours.knn_song_recommendations(model, training)
+
+
 def song_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.song_recommendations_job(spark, table_path(tables_dir, PLAY_LOG_LINES))
 

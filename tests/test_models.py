@@ -165,3 +165,33 @@ def test_recommend_unrated_brute_force_on_tables(spark, odd_dir):
         assert all(s not in rated[user] for _, s, _ in mine)
         checked += 1
     assert checked > 100
+
+
+def test_knn_recommendations_brute_force(spark, odd_dir):
+    from playlytics.operators import neighbours
+
+    training = training_rows(models.play_log(spark, odd_dir)).cache()
+    model = recommend.fit_recommender(training)
+    groups = neighbours.taste_neighbourhoods(model).cache()
+    got = {}
+    for r in neighbours.knn_song_recommendations(model, training, 5, groups).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.song_id, r.score))
+    hood = {r.user_id: r.neighbourhood for r in groups.collect()}
+    rows = [(r.user_id, r.song_id, float(r.rating)) for r in training.collect()]
+    overall = sum(x for _, _, x in rows) / len(rows)
+    sums = {}
+    rated = {}
+    for u, s, x in rows:
+        key = (hood[u], s)
+        total, count = sums.get(key, (0.0, 0))
+        sums[key] = (total + x, count + 1)
+        rated.setdefault(u, set()).add(s)
+    scores = {k: (t + 5.0 * overall) / (c + 5.0) for k, (t, c) in sums.items()}
+    by_hood = {}
+    for (h, s), sc in scores.items():
+        by_hood.setdefault(h, []).append((-sc, s))
+    assert len({h for h in hood.values()}) > 1
+    for user, h in hood.items():
+        expect = [s for _, s in sorted(by_hood[h]) if s not in rated[user]][:5]
+        mine = [s for _, s, _ in sorted(got.get(user, []))]
+        assert mine == expect, (user, mine, expect)
