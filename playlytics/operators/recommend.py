@@ -7,8 +7,8 @@ rating, as float; repeated rows each count.
 
 ALS always gets a seed, since PySpark's default seed is a string hash that can
 differ between processes. Users and songs are split into as many blocks as the
-cluster has task slots (at least ten), so the factor updates spread over the
-whole cluster.
+cluster has task slots, so each iteration's factor updates run as one wave of
+tasks over the whole cluster.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def fit_recommender(training: DataFrame, rank: int = RANK, max_iter: int = MAX_I
                     blocks: int | None = None) -> ALSModel:
     """Fit ALS on ``(user_id, song_id, rating float)`` training rows."""
     spark = training.sparkSession
-    blocks = blocks or max(10, spark.sparkContext.defaultParallelism)
+    blocks = blocks or max(2, spark.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -70,43 +70,57 @@ def recommend_songs(model: ALSModel, n: int = TOP_N) -> DataFrame:
     return model.recommendForAllUsers(n)
 
 
-def recommend_unrated_songs(model: ALSModel, training: DataFrame, n: int = TOP_N) -> DataFrame:
+def _unrated_top(candidates: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+    unrated = candidates.join(rated, on=["user_id", "song_id"], how="left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.col("rating").desc(), F.col("song_id").asc())
+    return (
+        unrated.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= n)
+        .select("user_id", F.col("rank").cast("int"), "song_id", F.col("rating").alias("score"))
+    )
+
+
+def recommend_unrated_songs(model: ALSModel, training: DataFrame, n: int = TOP_N,
+                            first_fetch: int = 16, band_base: int = 4) -> DataFrame:
     """``(user_id, rank, song_id, score)``: each listener's ``n`` best-scoring
     trained songs among those they have not rated; equal scores go to the
     smaller song id.
 
-    Exact without scoring every pair twice: a listener who rated ``r`` songs
-    needs at most ``n + r`` candidates to be left with ``n`` unrated ones.
-    Listeners are grouped by ``n + r`` into power-of-two bands and each band
-    asks the model for that many candidates, so one heavy listener never
-    inflates the candidate list of everybody else; the rated songs are then
-    removed with an anti-join and the top ``n`` kept per listener.
+    Exact, with no cap on candidates. If a listener's ``k`` best-scoring songs
+    hold at least ``n`` unrated ones, those are the answer, since every song
+    outside them scores no higher. So everybody first gets ``first_fetch``
+    candidates, which settles nearly all listeners. A listener who rated ``r``
+    songs is always settled by ``n + r`` candidates, so the rest are grouped
+    by that need into bands (powers of ``band_base``) and each band asks the
+    model for that many; one heavy listener never inflates the candidate list
+    of anyone else.
     """
     rated = training.select("user_id", "song_id").distinct()
-    per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated_songs"))
-    band = F.ceil(F.log2(F.lit(n) + F.col("rated_songs"))).cast("int")
-    per_user = per_user.withColumn("band", band)
+    needs = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated_songs"))
     songs = model.itemFactors.count()
-    bands = sorted(r.band for r in per_user.select("band").distinct().collect())
-    parts = [
-        model.recommendForUserSubset(
-            per_user.where(F.col("band") == b).select("user_id"), max(1, min(2**b, songs))
-        )
-        for b in bands
-    ]
-    if not parts:
-        spark = training.sparkSession
-        return spark.createDataFrame([], "user_id INT, rank INT, song_id INT, score FLOAT")
-    candidates = reduce(DataFrame.unionByName, parts).select(
-        "user_id", F.inline("recommendations")
-    )
-    unrated = candidates.join(rated, on=["user_id", "song_id"], how="left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.col("rating").desc(), F.col("song_id").asc())
-    return (
-        unrated.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= n)
-        .select("user_id", F.col("rank").cast("int"), "song_id", F.col("rating").alias("score"))
+    k = max(n, min(first_fetch, songs))
+    # Kept for the rest of the job: the first candidates serve the settled
+    # listeners directly and decide who is still pending.
+    first = model.recommendForAllUsers(k).select("user_id", F.inline("recommendations")).persist()
+    if k >= songs:
+        return _unrated_top(first, rated, n)
+    settled = (
+        first.join(rated, on=["user_id", "song_id"], how="left_anti")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("unrated"))
+        .where(F.col("unrated") >= n)
+        .select("user_id")
     )
+    pending = needs.join(settled, on="user_id", how="left_anti").withColumn(
+        "band",
+        F.ceil(F.log(float(band_base), F.lit(n) + F.col("rated_songs"))).cast("int"),
+    ).persist()
+    parts = [first.join(settled, on="user_id", how="left_semi")]
+    for (band,) in pending.select("band").distinct().collect():
+        fetch = max(1, min(band_base ** band, songs))
+        subset = model.recommendForUserSubset(pending.where(F.col("band") == band), fetch)
+        parts.append(subset.select("user_id", F.inline("recommendations")))
+    return _unrated_top(reduce(DataFrame.unionByName, parts), rated, n)
 
 
 def score_rated_pairs(model: ALSModel, training: DataFrame) -> DataFrame:
