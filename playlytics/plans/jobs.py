@@ -13,12 +13,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators import clustering, ingest, popularity, ratings, recommend
+from playlytics.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, lines_path: str) -> DataFrame:
-    return spark.read.parquet(lines_path)
+    return spread(spark.read.parquet(lines_path))
 
 
 def load_play_tuples_job(spark: SparkSession, lines_path: str) -> DataFrame:
@@ -68,8 +69,10 @@ def training_ratings_from_export(spark: SparkSession, lines_path: str) -> DataFr
 
 def song_recommendations_job(spark: SparkSession, lines_path: str, n: int = 5) -> DataFrame:
     """Fit the rating factor model on an export and recommend ``n`` songs to
-    every rating listener. Logs the schema of the training rows."""
+    every rating listener. Shows the schema of the training rows first, so a
+    run's log records what the model was trained on."""
     training = training_ratings_from_export(spark, lines_path)
+    training.printSchema()
     log.info("training rows:\n%s", training.schema.treeString())
     model = recommend.fit_recommender(training)
     return recommend.recommend_songs(model, n)

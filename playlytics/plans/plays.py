@@ -80,6 +80,10 @@ def preview_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return popularity.preview_plays(play_log(spark, tables_dir))
 
 
+def listener_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return popularity.listener_activity_profile(play_log(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 RATED_PLAYS_SQL = """
@@ -180,3 +184,19 @@ PREVIEW_PLAYS_SQL = """
 SELECT user_id, song_id, rating FROM play_log
 ORDER BY user_id ASC NULLS FIRST, song_id ASC NULLS FIRST, rating ASC NULLS FIRST LIMIT 20
 """
+
+LISTENER_ACTIVITY_PROFILE_SQL = """
+WITH p AS (
+  SELECT user_id, song_id, COUNT(*) AS n, COUNT(rating) AS rated
+  FROM play_log WHERE user_id IS NOT NULL GROUP BY user_id, song_id
+), fav AS (
+  SELECT user_id, song_id, n,
+         ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY n DESC, song_id ASC) AS r
+  FROM p WHERE song_id IS NOT NULL
+)
+SELECT p.user_id, SUM(p.n) AS plays, COUNT(p.song_id) AS songs, SUM(p.rated) AS rated_plays,
+       MAX(f.song_id) AS favourite_song, MAX(f.n) AS favourite_plays,
+       SUM(p.n) / (SELECT COUNT(*) FROM play_log WHERE user_id IS NOT NULL) AS play_share
+FROM p LEFT JOIN fav f ON f.user_id = p.user_id AND f.r = 1
+GROUP BY p.user_id
+"""

@@ -27,6 +27,7 @@ CASES = [
     (plays.play_log_summary, plays.PLAY_LOG_SUMMARY_SQL),
     (plays.rating_histogram, plays.RATING_HISTOGRAM_SQL),
     (plays.preview_plays, plays.PREVIEW_PLAYS_SQL),
+    (plays.listener_activity_profile, plays.LISTENER_ACTIVITY_PROFILE_SQL),
 ]
 
 
