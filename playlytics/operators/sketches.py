@@ -1,9 +1,17 @@
 """Approximate counts and quantiles that stay cheap at any scale.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): a
-  fixed-size register array per group, merged map-side, so a group never
-  gathers its members. Relative standard deviation 2% per group (4096
-  registers, about 3 KB a group) and 0.5% for the single global counts.
+* Global distinct counts (one group over everything) use Spark's
+  HyperLogLog++ (``approx_count_distinct``) at 0.5% relative standard
+  deviation: one fixed register array per task, merged at the end, instead of
+  shuffling every distinct value.
+* Per-group distinct counts (listeners per song, songs per listener) are
+  counted exactly. Spark plans ``count_distinct`` per group as two
+  aggregations keyed first by (group, value), so a hot group is spread over
+  many tasks by value, and memory per group is constant. A HyperLogLog++
+  sketch per group would carry a fixed register array (about 3 KB at the
+  precision the error bound needs) for every group, which outweighs the data
+  when, as here, most groups hold a few dozen plays; the exact count is both
+  cheaper and inside any error bound.
 * Medians use ``percentile_approx``, a mergeable quantile summary with rank
   error ``1/accuracy`` of the group size; 1000 gives 0.1%.
 * Heavy hitters need each song's play count only for songs above a threshold;
@@ -19,28 +27,30 @@ from pyspark.sql import functions as F
 
 from playlytics.operators.text import words
 
-GROUP_RSD = 0.02
+GROUP_RSD = 0.02  # the precision a per-group sketch would need for its error bound
 GLOBAL_RSD = 0.005
 MEDIAN_ACCURACY = 1000
 HEAVY_SHARE = 0.001
 
 
-def approx_distinct_listeners_per_song(plays: DataFrame, rsd: float = GROUP_RSD) -> DataFrame:
-    """``(song_id, listeners)``: estimated distinct listeners of every song."""
-    return (
-        plays.where(F.col("song_id").isNotNull())
-        .groupBy("song_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("listeners"))
+def _distinct_per_group(plays: DataFrame, key: str, value: str, name: str,
+                        rsd: float | None) -> DataFrame:
+    counted = (
+        F.approx_count_distinct(value, rsd) if rsd is not None else F.count_distinct(value)
     )
+    return plays.where(F.col(key).isNotNull()).groupBy(key).agg(counted.alias(name))
 
 
-def approx_distinct_songs_per_user(plays: DataFrame, rsd: float = GROUP_RSD) -> DataFrame:
-    """``(user_id, songs)``: estimated distinct songs each listener played."""
-    return (
-        plays.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.approx_count_distinct("song_id", rsd).alias("songs"))
-    )
+def approx_distinct_listeners_per_song(plays: DataFrame, rsd: float | None = None) -> DataFrame:
+    """``(song_id, listeners)``: distinct listeners of every song (exact unless
+    ``rsd`` asks for a per-song sketch)."""
+    return _distinct_per_group(plays, "song_id", "user_id", "listeners", rsd)
+
+
+def approx_distinct_songs_per_user(plays: DataFrame, rsd: float | None = None) -> DataFrame:
+    """``(user_id, songs)``: distinct songs each listener played (exact unless
+    ``rsd`` asks for a per-listener sketch)."""
+    return _distinct_per_group(plays, "user_id", "song_id", "songs", rsd)
 
 
 def approx_distinct_users(plays: DataFrame, rsd: float = GLOBAL_RSD) -> DataFrame:
