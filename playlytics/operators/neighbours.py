@@ -27,9 +27,11 @@ import math
 
 import numpy as np
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlytics.operators.ranking import top_n_per_key
+
 NEIGHBOURHOOD_SIZE = 64
 SHRINKAGE = 5.0
 HYPERPLANE_SEED = 20240607
@@ -79,10 +81,6 @@ def knn_song_recommendations(model: ALSModel, training: DataFrame, n: int = TOP_
     their neighbourhood's ratings, among songs they have not rated; equal
     scores go to the smaller song id."""
     neighbourhoods = neighbourhoods if neighbourhoods is not None else taste_neighbourhoods(model)
-    scores = neighbourhood_song_scores(training, neighbourhoods)
-    by_score = Window.partitionBy("neighbourhood").orderBy(F.col("score").desc(), F.col("song_id").asc())
-    ranked = scores.withColumn("song_rank", F.row_number().over(by_score))
-
     rated = training.select("user_id", "song_id").distinct()
     needs = (
         rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated_songs"))
@@ -93,8 +91,13 @@ def knn_song_recommendations(model: ALSModel, training: DataFrame, n: int = TOP_
     if top_band is None:
         spark = training.sparkSession
         return spark.createDataFrame([], "user_id INT, rank INT, song_id INT, score DOUBLE")
+    # Only ranks up to the largest band are ever needed.
+    scores = neighbourhood_song_scores(training, neighbourhoods)
+    order = [F.col("score").desc(), F.col("song_id").asc()]
+    ranked = top_n_per_key(scores, "neighbourhood", order, 2 ** top_band, by="song_id",
+                           rank_col="song_rank")
     # A song ranked r serves every band b with 2^b >= r: at most log2 copies.
-    banded = ranked.where(F.col("song_rank") <= F.lit(2 ** top_band)).withColumn(
+    banded = ranked.withColumn(
         "band",
         F.explode(F.sequence(F.ceil(F.log2(F.col("song_rank"))).cast("int"), F.lit(top_band))),
     ).where(F.col("song_rank") <= F.pow(F.lit(2), F.col("band")))
@@ -102,9 +105,7 @@ def knn_song_recommendations(model: ALSModel, training: DataFrame, n: int = TOP_
         banded.select("neighbourhood", "band", "song_id", "score"), on=["neighbourhood", "band"]
     )
     unrated = candidates.join(rated, on=["user_id", "song_id"], how="left_anti")
-    by_user = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("song_id").asc())
-    return (
-        unrated.withColumn("rank", F.row_number().over(by_user))
-        .where(F.col("rank") <= n)
-        .select("user_id", F.col("rank").cast("int"), "song_id", "score")
+    order = [F.col("score").desc(), F.col("song_id").asc()]
+    return top_n_per_key(unrated, "user_id", order, n, by="song_id").select(
+        "user_id", "rank", "song_id", "score"
     )

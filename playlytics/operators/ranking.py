@@ -13,9 +13,12 @@ the ranking the reports want.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Hash buckets a key's rows are split into before its top n is taken.
+TOP_N_BUCKETS = 64
+
 
 def top_with_ties(df: DataFrame, value: str, n: int, rank_col: str = "rank") -> DataFrame:
     """Rows of ``df`` whose ``value`` ranks within the top ``n``, ties at the cut
@@ -31,3 +34,22 @@ def top_with_ties(df: DataFrame, value: str, n: int, rank_col: str = "rank") ->
         (F.lit(1) + F.coalesce(F.sum("_ties").over(above), F.lit(0))).cast("int").alias(rank_col),
     )
     return kept.join(F.broadcast(levels), on=value, how="inner")
+
+
+def top_n_per_key(df: DataFrame, key: str, order: list[Column], n: int, by: str,
+                  rank_col: str = "rank", buckets: int = TOP_N_BUCKETS) -> DataFrame:
+    """The first ``n`` rows of each ``key`` in ``order`` (a total order), with
+    their 1-based ``rank_col``.
+
+    Taken in two stages so that no task ranks all rows of one key: first the
+    top ``n`` within each (key, hash bucket of ``by``), then the top ``n`` of
+    those at most ``n * buckets`` survivors per key. Every row of a key's top
+    ``n`` is in the top ``n`` of its own bucket, so the result is exact.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(by)), F.lit(buckets))
+    first = Window.partitionBy(F.col(key), bucket).orderBy(*order)
+    survivors = df.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n).drop("_r")
+    final = Window.partitionBy(key).orderBy(*order)
+    return survivors.withColumn(rank_col, F.row_number().over(final).cast("int")).where(
+        F.col(rank_col) <= n
+    )

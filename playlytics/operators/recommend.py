@@ -16,9 +16,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlytics.operators.ranking import top_n_per_key
+
 RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.1
@@ -72,11 +74,9 @@ def recommend_songs(model: ALSModel, n: int = TOP_N) -> DataFrame:
 
 def _unrated_top(candidates: DataFrame, rated: DataFrame, n: int) -> DataFrame:
     unrated = candidates.join(rated, on=["user_id", "song_id"], how="left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.col("rating").desc(), F.col("song_id").asc())
-    return (
-        unrated.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= n)
-        .select("user_id", F.col("rank").cast("int"), "song_id", F.col("rating").alias("score"))
+    order = [F.col("rating").desc(), F.col("song_id").asc()]
+    return top_n_per_key(unrated, "user_id", order, n, by="song_id").select(
+        "user_id", "rank", "song_id", F.col("rating").alias("score")
     )
 
 

@@ -54,3 +54,4 @@ def test_top_words_keeps_ties_at_the_cut(spark):
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     got = sorted((r.word, r.word_count, r.rank) for r in ops.top_words(df, n=2).collect())
     assert got == [("a", 3, 1), ("b", 2, 2), ("c", 2, 2), ("d", 2, 2)]
+
