@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators import text
-from playlytics.sources.tables import TEXT_LINES, table_path, text_lines
+from playlytics.sources.tables import TEXT_LINES, spread, table_path, text_lines
 
 
 def tokenize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,10 +16,17 @@ def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.top_words(text_lines(spark, tables_dir))
 
 
-def word_count_job(spark: SparkSession, lines_path: str) -> DataFrame:
-    """Word counts of the text lines stored at ``lines_path`` (a Parquet table
-    with a ``value`` column)."""
-    return text.word_count(spark.read.parquet(lines_path).select("value"))
+def word_count_job(spark: SparkSession, lines_path: str, source_format: str = "parquet") -> DataFrame:
+    """Word counts of the text at ``lines_path``: a Parquet table with a
+    ``value`` column (``source_format="parquet"``) or plain text files, one
+    line per row (``"text"``)."""
+    if source_format == "text":
+        lines = spark.read.text(lines_path)
+    elif source_format == "parquet":
+        lines = spark.read.parquet(lines_path).select("value")
+    else:
+        raise ValueError(f"unknown text format {source_format!r}; use 'parquet' or 'text'")
+    return text.word_count(spread(lines))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

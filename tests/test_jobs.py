@@ -99,3 +99,23 @@ def test_song_recommendations_job_laws(spark, tiny_dir):
 def test_recommender_beats_the_mean(spark, odd_dir):
     err = models.recommender_training_error(spark, odd_dir).first()
     assert err.ratings > 0 and err.rmse < err.baseline_rmse
+
+
+def test_jobs_read_landed_text_files(spark, scratch):
+    # Made-up landed export files, one with a header line.
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "export-a.csv"), "w", encoding="utf-8") as f:
+        f.write("userId,songId,rating\n" + "".join(f"{u},{s},{r}\n" for u, s, r in
+                                                   [(1, 10, 5), (1, 11, 4), (2, 10, 3)] * 4))
+    with open(os.path.join(landing, "export-b.csv"), "w", encoding="utf-8") as f:
+        f.write("3,12,\n3,12,2\n")
+    counts = {r.song_id: r.play_count for r in
+              jobs.most_played_songs_job(spark, os.path.join(landing, "export-b.csv"), "text").collect()}
+    assert counts == {12: 2}
+    training = jobs.training_ratings_from_export(spark, landing, "text")
+    # Each file's first line is skipped as its header: the real header in a,
+    # and the unrated first play in b.
+    assert training.count() == 12 + 1
+    with pytest.raises(ValueError):
+        jobs.export_lines(spark, landing, "csv")

@@ -55,3 +55,13 @@ def test_top_words_keeps_ties_at_the_cut(spark):
     got = sorted((r.word, r.word_count, r.rank) for r in ops.top_words(df, n=2).collect())
     assert got == [("a", 3, 1), ("b", 2, 2), ("c", 2, 2), ("d", 2, 2)]
 
+
+
+def test_word_count_job_on_text_files(spark, scratch):
+    import os
+
+    path = os.path.join(scratch, "notes.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("apple apple hello happy banana monkey banana\n")
+    got = {r.word: r.word_count for r in text.word_count_job(spark, path, "text").collect()}
+    assert got == {"apple": 2, "banana": 2, "hello": 1, "happy": 1, "monkey": 1}
