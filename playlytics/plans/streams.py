@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlytics.sources.files import scan_landed_lines
 from playlytics.sources.tables import (
     PLAY_LOG,
     PLAY_LOG_LINES,
@@ -74,6 +75,17 @@ def stream_ingest_play_lines(spark: SparkSession, tables_dir: str, work_dir: str
     return sq.ingested_plays(spark, work_dir)
 
 
+def stream_export_files(spark: SparkSession, landing_dir: str, work_dir: str,
+                        trigger: dict | None = None, files_per_batch: int | None = None):
+    """Start continuous ingest of raw export files landing in ``landing_dir``:
+    each new file is read whole, split into numbered lines and classified;
+    valid plays and malformed lines are appended to the ingest table under
+    ``work_dir``. Returns the running query."""
+    lines = scan_landed_lines(spark, landing_dir, streaming=True,
+                              max_files_per_trigger=files_per_batch)
+    return sq.start_ingest_play_lines(lines, work_dir, trigger)
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 STREAM_USER_AVERAGE_RATINGS_SQL = """
@@ -81,3 +93,4 @@ SELECT user_id, SUM(rating) / COUNT(rating) AS avg_rating, COUNT(rating) AS rati
 FROM play_log WHERE user_id IS NOT NULL AND rating IS NOT NULL
 GROUP BY user_id HAVING COUNT(rating) >= 10
 """
+

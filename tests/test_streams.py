@@ -92,3 +92,34 @@ def test_ingest_restart_appends_each_line_once(spark, odd_dir, scratch):
         .where("status IN ('blank', 'header')").count()
     )
     assert plays_df.count() + quarantine.count() + blank_or_header == total
+
+
+def test_stream_of_landed_export_files(spark, scratch):
+    from playlytics.plans.streams import stream_export_files
+
+    # Made-up export files landing one after another, with a header and dirt.
+    landing = os.path.join(scratch, "landing")
+    work = os.path.join(scratch, "work")
+    os.makedirs(landing)
+    first = "userId,songId,rating\n1,10,5\n2,10,\nabc\n"
+    second = "3,11,4.5\n\n3,11,x\n"
+
+    def land(name, text):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            f.write(text)
+
+    def run():
+        stream_export_files(spark, landing, work, {"availableNow": True}, 1).awaitTermination()
+
+    land("export-a.csv", first)
+    run()
+    land("export-b.csv", second)
+    run()
+    run()
+    plays_rows = sorted((os.path.basename(r.file_name), r.line_no, r.user_id, r.song_id, r.rating)
+                        for r in sq.ingested_plays(spark, work).collect())
+    assert plays_rows == [("export-a.csv", 2, 1, 10, 5.0), ("export-a.csv", 3, 2, 10, None),
+                          ("export-b.csv", 1, 3, 11, 4.5)]
+    bad = sorted((os.path.basename(r.file_name), r.line_no, r.value)
+                 for r in sq.quarantined_lines(spark, work).collect())
+    assert bad == [("export-a.csv", 4, "abc"), ("export-b.csv", 3, "3,11,x")]
