@@ -73,7 +73,11 @@ def drop_short_lines(lines: DataFrame, min_fields: int = 3) -> DataFrame:
     )
 
 
-def _parse_plays(lines: DataFrame, trim: bool, blank_rating_is_error: bool) -> DataFrame:
+def checked_plays(lines: DataFrame, trim: bool, blank_rating_is_error: bool) -> DataFrame:
+    """Every line parsed under one of the integer rule sets, with ``ok`` false
+    where the rules cannot read it: ``(file_name, line_no, value, user_id,
+    song_id, rating, ok)``. The loaders below stop the job on the first line
+    that is not ok; this form lets a caller inspect the lines instead."""
     fields = split_fields(F.col("value"))
     n = F.size(fields)
     user_txt, song_txt, rating_raw = field(fields, 0), field(fields, 1), field(fields, 2)
@@ -97,7 +101,12 @@ def _parse_plays(lines: DataFrame, trim: bool, blank_rating_is_error: bool) -> D
         & F.col("song_id").isNotNull()
         & (~F.col("_has_rating") | F.col("rating").isNotNull())
     )
-    return parsed.where(fail_unless(ok, _error("unparsable play line"))).select(
+    return parsed.withColumn("ok", F.coalesce(ok, F.lit(False))).drop("_has_rating", "_enough")
+
+
+def _parse_plays(lines: DataFrame, trim: bool, blank_rating_is_error: bool) -> DataFrame:
+    checked = checked_plays(lines, trim, blank_rating_is_error)
+    return checked.where(fail_unless(F.col("ok"), _error("unparsable play line"))).select(
         "file_name", "line_no", "user_id", "song_id", "rating"
     )
 
