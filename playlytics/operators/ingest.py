@@ -41,6 +41,7 @@ from playlytics.functions.fields import (
 )
 from playlytics.functions.lines import MALFORMED, VALID, is_blank, with_line_status
 from playlytics.sources.files import INT_ID_SCHEMA, TEXT_ID_SCHEMA
+from playlytics.sources.versioned import publish
 
 LINE_KEY = ["file_name", "line_no"]
 HEADER_PREFIX = "userId"
@@ -239,6 +240,17 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == MALFORMED).select("file_name", "line_no", "value")
 
 
+def ingest_with_quarantine(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Classify ``lines`` once and publish valid plays and malformed lines as
+    one new version of the table at ``out_dir``, partitioned by status; a rerun
+    publishes a newer version that replaces the earlier output. Returns
+    ``(plays, quarantine)`` read back from the published version."""
+    spark = lines.sparkSession
+    path = publish(classified_lines(lines), out_dir, partition_by=["status"])
+    written = spark.read.parquet(path)
+    return valid_plays(written), quarantined_lines(written)
+
+
 def play_file_quality_report(lines: DataFrame) -> DataFrame:
     """One row per landed file: when it landed, its line counts by status,
     how many valid lines carry a rating, and how many calendar days (UTC)
@@ -266,3 +278,23 @@ def play_file_quality_report(lines: DataFrame) -> DataFrame:
         )
         .withColumn("days_late", F.datediff(landed_date, folder_date).cast("int"))
     )
+
+
+def late_landing_report(lines: DataFrame) -> DataFrame:
+    """Per export day (the folder date): ``files`` and ``lines`` landed for it,
+    how many of those landed on a later calendar day (``late_files``,
+    ``late_lines``), and the largest delay in days. Built on the per-file
+    report, so it is one aggregation over files after one over lines."""
+    per_file = play_file_quality_report(lines).select(
+        F.to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1)).alias("export_date"),
+        "lines",
+        "days_late",
+    )
+    late = F.col("days_late") > 0
+    return per_file.groupBy("export_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(late, F.lit(1))).alias("late_files"),
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(late, F.col("lines")).otherwise(F.lit(0))).alias("late_lines"),
+        F.max("days_late").alias("max_days_late"),
+    )

@@ -98,3 +98,11 @@ def song_recommendations_job(spark: SparkSession, lines_path: str, n: int = 5,
     log.info("training rows:\n%s", training.schema.treeString())
     model = recommend.fit_recommender(training)
     return recommend.recommend_songs(model, n)
+
+
+def ingest_export_job(spark: SparkSession, lines_path: str, out_dir: str,
+                      source_format: str = PARQUET) -> tuple[DataFrame, DataFrame]:
+    """Load an export into a typed play table and a quarantine of malformed
+    lines, published as a new version under ``out_dir`` (a rerun replaces the
+    earlier output). Returns ``(plays, quarantine)``."""
+    return ingest.ingest_with_quarantine(export_lines(spark, lines_path, source_format), out_dir)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from playlytics.operators import ingest, merge, ratings
 from playlytics.plans import jobs
 from playlytics.sources.tables import PLAY_LOG_LINES, play_log_lines, table_path
-from playlytics.sources.versioned import publish
 from playlytics.workdir import new_run_dir
 
 # Landing-time waves in which the running-totals jobs merge the export files.
@@ -60,25 +59,18 @@ def ingest_plays_with_quarantine(spark: SparkSession, tables_dir: str,
     published under ``out_dir`` (a fresh folder in the shared checkpoint
     folder by default). Returns the typed plays."""
     out_dir = out_dir or new_run_dir(spark, "ingest")
-    plays, _ = ingest_with_quarantine(play_log_lines(spark, tables_dir), out_dir)
+    plays, _ = ingest.ingest_with_quarantine(play_log_lines(spark, tables_dir), out_dir)
     return plays
 
 
-def ingest_with_quarantine(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Classify ``lines`` once and publish valid plays and malformed lines as
-    one new version of the table at ``out_dir``, partitioned by status; a rerun
-    publishes a newer version that replaces the earlier output. Returns
-    ``(plays, quarantine)`` read back from the published version."""
-    spark = lines.sparkSession
-    path = publish(ingest.classified_lines(lines), out_dir, partition_by=["status"])
-    written = spark.read.parquet(path)
-    return ingest.valid_plays(written), ingest.quarantined_lines(written)
-
-
 def play_file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.play_file_quality_report(play_log_lines(spark, tables_dir))
 
 
+def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.late_landing_report(play_log_lines(spark, tables_dir))
+
+
 def _merge_in_waves(spark: SparkSession, tables_dir: str, spec: merge.TotalsSpec,
                     state_dir: str | None) -> DataFrame:
     lines = play_log_lines(spark, tables_dir)
@@ -202,6 +194,14 @@ SELECT file_name, MAX(landed_at) AS landed_at, COUNT(*) AS lines,
 FROM ({_CLASSIFIED}) GROUP BY file_name
 """
 
+LATE_LANDING_REPORT_SQL = f"""
+SELECT CAST(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS export_date,
+       COUNT(*) AS files, COUNT(*) FILTER (WHERE days_late > 0) AS late_files,
+       SUM(lines) AS lines, SUM(CASE WHEN days_late > 0 THEN lines ELSE 0 END) AS late_lines,
+       MAX(days_late) AS max_days_late
+FROM ({PLAY_FILE_QUALITY_REPORT_SQL}) GROUP BY 1
+"""
+
 MERGE_USER_RATING_TOTALS_SQL = f"""
 SELECT ui AS user_id, COUNT(*) AS plays, COUNT(rd) AS rating_count, SUM(rd) AS rating_sum
 FROM ({_CLASSIFIED}) WHERE status = 'valid' GROUP BY ui

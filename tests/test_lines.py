@@ -22,6 +22,7 @@ CASES = [
     (plans.drop_short_lines, plans.DROP_SHORT_LINES_SQL),
     (plans.validate_play_lines, plans.VALIDATE_PLAY_LINES_SQL),
     (plans.play_file_quality_report, plans.PLAY_FILE_QUALITY_REPORT_SQL),
+    (plans.late_landing_report, plans.LATE_LANDING_REPORT_SQL),
 ]
 
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from playlytics.operators import merge
+from playlytics.operators import ingest, merge
 from playlytics.plans import lines as plans
 from playlytics.sources.tables import play_log_lines
 from tests.compare import assert_same_rows
@@ -40,10 +40,10 @@ def test_merge_is_order_free_and_idempotent(spark, odd_dir, scratch):
 
 def test_quarantine_load_and_rerun_replaces(spark, odd_dir, scratch):
     out = os.path.join(scratch, "ingest")
-    plays_df, quarantine = plans.ingest_with_quarantine(play_log_lines(spark, odd_dir), out)
+    plays_df, quarantine = ingest.ingest_with_quarantine(play_log_lines(spark, odd_dir), out)
     assert_same_rows(plays_df, odd_dir, plans.INGEST_PLAYS_WITH_QUARANTINE_SQL)
     first = quarantine.count()
-    plays_again, quarantine_again = plans.ingest_with_quarantine(play_log_lines(spark, odd_dir), out)
+    plays_again, quarantine_again = ingest.ingest_with_quarantine(play_log_lines(spark, odd_dir), out)
     assert_same_rows(plays_again, odd_dir, plans.INGEST_PLAYS_WITH_QUARANTINE_SQL)
     assert quarantine_again.count() == first > 0
     statuses = plans.validate_play_lines(spark, odd_dir).groupBy("status").count()
