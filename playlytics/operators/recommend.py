@@ -101,9 +101,10 @@ def recommend_unrated_songs(model: ALSModel, training: DataFrame, n: int = TOP_N
     k = max(n, min(first_fetch, songs))
     # Kept for the rest of the job: the first candidates serve the settled
     # listeners directly and decide who is still pending.
-    first = model.recommendForAllUsers(k).select("user_id", F.inline("recommendations")).persist()
+    first = model.recommendForAllUsers(k).select("user_id", F.inline("recommendations"))
     if k >= songs:
         return _unrated_top(first, rated, n)
+    first = first.persist()
     settled = (
         first.join(rated, on=["user_id", "song_id"], how="left_anti")
         .groupBy("user_id")
@@ -120,7 +121,12 @@ def recommend_unrated_songs(model: ALSModel, training: DataFrame, n: int = TOP_N
         fetch = max(1, min(band_base ** band, songs))
         subset = model.recommendForUserSubset(pending.where(F.col("band") == band), fetch)
         parts.append(subset.select("user_id", F.inline("recommendations")))
-    return _unrated_top(reduce(DataFrame.unionByName, parts), rated, n)
+    # Written to the checkpoint folder, so the cached rounds can be released
+    # and the result no longer depends on them.
+    result = _unrated_top(reduce(DataFrame.unionByName, parts), rated, n).checkpoint(eager=True)
+    first.unpersist()
+    pending.unpersist()
+    return result
 
 
 def score_rated_pairs(model: ALSModel, training: DataFrame) -> DataFrame:
