@@ -198,29 +198,31 @@ def fitted_clusters(hist: DataFrame, centres) -> DataFrame:
     return centre_rows.join(sizes, on="cluster").select("cluster", "center", "plays")
 
 
-def _fit(points: DataFrame, k: int, seed: int) -> list[float]:
-    # The histogram is cached only while the centres are fitted; the reports
-    # returned below recompute it (one aggregation) when they run.
+def fit_rating_clusters(points: DataFrame, k: int = 3, seed: int = 1) -> DataFrame:
+    """Fit ``k`` rating clusters and report ``(cluster, center, plays)``.
+
+    The histogram is cached only while fitting; the k-row report is written
+    to the checkpoint folder before the cache is released, so it does not
+    depend on recomputing the histogram."""
     hist = value_histogram(points).persist()
     try:
-        return fit_centres(hist, k, seed)
+        centres = fit_centres(hist, k, seed)
+        return fitted_clusters(hist, centres).checkpoint(eager=True)
     finally:
         hist.unpersist()
 
 
-def fit_rating_clusters(points: DataFrame, k: int = 3, seed: int = 1) -> DataFrame:
-    """Fit ``k`` rating clusters and report ``(cluster, center, plays)``."""
-    centres = _fit(points, k, seed)
-    return fitted_clusters(value_histogram(points), centres)
-
-
 def cluster_report(spark: SparkSession, points: DataFrame, k: int = 3, seed: int = 1) -> DataFrame:
     """Fit ``k`` clusters and report ``(cluster, center, plays, silhouette)``,
     the silhouette of the whole assignment repeated on every row."""
-    centres = _fit(points, k, seed)
-    hist = value_histogram(points)
-    sil = silhouette_frame(hist, centres).first()[0]
-    return fitted_clusters(hist, centres).withColumn("silhouette", F.lit(sil).cast("double"))
+    hist = value_histogram(points).persist()
+    try:
+        centres = fit_centres(hist, k, seed)
+        sil = silhouette_frame(hist, centres).first()[0]
+        report = fitted_clusters(hist, centres).withColumn("silhouette", F.lit(sil).cast("double"))
+        return report.checkpoint(eager=True)
+    finally:
+        hist.unpersist()
 
 
 def k_sweep(spark: SparkSession, points: DataFrame, ks=(2, 3, 4, 5, 6), seed: int = 1) -> DataFrame:
