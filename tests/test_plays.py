@@ -36,3 +36,54 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), tables, sql)
+
+
+def _plays(spark, rows):
+    return spark.createDataFrame(rows, "user_id int, song_id int, rating double")
+
+
+def test_threshold_and_tie_rules(spark):
+    from playlytics.operators import popularity, ratings
+
+    # Made-up listeners around the ten-ratings threshold, with a tie at 4.0.
+    rows = ([(1, 100 + i, 5.0) for i in range(9)] + [(1, 200 + i, None) for i in range(5)]
+            + [(2, 300 + i, 3.0) for i in range(5)] + [(2, 400 + i, 4.0) for i in range(5)]
+            + [(3, 500 + i, None) for i in range(12)]
+            + [(9, 600 + i, 4.0) for i in range(10)] + [(10, 700, 4.0)] * 10
+            + [(None, 800, 10.0)] * 20)
+    df = _plays(spark, rows)
+    averages = {r.user_id: r.avg_rating for r in ratings.user_average_ratings(df).collect()}
+    assert averages == {2: 3.5, 9: 4.0, 10: 4.0}
+    assert [tuple(r) for r in ratings.top_rating_user(df).collect()] == [(9, 4.0)]
+    assert [tuple(r) for r in ratings.top_rating_user_lexicographic(df).collect()] == [("10", 4.0)]
+    few = df.where("user_id IN (1, 3)")
+    assert ratings.top_rating_user(few).count() == 0
+    assert ratings.top_rating_user_lexicographic(few).count() == 0
+
+
+def test_most_played_keeps_ties_and_handles_empty_input(spark):
+    from playlytics.operators import popularity
+
+    df = _plays(spark, [(1, 10, 5.0), (1, 10, None), (2, 11, None), (3, 11, None), (2, 12, 5.0)])
+    assert popularity.max_play_count(df).first()[0] == 2
+    assert sorted(tuple(r) for r in popularity.most_played_songs(df).collect()) == [(10, 2), (11, 2)]
+    empty = df.where("false")
+    assert popularity.max_play_count(empty).first()[0] is None
+    assert popularity.most_played_songs(empty).count() == 0
+
+
+def test_nan_rating_ranks_first(spark):
+    from playlytics.operators import ratings
+
+    # A made-up listener with one NaN rating among ten.
+    rows = [(5, i, 9.0) for i in range(10)] + [(6, i, 1.0) for i in range(9)] + [(6, 99, float("nan"))]
+    top = ratings.top_rating_user(_plays(spark, rows)).first()
+    assert top.user_id == 6 and top.avg_rating != top.avg_rating
+
+
+def test_preview_orders_when_asked(spark):
+    from playlytics.operators import popularity
+
+    df = _plays(spark, [(3, 1, 1.0), (1, 2, None), (2, 3, 2.0)])
+    assert [r.user_id for r in popularity.preview(df, 2, ["user_id"]).collect()] == [1, 2]
+    assert popularity.preview(df, 5).count() == 3
