@@ -115,7 +115,7 @@ def most_played_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.most_played_songs_job(spark, table_path(tables_dir, PLAY_LOG_LINES))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL (DuckDB, tables as views under their names).
 
 # Fields split on commas with empty trailing fields dropped.
 _FIELDS = (

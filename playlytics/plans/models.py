@@ -83,7 +83,7 @@ def song_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.song_recommendations_job(spark, table_path(tables_dir, PLAY_LOG_LINES))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL (DuckDB, tables as views under their names).
 
 _POINTS = """
 SELECT user_id, CASE WHEN rating IS NULL OR isnan(rating) THEN 0.0 ELSE rating END AS rating

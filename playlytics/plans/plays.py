@@ -84,7 +84,7 @@ def listener_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     return popularity.listener_activity_profile(play_log(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL (DuckDB, tables as views under their names).
 
 RATED_PLAYS_SQL = """
 SELECT user_id, song_id, rating FROM play_log WHERE rating IS NOT NULL

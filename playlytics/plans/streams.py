@@ -86,7 +86,7 @@ def stream_export_files(spark: SparkSession, landing_dir: str, work_dir: str,
     return sq.start_ingest_play_lines(lines, work_dir, trigger)
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL (DuckDB, tables as views under their names).
 
 STREAM_USER_AVERAGE_RATINGS_SQL = """
 SELECT user_id, SUM(rating) / COUNT(rating) AS avg_rating, COUNT(rating) AS rating_count

@@ -34,7 +34,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count_job(spark, table_path(tables_dir, TEXT_LINES))
 
 
-# Reference SQL (DuckDB, tables as views under their names). A line of only
+# Expected-result SQL (DuckDB, tables as views under their names). A line of only
 # spaces has no tokens; otherwise trailing spaces are dropped and the rest is
 # split on single spaces.
 

@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), tables, sql)
 

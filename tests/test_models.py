@@ -1,6 +1,6 @@
 """Rating clusters and the rating factor model.
 
-Fixed-centre reports are checked against reference SQL. Fitted models have no
+Fixed-centre reports are checked against expected-result SQL. Fitted models have no
 fixed output, so they are checked by their laws (centres are the means of
 their points, training error beats the mean) and by brute force on small
 hand-made rows."""
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), tables, sql)
 
@@ -38,6 +38,7 @@ def _plays(spark, rows):
 
 
 def test_fit_on_small_ratings(spark):
+    # Made-up ratings in three well-separated groups, two of them missing.
     ratings = [None, None, 1, 5, 5, 6, 9, 10, 10]
     plays = _plays(spark, [(i, 1, None if r is None else float(r)) for i, r in enumerate(ratings)])
     points = clustering.rating_points(plays)
@@ -90,6 +91,8 @@ def test_k_sweep_laws(spark, tiny_dir):
     assert rows[2].sse >= rows[6].sse
 
 
+# Made-up ratings: three listeners sharing three songs, plus rows the model
+# must skip (no rating, no song, a NaN rating).
 TRAIN = [(1, 10, 5.0), (1, 11, 4.0), (2, 10, 5.0), (2, 12, 1.0), (3, 10, 1.0), (3, 11, 2.0),
          (3, 12, 5.0), (4, 13, None), (5, None, 3.0), (6, 14, float("nan"))]
 

@@ -1,4 +1,4 @@
-"""Play-log jobs against their reference SQL, on the small tables and on the
+"""Play-log jobs against their expected-result SQL, on the small tables and on the
 copy with nulls, NaN ratings, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), tables, sql)
 

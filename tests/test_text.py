@@ -1,4 +1,4 @@
-"""Tokenizing and word counts: reference SQL on the notes tables, and the
+"""Tokenizing and word counts: expected-result SQL on the notes tables, and the
 splitting rules on hand-made lines."""
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), tables, sql)
 
@@ -44,6 +44,7 @@ def test_split_rules(spark, line, tokens):
 
 
 def test_word_count_of_sample_sentence(spark):
+    # A made-up sentence with repeated words.
     df = spark.createDataFrame([("apple apple hello happy banana monkey banana",)], "value string")
     got = {r.word: r.word_count for r in ops.word_count(df).collect()}
     assert got == {"apple": 2, "banana": 2, "hello": 1, "happy": 1, "monkey": 1}
@@ -60,6 +61,7 @@ def test_top_words_keeps_ties_at_the_cut(spark):
 def test_word_count_job_on_text_files(spark, scratch):
     import os
 
+    # A made-up note file.
     path = os.path.join(scratch, "notes.txt")
     with open(path, "w", encoding="utf-8") as f:
         f.write("apple apple hello happy banana monkey banana\n")
