@@ -53,12 +53,16 @@ def _error(reason: str) -> F.Column:
     )
 
 
-def drop_header_lines(lines: DataFrame) -> DataFrame:
-    """Remove every line equal to the header, the header being line 1 of the
-    file whose name sorts first. Byte-exact and case-sensitive, anywhere in
-    any file; if that first line is a play, its copies go too."""
-    header = lines.where(F.col("line_no") == 1).agg(F.min_by("value", "file_name")).scalar()
-    return lines.where(F.col("value") != header).select("file_name", "line_no", "value")
+def drop_header_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
+    """Remove every line equal to ``header`` (by default line 1 of the file
+    whose name sorts first, found with a scalar subquery). Byte-exact and
+    case-sensitive, anywhere in any file; if that first line is a play, its
+    copies go too."""
+    if header is None:
+        found = lines.where(F.col("line_no") == 1).agg(F.min_by("value", "file_name")).scalar()
+    else:
+        found = F.lit(header)
+    return lines.where(F.col("value") != found).select("file_name", "line_no", "value")
 
 
 def drop_header_prefix(lines: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:

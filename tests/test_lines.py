@@ -95,6 +95,12 @@ def test_drop_header_lines_uses_first_file(spark):
     assert kept == [("landing/a.csv", 2), ("landing/b.csv", 1), ("landing/b.csv", 3)]
 
 
+def test_drop_header_lines_with_a_given_header(spark):
+    df = _lines(spark, ["userId,songId,rating", "1,2,3", "userID,songID,rating"])
+    kept = [r.line_no for r in ingest.drop_header_lines(df, "userID,songID,rating").collect()]
+    assert sorted(kept) == [1, 2]
+
+
 def test_scan_permissive(spark):
     got = _by_line(ingest.scan_plays_permissive(_lines(spark, DIRTY)), ["user_id", "song_id", "rating"])
     expect = {
