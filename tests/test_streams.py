@@ -123,3 +123,10 @@ def test_stream_of_landed_export_files(spark, scratch):
     bad = sorted((os.path.basename(r.file_name), r.line_no, r.value)
                  for r in sq.quarantined_lines(spark, work).collect())
     assert bad == [("export-a.csv", 4, "abc"), ("export-b.csv", 3, "3,11,x")]
+
+
+def test_rerun_on_same_work_dir_does_not_double_count(spark, odd_dir, scratch):
+    work = os.path.join(scratch, "work")
+    first = {r.song_id: r.play_count for r in streams.stream_song_play_counts(spark, odd_dir, work).collect()}
+    again = {r.song_id: r.play_count for r in streams.stream_song_play_counts(spark, odd_dir, work).collect()}
+    assert first == again and sum(first.values()) > 0
