@@ -302,3 +302,25 @@ def late_landing_report(lines: DataFrame) -> DataFrame:
         F.sum(F.when(late, F.col("lines")).otherwise(F.lit(0))).alias("late_lines"),
         F.max("days_late").alias("max_days_late"),
     )
+
+
+def daily_play_summary(lines: DataFrame) -> DataFrame:
+    """Per export day (the folder date of the landed file), from its valid
+    lines: ``plays``, ``rated_plays``, ``mean_rating`` (NaN ratings make it
+    NaN), and distinct ``listeners`` and ``songs``. Distinct counts are
+    two-phase aggregates keyed by (day, id), so a busy day is spread over
+    many tasks."""
+    typed = with_line_status(lines.select("file_name", "line_no", "value"))
+    plays = typed.where(F.col("status") == VALID).select(
+        F.to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1)).alias("export_date"),
+        "user_id",
+        "song_id",
+        "rating",
+    )
+    return plays.groupBy("export_date").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count("rating").alias("rated_plays"),
+        F.avg("rating").alias("mean_rating"),
+        F.count_distinct("user_id").alias("listeners"),
+        F.count_distinct("song_id").alias("songs"),
+    )

@@ -71,6 +71,10 @@ def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.late_landing_report(play_log_lines(spark, tables_dir))
 
 
+def daily_play_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.daily_play_summary(play_log_lines(spark, tables_dir))
+
+
 def _merge_in_waves(spark: SparkSession, tables_dir: str, spec: merge.TotalsSpec,
                     state_dir: str | None) -> DataFrame:
     lines = play_log_lines(spark, tables_dir)
@@ -202,6 +206,13 @@ SELECT CAST(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) A
 FROM ({PLAY_FILE_QUALITY_REPORT_SQL}) GROUP BY 1
 """
 
+DAILY_PLAY_SUMMARY_SQL = f"""
+SELECT CAST(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS export_date,
+       COUNT(*) AS plays, COUNT(rd) AS rated_plays, AVG(rd) AS mean_rating,
+       COUNT(DISTINCT ui) AS listeners, COUNT(DISTINCT si) AS songs
+FROM ({_CLASSIFIED}) WHERE status = 'valid' GROUP BY 1
+"""
+
 MERGE_USER_RATING_TOTALS_SQL = f"""
 SELECT ui AS user_id, COUNT(*) AS plays, COUNT(rd) AS rating_count, SUM(rd) AS rating_sum
 FROM ({_CLASSIFIED}) WHERE status = 'valid' GROUP BY ui

@@ -23,6 +23,7 @@ CASES = [
     (plans.validate_play_lines, plans.VALIDATE_PLAY_LINES_SQL),
     (plans.play_file_quality_report, plans.PLAY_FILE_QUALITY_REPORT_SQL),
     (plans.late_landing_report, plans.LATE_LANDING_REPORT_SQL),
+    (plans.daily_play_summary, plans.DAILY_PLAY_SUMMARY_SQL),
 ]
 
 
