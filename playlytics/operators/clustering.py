@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.operators.ratings import fill_missing_ratings
+from playlytics.workdir import shared_dir
 
 # Fixed rating centres used by the cluster reports: cluster 0, 1 and 2.
 FIXED_CENTRES = (1.0, 4.5, 8.5)
@@ -207,6 +208,7 @@ def fit_rating_clusters(points: DataFrame, k: int = 3, seed: int = 1) -> DataFra
     hist = value_histogram(points).persist()
     try:
         centres = fit_centres(hist, k, seed)
+        shared_dir(points.sparkSession)
         return fitted_clusters(hist, centres).checkpoint(eager=True)
     finally:
         hist.unpersist()
@@ -220,6 +222,7 @@ def cluster_report(spark: SparkSession, points: DataFrame, k: int = 3, seed: int
         centres = fit_centres(hist, k, seed)
         sil = silhouette_frame(hist, centres).first()[0]
         report = fitted_clusters(hist, centres).withColumn("silhouette", F.lit(sil).cast("double"))
+        shared_dir(spark)
         return report.checkpoint(eager=True)
     finally:
         hist.unpersist()

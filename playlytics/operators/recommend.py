@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.operators.ranking import top_n_per_key
+from playlytics.workdir import shared_dir
 
 RANK = 10
 MAX_ITER = 10
@@ -95,6 +96,7 @@ def recommend_unrated_songs(model: ALSModel, training: DataFrame, n: int = TOP_N
     model for that many; one heavy listener never inflates the candidate list
     of anyone else.
     """
+    spark = training.sparkSession
     rated = training.select("user_id", "song_id").distinct()
     needs = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated_songs"))
     songs = model.itemFactors.count()
@@ -123,6 +125,7 @@ def recommend_unrated_songs(model: ALSModel, training: DataFrame, n: int = TOP_N
         parts.append(subset.select("user_id", F.inline("recommendations")))
     # Written to the checkpoint folder, so the cached rounds can be released
     # and the result no longer depends on them.
+    shared_dir(spark)
     result = _unrated_top(reduce(DataFrame.unionByName, parts), rated, n).checkpoint(eager=True)
     first.unpersist()
     pending.unpersist()
