@@ -1,17 +1,16 @@
 """Approximate counts and quantiles that stay cheap at any scale.
 
-* Global distinct counts (one group over everything) use Spark's
-  HyperLogLog++ (``approx_count_distinct``) at 0.5% relative standard
-  deviation: one fixed register array per task, merged at the end, instead of
-  shuffling every distinct value.
-* Per-group distinct counts (listeners per song, songs per listener) are
-  counted exactly. Spark plans ``count_distinct`` per group as two
-  aggregations keyed first by (group, value), so a hot group is spread over
-  many tasks by value, and memory per group is constant. A HyperLogLog++
-  sketch per group would carry a fixed register array (about 3 KB at the
-  precision the error bound needs) for every group, which outweighs the data
-  when, as here, most groups hold a few dozen plays; the exact count is both
-  cheaper and inside any error bound.
+* Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``,
+  read with ``hll_sketch_estimate``). A sketch is one compact binary value per
+  group: it counts exactly while a group is small (list and set modes) and
+  only grows into a register array (2^lgConfigK registers) when the group is
+  large, so the long tail of small groups costs almost nothing and a hot group
+  is merged from per-task sketches without gathering its members. Sketches
+  are mergeable, so partial results combine map-side before the shuffle.
+  Per group the precision is lgConfigK 12 (about 1.6% relative standard
+  error on large groups); the single global counts use lgConfigK 16 (about
+  0.4%). Spark's older ``approx_count_distinct`` keeps a fixed dense array in
+  the aggregation buffer, which at these precisions is far slower.
 * Medians use ``percentile_approx``, a mergeable quantile summary with rank
   error ``1/accuracy`` of the group size; 1000 gives 0.1%.
 * Heavy hitters need each song's play count only for songs above a threshold;
@@ -22,52 +21,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.operators.text import words
 
-GROUP_RSD = 0.02  # the precision a per-group sketch would need for its error bound
-GLOBAL_RSD = 0.005
+GROUP_LG_K = 12
+GLOBAL_LG_K = 16
 MEDIAN_ACCURACY = 1000
 HEAVY_SHARE = 0.001
 
 
-def _distinct_per_group(plays: DataFrame, key: str, value: str, name: str,
-                        rsd: float | None) -> DataFrame:
-    counted = (
-        F.approx_count_distinct(value, rsd) if rsd is not None else F.count_distinct(value)
+def approx_distinct(col: str, lg_k: int) -> Column:
+    """Estimated number of distinct non-null values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def _distinct_per_group(plays: DataFrame, key: str, value: str, name: str, lg_k: int) -> DataFrame:
+    return (
+        plays.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(approx_distinct(value, lg_k).alias(name))
     )
-    return plays.where(F.col(key).isNotNull()).groupBy(key).agg(counted.alias(name))
 
 
-def approx_distinct_listeners_per_song(plays: DataFrame, rsd: float | None = None) -> DataFrame:
-    """``(song_id, listeners)``: distinct listeners of every song (exact unless
-    ``rsd`` asks for a per-song sketch)."""
-    return _distinct_per_group(plays, "song_id", "user_id", "listeners", rsd)
+def approx_distinct_listeners_per_song(plays: DataFrame, lg_k: int = GROUP_LG_K) -> DataFrame:
+    """``(song_id, listeners)``: estimated distinct listeners of every song."""
+    return _distinct_per_group(plays, "song_id", "user_id", "listeners", lg_k)
 
 
-def approx_distinct_songs_per_user(plays: DataFrame, rsd: float | None = None) -> DataFrame:
-    """``(user_id, songs)``: distinct songs each listener played (exact unless
-    ``rsd`` asks for a per-listener sketch)."""
-    return _distinct_per_group(plays, "user_id", "song_id", "songs", rsd)
+def approx_distinct_songs_per_user(plays: DataFrame, lg_k: int = GROUP_LG_K) -> DataFrame:
+    """``(user_id, songs)``: estimated distinct songs each listener played."""
+    return _distinct_per_group(plays, "user_id", "song_id", "songs", lg_k)
 
 
-def approx_distinct_users(plays: DataFrame, rsd: float = GLOBAL_RSD) -> DataFrame:
+def approx_distinct_users(plays: DataFrame, lg_k: int = GLOBAL_LG_K) -> DataFrame:
     """One row ``(users, songs, plays)``: estimated distinct listeners and
     songs, and the exact number of plays."""
     return plays.agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"),
-        F.approx_count_distinct("song_id", rsd).alias("songs"),
+        approx_distinct("user_id", lg_k).alias("users"),
+        approx_distinct("song_id", lg_k).alias("songs"),
         F.count(F.lit(1)).alias("plays"),
     )
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = GLOBAL_RSD) -> DataFrame:
+def approx_distinct_words(lines: DataFrame, lg_k: int = GLOBAL_LG_K) -> DataFrame:
     """One row ``(distinct_words, tokens)``: estimated distinct tokens (the
     empty token included) and the exact number of token occurrences."""
     return words(lines).agg(
-        F.approx_count_distinct("word", rsd).alias("distinct_words"),
+        approx_distinct("word", lg_k).alias("distinct_words"),
         F.count(F.lit(1)).alias("tokens"),
     )
 

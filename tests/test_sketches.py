@@ -77,12 +77,3 @@ def test_median_rating(spark, tables):
         allowed = {ratings[r - 1] for r in range(max(1, target - slack), min(n, target + slack) + 1)}
         assert median in allowed, (user, median, target, n)
 
-
-def test_per_group_sketch_option_within_bounds(spark, tables):
-    from playlytics.operators import sketches as ops
-    from playlytics.sources.tables import play_log
-
-    est = ops.approx_distinct_listeners_per_song(play_log(spark, tables), rsd=ops.GROUP_RSD)
-    got = {r.song_id: r.listeners for r in est.collect()}
-    _, rows = duckdb_rows(tables, sketches.EXACT_LISTENERS_PER_SONG_SQL)
-    _per_key_check(got, dict(rows))
