@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.operators.ingest import classified_lines, valid_plays
-from playlytics.sources.versioned import new_version, read_current, version_path, write_version
+from playlytics.sources.versioned import new_version, version_path, write_version
 
 LEDGER = "merged_files"
 TOTALS = "totals"
@@ -71,16 +71,27 @@ def _totals_dir(state_dir: str) -> str:
     return f"{state_dir.rstrip('/')}/{TOTALS}"
 
 
+LEDGER_SCHEMA = "file_name STRING, version STRING"
+
+
 def merged_files(spark: SparkSession, state_dir: str) -> DataFrame:
     """The ledger: ``(file_name, version)`` for every file merged so far."""
     try:
-        return spark.read.parquet(_ledger_dir(state_dir))
+        return spark.read.schema(LEDGER_SCHEMA).parquet(_ledger_dir(state_dir))
     except AnalysisException:
-        return spark.createDataFrame([], "file_name STRING, version STRING")
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+def _totals_at(spark: SparkSession, state_dir: str, spec: TotalsSpec, version: str | None) -> DataFrame:
+    if version is None:
+        return spark.createDataFrame([], spec.schema)
+    return spark.read.schema(spec.schema).parquet(version_path(_totals_dir(state_dir), version))
 
 
 def current_totals(spark: SparkSession, state_dir: str, spec: TotalsSpec) -> DataFrame:
-    return read_current(spark, _totals_dir(state_dir), spec.schema, _ledger_dir(state_dir))
+    """The totals as of the latest ledger entry (empty before the first merge)."""
+    version = merged_files(spark, state_dir).agg(F.max("version")).first()[0]
+    return _totals_at(spark, state_dir, spec, version)
 
 
 def _add(a: Column, b: Column) -> Column:
@@ -97,7 +108,7 @@ def merge_files(spark: SparkSession, lines: DataFrame, state_dir: str, spec: Tot
     emptiness check, the per-key aggregate and the ledger entries share one
     scan; if an executor is lost, its part is recomputed from the source."""
     ledger = merged_files(spark, state_dir)
-    current = current_totals(spark, state_dir, spec)
+    current = _totals_at(spark, state_dir, spec, ledger.agg(F.max("version")).first()[0])
     new_lines = (
         lines.select("file_name", "line_no", "value")
         .join(ledger.select("file_name"), on="file_name", how="left_anti")
@@ -128,7 +139,7 @@ def merge_files(spark: SparkSession, lines: DataFrame, state_dir: str, spec: Tot
         )
     finally:
         new_lines.unpersist()
-    return spark.read.schema(spec.schema).parquet(version_path(_totals_dir(state_dir), version))
+    return _totals_at(spark, state_dir, spec, version)
 
 
 def landing_waves(lines: DataFrame, waves: int) -> list[Column]:
