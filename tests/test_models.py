@@ -198,3 +198,9 @@ def test_knn_recommendations_brute_force(spark, odd_dir):
         expect = [s for _, s in sorted(by_hood[h]) if s not in rated[user]][:5]
         mine = [s for _, s, _ in sorted(got.get(user, []))]
         assert mine == expect, (user, mine, expect)
+
+
+def test_rating_vectors_fill_missing(spark):
+    plays = _plays(spark, [(1, 10, None), (2, 11, float("nan")), (3, 12, 4.5)])
+    got = sorted((r.user_id, r.features.toArray().tolist()) for r in clustering.rating_vectors(plays).collect())
+    assert got == [(1, [0.0]), (2, [0.0]), (3, [4.5])]

@@ -66,3 +66,10 @@ def test_versioned_table_replaces_on_publish(spark, scratch):
     # A version written but never committed is invisible.
     versioned.write_version(spark.createDataFrame([(9,)], "x int"), table, versioned.new_version())
     assert [r.x for r in versioned.read_current(spark, table).collect()] == [3]
+
+
+def test_scan_text_keeps_file_and_line(spark, scratch):
+    _write(os.path.join(scratch, "notes", "a.txt"), "one two\n\nthree\n")
+    rows = sorted((os.path.basename(r.file_name), r.value)
+                  for r in files.scan_text(spark, os.path.join(scratch, "notes")).collect())
+    assert rows == [("a.txt", ""), ("a.txt", "one two"), ("a.txt", "three")]
