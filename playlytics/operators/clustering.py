@@ -126,12 +126,14 @@ def _cluster_moments(hist: DataFrame, centres) -> dict[int, tuple[float, float,
     return {r.cluster: (r.n, r.m, ss[r.cluster] / r.n) for r in firsts}
 
 
-def silhouette_frame(hist: DataFrame, centres) -> DataFrame:
+def silhouette_frame(hist: DataFrame, centres,
+                     moments: dict[int, tuple[float, float, float]] | None = None) -> DataFrame:
     """One row ``(silhouette)``: the mean silhouette of all points, distances
     being squared differences; a point alone in its cluster scores 0, and the
-    value is null with fewer than two non-empty clusters."""
+    value is null with fewer than two non-empty clusters. ``moments`` (count,
+    mean, variance per cluster) are computed when not given."""
     spark = hist.sparkSession
-    moments = _cluster_moments(hist, centres)
+    moments = moments if moments is not None else _cluster_moments(hist, centres)
     if len(moments) < 2:
         return spark.createDataFrame([(None,)], "silhouette DOUBLE")
     x = F.col("rating")
@@ -164,30 +166,47 @@ def silhouette_score(points: DataFrame, centres=FIXED_CENTRES) -> DataFrame:
     return silhouette_frame(value_histogram(points), centres)
 
 
-def fit_centres(hist: DataFrame, k: int = 3, seed: int = 1) -> list[float]:
+def fit_clusters(hist: DataFrame, k: int = 3, seed: int = 1
+                 ) -> tuple[list[float], dict[int, tuple[float, float, float]]]:
     """Fit ``k`` centres to a value histogram: K-Means weighted by the counts,
     then Lloyd steps until each centre is the mean of its points. Returns the
-    centres of the non-empty clusters in ascending order."""
+    centres of the non-empty clusters in ascending order, and each cluster's
+    ``(count, mean, variance)`` from the final step."""
     distinct_values = hist.count()
     if distinct_values == 0:
-        return []
+        return [], {}
     features = hist.select(array_to_vector(F.array("rating")).alias("features"), "weight")
     model = KMeans(k=min(k, distinct_values), seed=seed, weightCol="weight").fit(features)
     centres = sorted({float(c[0]) for c in model.clusterCenters()})
     for _ in range(MAX_REFINE_STEPS):
+        centre_of = F.lit(None).cast("double")
+        for i, c in enumerate(centres):
+            centre_of = F.when(F.col("cluster") == i, F.lit(c)).otherwise(centre_of)
+        dev = F.col("rating") - centre_of
         rows = (
             _assigned(hist, centres)
             .groupBy("cluster")
-            .agg((F.sum(F.col("weight") * F.col("rating")) / F.sum("weight")).alias("m"))
+            .agg(
+                F.sum("weight").alias("n"),
+                (F.sum(F.col("weight") * F.col("rating")) / F.sum("weight")).alias("m"),
+                F.sum(F.col("weight") * dev * dev).alias("ss"),
+            )
             .collect()
         )
-        refined = sorted(r.m for r in rows)
+        rows = sorted(rows, key=lambda r: r.m)
+        refined = [r.m for r in rows]
         if len(refined) == len(centres) and all(
             math.isclose(p, q, rel_tol=1e-12, abs_tol=1e-12) for p, q in zip(refined, centres)
         ):
-            return refined
+            # Stable: deviations were taken about the means themselves.
+            return refined, {r.cluster: (r.n, r.m, r.ss / r.n) for r in rows}
         centres = refined
-    return centres
+    return centres, _cluster_moments(hist, centres)
+
+
+def fit_centres(hist: DataFrame, k: int = 3, seed: int = 1) -> list[float]:
+    """The fitted centres of ``fit_clusters``, in ascending order."""
+    return fit_clusters(hist, k, seed)[0]
 
 
 def fitted_clusters(hist: DataFrame, centres) -> DataFrame:
@@ -219,8 +238,8 @@ def cluster_report(spark: SparkSession, points: DataFrame, k: int = 3, seed: int
     the silhouette of the whole assignment repeated on every row."""
     hist = value_histogram(points).persist()
     try:
-        centres = fit_centres(hist, k, seed)
-        sil = silhouette_frame(hist, centres).first()[0]
+        centres, moments = fit_clusters(hist, k, seed)
+        sil = silhouette_frame(hist, centres, moments).first()[0]
         report = fitted_clusters(hist, centres).withColumn("silhouette", F.lit(sil).cast("double"))
         shared_dir(spark)
         return report.checkpoint(eager=True)
@@ -234,13 +253,11 @@ def k_sweep(spark: SparkSession, points: DataFrame, ks=(2, 3, 4, 5, 6), seed: in
     hist = value_histogram(points).persist()
     rows = []
     for k in ks:
-        centres = fit_centres(hist, k, seed)
-        a = _assigned(hist, centres)
-        own = F.lit(None).cast("double")
-        for i, c in enumerate(centres):
-            own = F.when(F.col("cluster") == i, F.lit(c)).otherwise(own)
-        sse = a.agg(F.sum(F.col("weight") * (F.col("rating") - own) * (F.col("rating") - own))).first()[0]
-        sil = silhouette_frame(hist, centres).first()[0]
-        rows.append((k, len(centres), float(sse or 0.0), sil))
+        centres, moments = fit_clusters(hist, k, seed)
+        # Each centre is its cluster's mean, so the squared error is the sum of
+        # the clusters' count times variance.
+        sse = sum(n * v for n, _, v in moments.values())
+        sil = silhouette_frame(hist, centres, moments).first()[0]
+        rows.append((k, len(centres), float(sse), sil))
     hist.unpersist()
     return spark.createDataFrame(rows, "k INT, clusters INT, sse DOUBLE, silhouette DOUBLE")
