@@ -109,21 +109,28 @@ def _assigned(hist: DataFrame, centres) -> DataFrame:
 
 
 def _cluster_moments(hist: DataFrame, centres) -> dict[int, tuple[float, float, float]]:
-    """``{cluster: (count, mean, variance)}`` for the non-empty clusters."""
-    a = _assigned(hist, centres)
-    firsts = a.groupBy("cluster").agg(
-        F.sum("weight").alias("n"), (F.sum(F.col("weight") * F.col("rating")) / F.sum("weight")).alias("m")
-    ).collect()
-    means = {r.cluster: r.m for r in firsts}
-    if not means:
-        return {}
-    mean_of = F.lit(None).cast("double")
-    for c, m in means.items():
-        mean_of = F.when(F.col("cluster") == c, F.lit(m)).otherwise(mean_of)
-    dev = F.col("rating") - mean_of
-    seconds = a.groupBy("cluster").agg((F.sum(F.col("weight") * dev * dev)).alias("ss")).collect()
-    ss = {r.cluster: r.ss for r in seconds}
-    return {r.cluster: (r.n, r.m, ss[r.cluster] / r.n) for r in firsts}
+    """``{cluster: (count, mean, variance)}`` for the non-empty clusters, in
+    one pass: deviations are summed about each cluster's own centre, a shift
+    that keeps the variance free of cancellation."""
+    centre_of = F.lit(None).cast("double")
+    for i, c in enumerate(centres):
+        centre_of = F.when(F.col("cluster") == i, F.lit(float(c))).otherwise(centre_of)
+    dev = F.col("rating") - centre_of
+    rows = (
+        _assigned(hist, centres)
+        .groupBy("cluster")
+        .agg(
+            F.sum("weight").alias("n"),
+            F.sum(F.col("weight") * dev).alias("s1"),
+            F.sum(F.col("weight") * dev * dev).alias("s2"),
+        )
+        .collect()
+    )
+    moments = {}
+    for r in rows:
+        shift = r.s1 / r.n
+        moments[r.cluster] = (r.n, float(centres[r.cluster]) + shift, max(r.s2 / r.n - shift * shift, 0.0))
+    return moments
 
 
 def silhouette_frame(hist: DataFrame, centres,
