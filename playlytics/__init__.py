@@ -15,6 +15,8 @@ Layout:
   queries with checkpoints.
 * ``plans``     -- ready-to-run jobs that read the tables from a folder and
   chain the operators.
+* ``workdir``   -- where writing jobs keep checkpoints, ledgers and published
+  tables: a fresh folder under the shared ``spark.checkpoint.dir`` per run.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
