@@ -63,13 +63,13 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table as a stream of appended Parquet files.
 
-    The stream watches the tables folder and picks up every file named
-    ``name.parquet`` in it as it appears.
+    Works whether the table is a single ``name.parquet`` file or a folder of
+    part files; files added to the folder later are picked up as they appear.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def stream_folder(spark: SparkSession, path: str, schema: str,

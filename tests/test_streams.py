@@ -130,3 +130,12 @@ def test_rerun_on_same_work_dir_does_not_double_count(spark, odd_dir, scratch):
     first = {r.song_id: r.play_count for r in streams.stream_song_play_counts(spark, odd_dir, work).collect()}
     again = {r.song_id: r.play_count for r in streams.stream_song_play_counts(spark, odd_dir, work).collect()}
     assert first == again and sum(first.values()) > 0
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, odd_dir, scratch):
+    tables = os.path.join(scratch, "tables")
+    spark.read.parquet(os.path.join(odd_dir, "play_log.parquet")).repartition(3).write.parquet(
+        os.path.join(tables, "play_log.parquet")
+    )
+    got = streams.stream_song_play_counts(spark, tables, os.path.join(scratch, "work"))
+    assert_same_rows(got, odd_dir, plays.SONG_PLAY_COUNTS_SQL)
