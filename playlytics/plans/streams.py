@@ -25,7 +25,9 @@ from playlytics.streaming import queries as sq
 from playlytics.workdir import new_run_dir
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
-FILES_PER_BATCH = 1
+# Files per micro-batch: bounded, so a backlog is worked off in batches of
+# predictable size.
+FILES_PER_BATCH = 64
 
 
 def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
