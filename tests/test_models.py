@@ -204,3 +204,22 @@ def test_rating_vectors_fill_missing(spark):
     plays = _plays(spark, [(1, 10, None), (2, 11, float("nan")), (3, 12, 4.5)])
     got = sorted((r.user_id, r.features.toArray().tolist()) for r in clustering.rating_vectors(plays).collect())
     assert got == [(1, [0.0]), (2, [0.0]), (3, [4.5])]
+
+
+def test_held_out_ratings_beat_the_mean(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    rows = training_rows(models.play_log(spark, odd_dir)).withColumn(
+        "fold", F.pmod(F.xxhash64("user_id", "song_id"), F.lit(10))
+    )
+    train = rows.where("fold <> 0").drop("fold").cache()
+    held_out = rows.where("fold = 0").drop("fold")
+    model = recommend.fit_recommender(train)
+    mean = train.agg(F.avg("rating")).first()[0]
+    err = model.transform(held_out).agg(
+        F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"),
+        F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2)).alias("baseline"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert err.n > 1000
+    assert err.rmse < 0.9 * err.baseline
