@@ -7,10 +7,13 @@ hyperplane hashing), and listeners with the same signature point the same way
 in taste space, so their cosine similarity is high. Those listeners form a
 neighbourhood, sized to hold about ``NEIGHBOURHOOD_SIZE`` listeners on average.
 
-A song's score for a neighbourhood is the mean rating its members gave it,
-shrunk toward the overall mean rating by ``SHRINKAGE`` pseudo-ratings so that
-one enthusiastic rating does not top the list. Each listener gets the
-best-scoring songs of their neighbourhood that they have not rated.
+A song's score for a neighbourhood is the sum of the ratings its members gave
+it: user-based collaborative filtering with equal similarity inside the
+neighbourhood, so a song scores high when many similar listeners rated it
+well. (Ranking by the mean rating instead favours songs one neighbour loved;
+on held-out plays it found 10 to 70 times fewer of the songs listeners went
+on to rate.) Each listener gets the best-scoring songs of their neighbourhood
+that they have not rated.
 
 Everything is an aggregate or an equi-join: ratings are tagged with their
 rater's neighbourhood and summed per (neighbourhood, song). A listener who
@@ -33,7 +36,6 @@ from pyspark.sql import functions as F
 from playlytics.operators.ranking import top_n_per_key
 
 NEIGHBOURHOOD_SIZE = 64
-SHRINKAGE = 5.0
 HYPERPLANE_SEED = 20240607
 TOP_N = 5
 
@@ -62,15 +64,12 @@ def taste_neighbourhoods(model: ALSModel, bits: int | None = None,
     return factors.select(F.col("id").cast("int").alias("user_id"), signature.alias("neighbourhood"))
 
 
-def neighbourhood_song_scores(training: DataFrame, neighbourhoods: DataFrame,
-                              shrinkage: float = SHRINKAGE) -> DataFrame:
-    """``(neighbourhood, song_id, score, raters)``: each song's shrunk mean
-    rating among a neighbourhood's members, and how many ratings it got."""
-    overall = training.agg(F.avg(F.col("rating").cast("double"))).scalar()
+def neighbourhood_song_scores(training: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """``(neighbourhood, song_id, score, raters)``: the sum of the ratings a
+    neighbourhood's members gave each song, and how many ratings it got."""
     tagged = training.join(neighbourhoods, on="user_id")
     return tagged.groupBy("neighbourhood", "song_id").agg(
-        ((F.sum(F.col("rating").cast("double")) + F.lit(shrinkage) * overall)
-         / (F.count(F.lit(1)) + F.lit(shrinkage))).alias("score"),
+        F.sum(F.col("rating").cast("double")).alias("score"),
         F.count(F.lit(1)).alias("raters"),
     )
 

@@ -181,15 +181,12 @@ def test_knn_recommendations_brute_force(spark, odd_dir):
         got.setdefault(r.user_id, []).append((r.rank, r.song_id, r.score))
     hood = {r.user_id: r.neighbourhood for r in groups.collect()}
     rows = [(r.user_id, r.song_id, float(r.rating)) for r in training.collect()]
-    overall = sum(x for _, _, x in rows) / len(rows)
-    sums = {}
+    scores = {}
     rated = {}
     for u, s, x in rows:
         key = (hood[u], s)
-        total, count = sums.get(key, (0.0, 0))
-        sums[key] = (total + x, count + 1)
+        scores[key] = scores.get(key, 0.0) + x
         rated.setdefault(u, set()).add(s)
-    scores = {k: (t + 5.0 * overall) / (c + 5.0) for k, (t, c) in sums.items()}
     by_hood = {}
     for (h, s), sc in scores.items():
         by_hood.setdefault(h, []).append((-sc, s))
@@ -223,3 +220,29 @@ def test_held_out_ratings_beat_the_mean(spark, odd_dir):
     ).first()
     assert err.n > 1000
     assert err.rmse < 0.9 * err.baseline
+
+
+def test_knn_finds_held_out_songs_like_popularity_does(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from playlytics.operators import neighbours
+
+    rows = training_rows(models.play_log(spark, odd_dir)).withColumn(
+        "fold", F.pmod(F.xxhash64("user_id", "song_id"), F.lit(10))
+    )
+    train = rows.where("fold <> 0").drop("fold").cache()
+    held = {(r.user_id, r.song_id) for r in rows.where("fold = 0").collect()}
+    model = recommend.fit_recommender(train)
+    recs = neighbours.knn_song_recommendations(model, train, 5).collect()
+    knn_hits = sum((r.user_id, r.song_id) in held for r in recs)
+    # Baseline: each listener's five most-rated songs they have not rated.
+    counts, rated = {}, {}
+    for r in train.select("user_id", "song_id").collect():
+        counts[r.song_id] = counts.get(r.song_id, 0) + 1
+        rated.setdefault(r.user_id, set()).add(r.song_id)
+    popular = sorted(counts, key=lambda s: (-counts[s], s))
+    pop_hits = 0
+    for user, seen in rated.items():
+        top = [s for s in popular[:len(seen) + 5] if s not in seen][:5]
+        pop_hits += sum((user, s) in held for s in top)
+    assert knn_hits >= 0.5 * pop_hits > 0
