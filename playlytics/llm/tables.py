@@ -12,6 +12,8 @@ from playlytics.workdir import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
@@ -22,11 +24,20 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
     Later steps then start from files that every executor can read, so a lost
     executor costs only its own tasks, and Spark knows the table's real size
-    when it chooses how to join it.
+    when it chooses how to join it. The shuffles that made the table are deleted
+    as soon as it is complete.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, label)
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_UP)
+        else:
+            spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def words(text) -> F.Column:
