@@ -84,14 +84,16 @@ def repeated_spans(docs: DataFrame, units: Units, id_column: str, text_column: s
     )
     unsure = marked.where("not repeated").groupBy("doc", "version").agg(
         F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = (
+    place = ["doc", "version", "start", "windows"]
+    windows = written(
         texts.join(unsure, ["doc", "version"])
         .mapInArrow(_windows_of(units), _RUNS)
         .repartition("owner")
         .withColumn("repeated", F.col("repeated") | (F.rank().over(same_run) > 1))
+        .where("repeated").select(place),
+        "repeated-windows",
     )
-    place = ["doc", "version", "start", "windows"]
-    covered = marked.where("repeated").select(place).unionByName(windows.where("repeated").select(place))
+    covered = marked.where("repeated").select(place).unionByName(windows)
     return _merged(covered.withColumn("end", F.expr(f"start + windows + {units.window - 1}")))
 
 
