@@ -19,7 +19,7 @@ from playlytics.llm.repeats import Units, document_key, repeated_spans
 from playlytics.llm.tables import documents
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100, trigger: int = 32,
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, trigger: int = 48,
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Add what is left of each text, and the spans that were removed.
 
