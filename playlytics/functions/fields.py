@@ -3,6 +3,8 @@
 Raw export lines read ``user,song[,rating]``. The loaders differ in how they
 split, trim and read numbers, so each rule is a small expression builder here
 and the loaders in ``operators.ingest`` combine them.
+
+Patterns end in ``\\z``: ``$`` would also match before a line break at the end.
 """
 
 from __future__ import annotations
@@ -14,11 +16,11 @@ from pyspark.sql import functions as F
 CONTROL_OR_SPACE = "[\\x00-\\x20]"
 
 # A 32-bit integer as written in a field: optional sign, then decimal digits.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,8 +34,8 @@ def split_fields(value: Column | str) -> Column:
     one empty field, and a line of only commas gives none.
     """
     v = _col(value)
-    stripped = F.regexp_replace(v, ",+$", "")
-    return F.when(v.rlike("^,+$"), F.array().cast("array<string>")).otherwise(
+    stripped = F.regexp_replace(v, r",+\z", "")
+    return F.when(v.rlike(r"^,+\z"), F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1)
     )
 
@@ -46,7 +48,7 @@ def field(fields: Column, index: int) -> Column:
 def trim_control(c: Column) -> Column:
     """Strip characters U+0000 to U+0020 from both ends (Spark's ``trim``
     strips only spaces)."""
-    return F.regexp_replace(c, f"^{CONTROL_OR_SPACE}+|{CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(c, rf"^{CONTROL_OR_SPACE}+|{CONTROL_OR_SPACE}+\z", "")
 
 
 def parse_int32(c: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def has_tokens(value: Column) -> Column:
     """False for lines made only of spaces, which carry no token."""
-    return ~value.rlike("^ +$")
+    return ~value.rlike(r"^ +\z")
 
 
 def token_array(value: Column) -> Column:

@@ -32,8 +32,6 @@ from playlytics.workdir import shared_dir
 # Fixed rating centres used by the cluster reports: cluster 0, 1 and 2.
 FIXED_CENTRES = (1.0, 4.5, 8.5)
 
-MAX_REFINE_STEPS = 100
-
 
 def rating_points(plays: DataFrame) -> DataFrame:
     """``(user_id, rating)``: one point per play, missing and NaN ratings as 0.0."""
@@ -185,7 +183,7 @@ def fit_clusters(hist: DataFrame, k: int = 3, seed: int = 1
     features = hist.select(array_to_vector(F.array("rating")).alias("features"), "weight")
     model = KMeans(k=min(k, distinct_values), seed=seed, weightCol="weight").fit(features)
     centres = sorted({float(c[0]) for c in model.clusterCenters()})
-    for _ in range(MAX_REFINE_STEPS):
+    while True:
         centre_of = F.lit(None).cast("double")
         for i, c in enumerate(centres):
             centre_of = F.when(F.col("cluster") == i, F.lit(c)).otherwise(centre_of)
@@ -208,7 +206,6 @@ def fit_clusters(hist: DataFrame, k: int = 3, seed: int = 1
             # Stable: deviations were taken about the means themselves.
             return refined, {r.cluster: (r.n, r.m, r.ss / r.n) for r in rows}
         centres = refined
-    return centres, _cluster_moments(hist, centres)
 
 
 def fit_centres(hist: DataFrame, k: int = 3, seed: int = 1) -> list[float]:

@@ -203,13 +203,6 @@ def training_rows(plays: DataFrame) -> DataFrame:
     ).select("user_id", "song_id", F.col("rating").cast("float").alias("rating"))
 
 
-def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``(position, name, type)`` for each column of ``df``, 1-based, with
-    Spark's simple type names. Reads only the schema, never the rows."""
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "position INT, name STRING, type STRING")
-
-
 def validate_play_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``status`` (blank, header, valid, malformed) and,
     for valid lines, the parsed ``user_id``, ``song_id`` and ``rating``."""
@@ -218,6 +211,12 @@ def validate_play_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+#: What ``classified_lines`` gives; named so that an export without any play or
+#: malformed line can be read back too.
+CLASSIFIED_SCHEMA = ("file_name STRING, line_no INT, user_id INT, song_id INT, rating DOUBLE, "
+                     "value STRING, status STRING")
+
+
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Valid and malformed lines with what each needs downstream: the typed
     play for a valid line, the raw value for a malformed one. Headers and
@@ -251,7 +250,7 @@ def ingest_with_quarantine(lines: DataFrame, out_dir: str) -> tuple[DataFrame, D
     ``(plays, quarantine)`` read back from the published version."""
     spark = lines.sparkSession
     path = publish(classified_lines(lines), out_dir, partition_by=["status"])
-    written = spark.read.parquet(path)
+    written = spark.read.schema(CLASSIFIED_SCHEMA).parquet(path)
     return valid_plays(written), quarantined_lines(written)
 
 

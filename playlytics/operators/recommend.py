@@ -6,9 +6,7 @@ unbounded and unclipped. Training rows are plays with both ids and a numeric
 rating, as float; repeated rows each count.
 
 ALS always gets a seed, since PySpark's default seed is a string hash that can
-differ between processes. Users and songs are split into as many blocks as the
-cluster has task slots, so each iteration's factor updates run as one wave of
-tasks over the whole cluster.
+differ between processes.
 """
 
 from __future__ import annotations
@@ -27,14 +25,16 @@ MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 1
 TOP_N = 5
+# Blocks of listeners and of songs. Ratings are grouped by pairs of them, so
+# raise this with the number of ratings, not with the size of the cluster.
+BLOCKS = 10
 
 
 def fit_recommender(training: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
                     reg_param: float = REG_PARAM, seed: int = SEED,
-                    blocks: int | None = None) -> ALSModel:
-    """Fit ALS on ``(user_id, song_id, rating float)`` training rows."""
-    spark = training.sparkSession
-    blocks = blocks or max(2, spark.sparkContext.defaultParallelism)
+                    blocks: int = BLOCKS) -> ALSModel:
+    """Fit ALS on ``(user_id, song_id, rating float)`` training rows. The result
+    depends on ``blocks``, so keep it when comparing fits."""
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -73,63 +73,42 @@ def recommend_songs(model: ALSModel, n: int = TOP_N) -> DataFrame:
     return model.recommendForAllUsers(n)
 
 
-def _unrated_top(candidates: DataFrame, rated: DataFrame, n: int) -> DataFrame:
-    unrated = candidates.join(rated, on=["user_id", "song_id"], how="left_anti")
-    order = [F.col("rating").desc(), F.col("song_id").asc()]
-    return top_n_per_key(unrated, "user_id", order, n, by="song_id").select(
-        "user_id", "rank", "song_id", F.col("rating").alias("score")
-    )
-
-
 def recommend_unrated_songs(model: ALSModel, training: DataFrame, n: int = TOP_N,
-                            first_fetch: int = 16, band_base: int = 4) -> DataFrame:
+                            first_fetch: int = 16) -> DataFrame:
     """``(user_id, rank, song_id, score)``: each listener's ``n`` best-scoring
     trained songs among those they have not rated; equal scores go to the
     smaller song id.
 
-    Exact, with no cap on candidates. If a listener's ``k`` best-scoring songs
-    hold at least ``n`` unrated ones, those are the answer, since every song
-    outside them scores no higher. So everybody first gets ``first_fetch``
-    candidates, which settles nearly all listeners. A listener who rated ``r``
-    songs is always settled by ``n + r`` candidates, so the rest are grouped
-    by that need into bands (powers of ``band_base``) and each band asks the
-    model for that many; one heavy listener never inflates the candidate list
-    of anyone else.
+    Exact. Everybody first gets their ``first_fetch`` best-scoring songs. That
+    settles a listener if ``n`` unrated ones among them score strictly above the
+    last, since every other song scores no higher than it. The others ask for
+    four times as many, until they are settled or have all songs. So a listener
+    who rated very many songs, or has many equal scores, does not lengthen the
+    list of anyone else.
     """
-    spark = training.sparkSession
     rated = training.select("user_id", "song_id").distinct()
-    needs = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated_songs"))
-    songs = model.itemFactors.count()
-    k = max(n, min(first_fetch, songs))
-    # Kept for the rest of the job: the first candidates serve the settled
-    # listeners directly and decide who is still pending.
-    first = model.recommendForAllUsers(k).select("user_id", F.inline("recommendations"))
-    if k >= songs:
-        return _unrated_top(first, rated, n)
-    first = first.persist()
-    settled = (
-        first.join(rated, on=["user_id", "song_id"], how="left_anti")
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("unrated"))
-        .where(F.col("unrated") >= n)
-        .select("user_id")
-    )
-    pending = needs.join(settled, on="user_id", how="left_anti").withColumn(
-        "band",
-        F.ceil(F.log(float(band_base), F.lit(n) + F.col("rated_songs"))).cast("int"),
-    ).persist()
-    parts = [first.join(settled, on="user_id", how="left_semi")]
-    for (band,) in pending.select("band").distinct().collect():
-        fetch = max(1, min(band_base ** band, songs))
-        subset = model.recommendForUserSubset(pending.where(F.col("band") == band), fetch)
-        parts.append(subset.select("user_id", F.inline("recommendations")))
-    # Written to the checkpoint folder, so the cached rounds can be released
-    # and the result no longer depends on them.
-    shared_dir(spark)
-    result = _unrated_top(reduce(DataFrame.unionByName, parts), rated, n).checkpoint(eager=True)
-    first.unpersist()
-    pending.unpersist()
-    return result
+    songs, fetch = model.itemFactors.count(), max(n, first_fetch)
+    pending, parts = model.userFactors.select(F.col("id").alias("user_id")), []
+    shared_dir(training.sparkSession)
+    while True:
+        fetched = model.recommendForUserSubset(pending, min(fetch, songs)).select(
+            "user_id", F.array_min("recommendations.rating").alias("last"), F.inline("recommendations"))
+        unrated = fetched.join(rated, on=["user_id", "song_id"], how="left_anti").checkpoint()
+        if fetch >= songs:
+            parts.append(unrated)
+            break
+        settled = (
+            unrated.where(F.col("rating") > F.col("last")).groupBy("user_id").agg(F.count("*").alias("above"))
+            .where(F.col("above") >= n).select("user_id")
+        )
+        parts.append(unrated.join(settled, on="user_id", how="left_semi"))
+        pending = pending.join(settled, on="user_id", how="left_anti").checkpoint()
+        if pending.isEmpty():
+            break
+        fetch *= 4
+    order = [F.col("rating").desc(), F.col("song_id").asc()]
+    return top_n_per_key(reduce(DataFrame.unionByName, parts), "user_id", order, n, by="song_id").select(
+        "user_id", "rank", "song_id", F.col("rating").alias("score"))
 
 
 def score_rated_pairs(model: ALSModel, training: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators import clustering, ingest, popularity, ratings, recommend
 from playlytics.sources.files import scan_landed_lines
-from playlytics.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +25,9 @@ PARQUET, TEXT = "parquet", "text"
 def export_lines(spark: SparkSession, path: str, source_format: str = PARQUET) -> DataFrame:
     """The export's lines ``(file_name, line_no, landed_at, value)``."""
     if source_format == TEXT:
-        return spread(scan_landed_lines(spark, path))
+        return scan_landed_lines(spark, path)
     if source_format == PARQUET:
-        return spread(spark.read.parquet(path))
+        return spark.read.parquet(path)
     raise ValueError(f"unknown export format {source_format!r}; use 'parquet' or 'text'")
 
 

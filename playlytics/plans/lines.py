@@ -41,14 +41,6 @@ def scan_plays_drop_malformed(spark: SparkSession, tables_dir: str) -> DataFrame
     return ingest.scan_plays_drop_malformed(play_log_lines(spark, tables_dir))
 
 
-def describe_play_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column names and types of the training ratings read from the export
-    under the header-per-file CSV rules (rated rows, rating as float)."""
-    plays = ingest.scan_plays_drop_malformed(play_log_lines(spark, tables_dir))
-    training = ratings.training_ratings(plays.select("user_id", "song_id", "rating"))
-    return ingest.describe_schema(spark, training)
-
-
 def validate_play_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.validate_play_lines(play_log_lines(spark, tables_dir))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators import text
-from playlytics.sources.tables import TEXT_LINES, spread, table_path, text_lines
+from playlytics.sources.tables import TEXT_LINES, table_path, text_lines
 
 
 def tokenize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def word_count_job(spark: SparkSession, lines_path: str, source_format: str = "p
         lines = spark.read.parquet(lines_path).select("value")
     else:
         raise ValueError(f"unknown text format {source_format!r}; use 'parquet' or 'text'")
-    return text.word_count(spread(lines))
+    return text.word_count(lines)
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,8 +49,12 @@ def start_result_table(aggregate: DataFrame, work_dir: str,
     result_dir = f"{work_dir.rstrip('/')}/{RESULT}"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        out = derive(batch) if derive else batch
-        publish(out, result_dir, prefix=batch_id)
+        # A result may read the batch twice; the aggregation should run once.
+        batch.persist()
+        try:
+            publish(derive(batch) if derive else batch, result_dir, prefix=batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -147,7 +151,7 @@ def start_ingest_play_lines(lines: DataFrame, work_dir: str, trigger: dict | Non
 
 
 def _ingest_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir.rstrip('/')}/{TABLE}")
+    return spark.read.schema(ingest.CLASSIFIED_SCHEMA).parquet(f"{work_dir.rstrip('/')}/{TABLE}")
 
 
 def ingested_plays(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -16,11 +16,6 @@ from playlytics.plans import text as text_plans
 from tests.compare import assert_same_rows
 
 
-def test_describe_play_schema(spark, tiny_dir):
-    rows = [tuple(r) for r in lines.describe_play_schema(spark, tiny_dir).orderBy("position").collect()]
-    assert rows == [(1, "user_id", "int"), (2, "song_id", "int"), (3, "rating", "float")]
-
-
 def test_word_count_job_takes_a_location(spark, tiny_dir):
     path = os.path.join(tiny_dir, "text_lines.parquet")
     assert_same_rows(text_plans.word_count_job(spark, path), tiny_dir, text_plans.WORD_COUNT_SQL)
@@ -89,10 +84,11 @@ def test_song_recommendations_job_laws(spark, tiny_dir):
     recs = jobs.song_recommendations_job(spark, path).collect()
     training = jobs.training_ratings_from_export(spark, path)
     users = {r.user_id for r in training.select("user_id").distinct().collect()}
+    songs = training.select("song_id").distinct().count()
     assert {r.user_id for r in recs} == users
     for r in recs:
         scores = [x.rating for x in r.recommendations]
-        assert 1 <= len(scores) <= 5 and scores == sorted(scores, reverse=True)
+        assert len(scores) == min(5, songs) and scores == sorted(scores, reverse=True)
         assert len({x.song_id for x in r.recommendations}) == len(scores)
 
 

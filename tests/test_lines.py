@@ -205,3 +205,19 @@ def test_validate_statuses(spark):
     assert got[27] == ("valid", -1, 2, -35.0)
     assert got[11] == ("malformed", None, None, None)
     assert got[28] == ("malformed", None, None, None)
+
+
+def test_export_without_plays_gives_empty_tables(spark, scratch):
+    # A made-up export of a header and a blank line.
+    lines = spark.createDataFrame([("a.csv", 1, "userId,songId,rating"), ("a.csv", 2, " ")], "file_name string, line_no int, value string")
+    plays, quarantine = ingest.ingest_with_quarantine(lines, scratch)
+    assert plays.count() == quarantine.count() == 0
+
+
+def test_line_breaks_inside_a_line_do_not_end_it(spark):
+    # Made-up lines with a carriage return where a field should end.
+    values = ["1\r,10,5", "1,10,5\r", "\u2028", "1,10,\r"]
+    lines = spark.createDataFrame([("a.csv", i, v) for i, v in enumerate(values)], "file_name string, line_no int, value string")
+    got = {r.line_no: r.status for r in ingest.validate_play_lines(lines).collect()}
+    assert got[0] == got[2] == "malformed"
+    assert {r.line_no for r in ingest.drop_short_lines(lines).collect()} == {0, 1, 3}

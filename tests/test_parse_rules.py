@@ -101,7 +101,7 @@ def test_short_line_rule_matches_python(spark):
 
 def test_tokens_match_python(spark):
     rng = random.Random(13)
-    pieces = ["a", "B", " ", "  ", "\t", " ", "é", "é", ",", "word"]
+    pieces = ["a", "B", " ", "  ", "\t", " ", "é", "é", ",", "word", "\r", "\u2028"]
     values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 8))) for _ in range(2000)]
     df = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(values)],
                                "file_name string, line_no int, value string")

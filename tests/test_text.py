@@ -31,6 +31,8 @@ def test_matches_expected_sql(spark, request, which, job, sql):
         ("a  ", ["a"]),
         ("", [""]),
         ("   ", []),
+        ("  \r", ["", "", "\r"]),
+        ("a \u2028", ["a", "\u2028"]),
         ("a\tb", ["a\tb"]),
         ("x y z", ["x y", "z"]),
         ("Word word WORD", ["Word", "word", "WORD"]),
@@ -43,11 +45,10 @@ def test_split_rules(spark, line, tokens):
     assert got == list(enumerate(tokens))
 
 
-def test_word_count_of_sample_sentence(spark):
-    # A made-up sentence with repeated words.
-    df = spark.createDataFrame([("apple apple hello happy banana monkey banana",)], "value string")
+def test_word_count_keeps_case(spark):
+    df = spark.createDataFrame([("tide gull tide harbour Tide gull tide",)], "value string")
     got = {r.word: r.word_count for r in ops.word_count(df).collect()}
-    assert got == {"apple": 2, "banana": 2, "hello": 1, "happy": 1, "monkey": 1}
+    assert got == {"tide": 3, "gull": 2, "harbour": 1, "Tide": 1}
 
 
 def test_top_words_keeps_ties_at_the_cut(spark):
@@ -64,6 +65,6 @@ def test_word_count_job_on_text_files(spark, scratch):
     # A made-up note file.
     path = os.path.join(scratch, "notes.txt")
     with open(path, "w", encoding="utf-8") as f:
-        f.write("apple apple hello happy banana monkey banana\n")
+        f.write("tide gull tide harbour Tide gull tide\n")
     got = {r.word: r.word_count for r in text.word_count_job(spark, path, "text").collect()}
-    assert got == {"apple": 2, "banana": 2, "hello": 1, "happy": 1, "monkey": 1}
+    assert got == {"tide": 3, "gull": 2, "harbour": 1, "Tide": 1}
