@@ -10,9 +10,7 @@ neighbourhood, sized to hold about ``NEIGHBOURHOOD_SIZE`` listeners on average.
 A song's score for a neighbourhood is the sum of the ratings its members gave
 it: user-based collaborative filtering with equal similarity inside the
 neighbourhood, so a song scores high when many similar listeners rated it
-well. (Ranking by the mean rating instead favours songs one neighbour loved;
-on held-out plays it found 10 to 70 times fewer of the songs listeners went
-on to rate.) Each listener gets the best-scoring songs of their neighbourhood
+well. (Ranking by the mean rating instead favours songs one neighbour loved.) Each listener gets the best-scoring songs of their neighbourhood
 that they have not rated.
 
 Everything is an aggregate or an equi-join: ratings are tagged with their
