@@ -35,6 +35,8 @@ COUNTERS = 1 << 20
 BLOCK = 1 << 12
 #: Bits of the sketch that tells how much two sets differ at least.
 SKETCH_BITS = 1024
+#: Bitmaps, of 32,768 bits each, that mark which texts a comparison needs.
+BITMAPS = 1024
 
 _SET = "doc LONG, version LONG, n LONG, mark LONG, mark2 LONG, prefix ARRAY<LONG>, sketch BINARY"
 _PAIR = "a STRUCT<doc: LONG, version: LONG>, b STRUCT<doc: LONG, version: LONG>"
@@ -252,6 +254,21 @@ def _candidates(percent: int, connect: bool):
     return run
 
 
+def _needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts of all documents in ``pairs``, so that few others are shuffled.
+
+    Bitmaps of at most 4 MB in all mark the hashes of these documents. A text
+    whose hash is marked for another one stays too, which does no harm.
+    """
+    hashed = F.xxhash64("doc", "version")
+    at = {"_map": F.pmod(hashed, F.lit(BITMAPS)), "_bit": F.pmod(F.shiftright(hashed, 32), F.lit(1 << 15))}
+    ends = pairs.select(F.inline(F.array("a", "b"))).withColumns(at)
+    marks = ends.groupBy("_map").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    byte = F.conv(F.hex(F.substr("_marks", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = texts.withColumns(at).join(F.broadcast(marks), "_map").where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+    return written(marked.select(*texts.columns), "n-gram-texts")
+
+
 def _compared(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose texts are similar enough."""
 
@@ -263,6 +280,7 @@ def _compared(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataF
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    texts = _needed(texts, pairs)
     for side in ("a", "b"):
         ends = texts.select(F.struct("doc", "version").alias(side), F.col("text").alias(f"text_{side}"))
         pairs = pairs.join(ends, side)
