@@ -37,6 +37,8 @@ BLOCK = 1 << 12
 SKETCH_BITS = 1024
 #: Bitmaps, of 32,768 bits each, that mark which texts a comparison needs.
 BITMAPS = 1024
+#: N-grams with up to so many candidates are worked on together, for speed.
+FEW = 16
 
 _SET = "doc LONG, version LONG, n LONG, mark LONG, mark2 LONG, prefix ARRAY<LONG>, sketch BINARY"
 _PAIR = "a STRUCT<doc: LONG, version: LONG>, b STRUCT<doc: LONG, version: LONG>"
@@ -218,10 +220,8 @@ def _candidates(percent: int, connect: bool):
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
         firsts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
         sizes = np.diff(np.r_[firsts, len(gram)])
-        two = firsts[sizes == 2]
-        keep = near(n, sketch, two, two + 1)[0] & (part[two] != part[two + 1]).any(1)
-        found = [np.stack([two[keep], two[keep] + 1], 1)]
-        for first, size in zip(firsts[sizes > 2], sizes[sizes > 2]):
+        found = [few(n, sketch, part, np.repeat(np.where(sizes <= FEW, firsts + sizes, 0), sizes))]
+        for first, size in zip(firsts[sizes > FEW], sizes[sizes > FEW]):
             of = np.unique(part[first : first + size], axis=0, return_inverse=True)[1].reshape(-1)
             for i in range(1, size):
                 others = np.flatnonzero(of[:i] != of[i])
@@ -244,6 +244,26 @@ def _candidates(percent: int, connect: bool):
             [pa.StructArray.from_arrays([pa.array(ends[:, k].copy()), pa.array(ends[:, k + 1].copy())], ["doc", "version"]) for k in (0, 2)],
             names=["a", "b"])
 
+    def few(n, sketch, part, ends):
+        """Pairs of rows that share an n-gram, given where its rows end. To
+        connect them, each row is paired with the closest one before it; what
+        that leaves apart is compared in full later."""
+        found, i = [np.zeros((0, 2), np.int64)], np.arange(len(n))
+        closest, least = np.zeros(len(n), np.int64), np.full(len(n), SKETCH_BITS + 1)
+        for step in range(1, FEW):
+            i = i[i + step < ends[i]]
+            ok, apart = near(n, sketch, i, i + step)
+            ok &= (part[i] != part[i + step]).any(1)
+            if connect:
+                ok &= apart < least[i + step]
+                closest[i[ok] + step], least[i[ok] + step] = i[ok], apart[ok]
+            else:
+                found.append(np.stack([i[ok], i[ok] + step], 1))
+        if connect:
+            later = np.flatnonzero(least <= SKETCH_BITS)
+            found.append(np.stack([closest[later], later], 1))
+        return np.concatenate(found)
+
     def near(n, sketch, i, j):
         """Whether sizes and sketches allow enough similarity; differing bits."""
         both = n[i] + n[j]
