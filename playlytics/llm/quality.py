@@ -24,6 +24,8 @@ from playlytics.sources.tables import read_table
 FEATURES = 384
 FOLDS = 5
 RIDGE = 1e-3
+#: About how many labelled documents a model learns from at most.
+SAMPLE = 50_000
 #: Raw scores are calibrated in equal steps between these bounds.
 STEPS, LEAST, MOST = 512, -0.5, 1.5
 
@@ -163,7 +165,7 @@ def _isotonic(counts: list[tuple[int, float, float]]) -> np.ndarray:
     return np.interp(np.arange(STEPS), [s / n for _, n, s in pools], [g / n for g, n, _ in pools])
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, least: float = 0.3) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, least: float = 0.3, sample: int = SAMPLE) -> DataFrame:
     """Add ``score``, the chance that a document of this kind is good, and
     ``predicted``, 1 if that is ``least`` or more; input columns of these names
     are replaced.
@@ -171,14 +173,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, least: floa
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1, others are left out), and
     ``learn`` tells from the id which of them to learn from. Scores come from the
     text alone. Null texts are empty. Labels without a document are left out; if
-    an id has several labels the best counts.
+    an id has several labels the best counts. Of more than ``sample`` labelled ids,
+    about so many are learned from, chosen by their hashes, so that their list is
+    small enough to send to every task and no text is shuffled to find them.
     """
     docs = docs.drop("score", "predicted")
     known = labels.where(learn & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-    sample = docs.select("doc_id", "text").join(known, "doc_id").select(
+    chosen = known.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= sample / max(sample, known.count(), 1))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         statistics(F.coalesce("text", F.lit(""))).alias("stats"), "label",
         F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int").alias("fold"))
-    model = fit_quality(written(sample, "quality-sample"))
+    model = fit_quality(written(labelled, "quality-sample"))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
