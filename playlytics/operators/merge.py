@@ -3,22 +3,18 @@
 A totals table keyed by listener (or by song) is updated from landed files as
 they arrive. Each merge:
 
-1. drops the lines of files already recorded in the merged-files ledger, so
-   merging a file again has no effect;
-2. aggregates the new files' valid plays per key (partial aggregation first,
-   so a heavy key is combined map-side);
-3. full-outer-joins those per-key deltas with the current totals (one row per
-   key on each side, so no key is skewed) and writes the result as a new
-   version;
-4. commits by appending the new files, tagged with that version, to the
-   ledger. The ledger is the commit log: the current totals are the version
-   of its latest entry.
-
-A merge that dies before step 4 leaves an unreferenced version folder and no
-ledger entry, so rerunning it neither loses nor double-counts a file. Sums are
-associative, so the final table does not depend on the order or grouping in
-which files arrive; a caller may merge one file at a time or a batch of
-files in one step, which costs one join and one write per batch.
+1. drops the lines of files already recorded in the ledger, so merging a file
+   again has no effect;
+2. adds up every new file's valid plays per key, in one pass over the lines,
+   and writes these deltas;
+3. records the files in the ledger, which makes their deltas count;
+4. folds all deltas that the totals lack into a new version of the totals, and
+   records which files that version holds.
+
+Every file is a unit of its own. The current totals are the latest version plus
+the deltas of files it lacks. So a merge that dies loses nothing that the ledger
+holds, and merges may run at the same time: each adds its own files, and a file
+that two of them merged counts once. Every step writes to a fresh folder.
 """
 
 from __future__ import annotations
@@ -30,11 +26,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlytics.operators.ingest import classified_lines, valid_plays
-from playlytics.sources.versioned import new_version, version_path, write_version
+from playlytics.functions.lines import VALID, with_line_status
+from playlytics.sources.versioned import new_version
 
 LEDGER = "merged_files"
+DELTAS = "deltas"
 TOTALS = "totals"
+FOLDED = "folded_files"
+FILES_SCHEMA = "file_name STRING, version STRING"
 
 
 @dataclass(frozen=True)
@@ -63,98 +62,71 @@ SONG_COUNTS = TotalsSpec(
 )
 
 
-def _ledger_dir(state_dir: str) -> str:
-    return f"{state_dir.rstrip('/')}/{LEDGER}"
+def _write(df: DataFrame, state_dir: str, table: str, version: str) -> None:
+    df.write.parquet(f"{state_dir.rstrip('/')}/{table}/version={version}")
 
 
-def _totals_dir(state_dir: str) -> str:
-    return f"{state_dir.rstrip('/')}/{TOTALS}"
-
-
-LEDGER_SCHEMA = "file_name STRING, version STRING"
-
-
-def merged_files(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The ledger: ``(file_name, version)`` for every file merged so far."""
+def _read(spark: SparkSession, state_dir: str, table: str, schema: str) -> DataFrame:
+    """All versions of a table; ``version`` is its partition column."""
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(_ledger_dir(state_dir))
-    except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+        return spark.read.schema(schema).parquet(f"{state_dir.rstrip('/')}/{table}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _totals_at(spark: SparkSession, state_dir: str, spec: TotalsSpec, version: str | None) -> DataFrame:
-    if version is None:
-        return spark.createDataFrame([], spec.schema)
-    return spark.read.schema(spec.schema).parquet(version_path(_totals_dir(state_dir), version))
+def merged_files(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The ledger: ``(file_name, version)`` for every file merged so far, with
+    the version of the deltas that count for it."""
+    return _read(spark, state_dir, LEDGER, FILES_SCHEMA).groupBy("file_name").agg(F.min("version").alias("version"))
+
+
+def _fold(spark: SparkSession, state_dir: str, spec: TotalsSpec) -> tuple[DataFrame, DataFrame]:
+    """The totals over all merged files, and the names of these files."""
+    folded = _read(spark, state_dir, FOLDED, FILES_SCHEMA)
+    latest = folded.agg(F.max("version")).first()[0]
+    held = folded.where(F.col("version") == latest).select("file_name")
+    pending = merged_files(spark, state_dir).join(held, "file_name", "left_anti")
+    # One version per merge that the totals lack, so that only its files are read.
+    versions = [r.version for r in pending.select("version").distinct().collect()]
+    deltas = (
+        _read(spark, state_dir, DELTAS, f"file_name STRING, {spec.schema}, version STRING")
+        .where(F.col("version").isin(versions) & F.col(spec.key).isNotNull())
+        .join(pending, ["file_name", "version"], "left_semi")
+    )
+    totals = _read(spark, state_dir, TOTALS, f"{spec.schema}, version STRING").where(F.col("version") == latest)
+    names = [name for name, _ in spec.measures]
+    added = (
+        totals.select(spec.key, *names).unionByName(deltas.select(spec.key, *names))
+        .groupBy(spec.key).agg(*[F.sum(name).alias(name) for name in names])
+    )
+    return added, held.unionByName(pending.select("file_name"))
 
 
 def current_totals(spark: SparkSession, state_dir: str, spec: TotalsSpec) -> DataFrame:
-    """The totals as of the latest ledger entry (empty before the first merge)."""
-    version = merged_files(spark, state_dir).agg(F.max("version")).first()[0]
-    return _totals_at(spark, state_dir, spec, version)
-
-
-def _add(a: Column, b: Column) -> Column:
-    # A side without the key contributes nothing; a null sum (no ratings) stays
-    # null unless the other side has one.
-    return F.coalesce(a + b, a, b)
+    """The totals over every merged file (empty before the first merge)."""
+    return _fold(spark, state_dir, spec)[0]
 
 
 def merge_files(spark: SparkSession, lines: DataFrame, state_dir: str, spec: TotalsSpec) -> DataFrame:
     """Merge the landed files in ``lines`` into the totals under ``state_dir``
-    and return the totals after the merge. Files already merged are skipped.
-
-    The new lines are persisted for the duration of the merge, so the
-    emptiness check, the per-key aggregate and the ledger entries share one
-    scan; if an executor is lost, its part is recomputed from the source."""
-    ledger = merged_files(spark, state_dir)
-    current = _totals_at(spark, state_dir, spec, ledger.agg(F.max("version")).first()[0])
-    new_lines = (
-        lines.select("file_name", "line_no", "value")
-        .join(ledger.select("file_name"), on="file_name", how="left_anti")
-        .persist()
-    )
-    try:
-        if new_lines.isEmpty():
-            return current
-        plays = valid_plays(classified_lines(new_lines))
-        delta = (
-            plays.where(F.col(spec.key).isNotNull())
-            .groupBy(spec.key)
-            .agg(*[measure().alias(name) for name, measure in spec.measures])
-        )
-        d, c = delta.alias("d"), current.alias("c")
-        merged = d.join(c, on=spec.key, how="full_outer").select(
-            spec.key,
-            *[_add(F.col(f"d.{name}"), F.col(f"c.{name}")).alias(name) for name, _ in spec.measures],
-        )
+    and return the totals after the merge. Files already merged are skipped; a
+    file's lines must all be there when it is merged."""
+    fresh = lines.select("file_name", "value").join(merged_files(spark, state_dir), "file_name", "left_anti")
+    # Lines that are no plays fall under a null key, so a file without plays is
+    # recorded as well.
+    key = F.when(F.col("status") == VALID, F.col(spec.key)).alias(spec.key)
+    version = new_version()
+    _write(
+        with_line_status(fresh).groupBy("file_name", key).agg(*[measure().alias(name) for name, measure in spec.measures]),
+        state_dir, DELTAS, version)
+    files = _read(spark, state_dir, DELTAS, FILES_SCHEMA).where(F.col("version") == version).select("file_name").distinct()
+    if not files.isEmpty():
+        # A single file appears at once or not at all.
+        _write(files.coalesce(1), state_dir, LEDGER, version)
+        totals, held = _fold(spark, state_dir, spec)
         version = new_version()
-        write_version(merged, _totals_dir(state_dir), version)
-        (
-            new_lines.select("file_name").distinct()
-            .withColumn("version", F.lit(version))
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(_ledger_dir(state_dir))
-        )
-    finally:
-        new_lines.unpersist()
-    return _totals_at(spark, state_dir, spec, version)
-
-
-def landing_waves(lines: DataFrame, waves: int) -> list[Column]:
-    """Split landed files into ``waves`` groups by landing time, earliest first,
-    as predicates on ``landed_at``. Cut points come from an approximate
-    percentile of the landing time, so no file list passes through one task."""
-    if waves <= 1:
-        return [F.lit(True)]
-    probs = [i / waves for i in range(1, waves)]
-    secs = F.col("landed_at").cast("double")
-    cuts = lines.agg(F.percentile_approx(secs, probs, 10000)).first()[0]
-    preds, lower = [], None
-    for cut in cuts:
-        upper = secs <= F.lit(cut)
-        preds.append(upper if lower is None else (~lower & upper))
-        lower = upper if lower is None else (lower | upper)
-    preds.append(~lower)
-    return preds
+        _write(totals, state_dir, TOTALS, version)
+        _write(held.coalesce(1), state_dir, FOLDED, version)
+    return current_totals(spark, state_dir, spec)

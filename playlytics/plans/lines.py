@@ -4,14 +4,12 @@ validation, quarantine, per-file quality and running totals."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from playlytics.operators import ingest, merge, ratings
 from playlytics.plans import jobs
 from playlytics.sources.tables import PLAY_LOG_LINES, play_log_lines, table_path
 from playlytics.workdir import new_run_dir
 
-# Landing-time waves in which the running-totals jobs merge the export files.
-MERGE_WAVES = 4
-
 
 def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.drop_header_lines(play_log_lines(spark, tables_dir))
@@ -67,28 +65,20 @@ def daily_play_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.daily_play_summary(play_log_lines(spark, tables_dir))
 
 
-def _merge_in_waves(spark: SparkSession, tables_dir: str, spec: merge.TotalsSpec,
-                    state_dir: str | None) -> DataFrame:
-    lines = play_log_lines(spark, tables_dir)
-    state_dir = state_dir or new_run_dir(spark, f"merge-{spec.key}")
-    totals = None
-    for wave in merge.landing_waves(lines, MERGE_WAVES):
-        totals = merge.merge_files(spark, lines.where(wave), state_dir, spec)
-    return totals
-
-
 def merge_user_rating_totals(spark: SparkSession, tables_dir: str,
                              state_dir: str | None = None) -> DataFrame:
-    """Merge the landed export files into per-listener totals, earliest
-    landings first; returns the totals after the last merge."""
-    return _merge_in_waves(spark, tables_dir, merge.USER_TOTALS, state_dir)
+    """Merge the landed export files into per-listener totals, each file once;
+    returns the totals after the merge."""
+    state_dir = state_dir or new_run_dir(spark, "merge-user-totals")
+    return merge.merge_files(spark, play_log_lines(spark, tables_dir), state_dir, merge.USER_TOTALS)
 
 
 def merge_song_play_counts(spark: SparkSession, tables_dir: str,
                            state_dir: str | None = None) -> DataFrame:
-    """Merge the landed export files into per-song play counts, earliest
-    landings first; returns the counts after the last merge."""
-    return _merge_in_waves(spark, tables_dir, merge.SONG_COUNTS, state_dir)
+    """Merge the landed export files into per-song play counts, each file once;
+    returns the counts after the merge."""
+    state_dir = state_dir or new_run_dir(spark, "merge-song-counts")
+    return merge.merge_files(spark, play_log_lines(spark, tables_dir), state_dir, merge.SONG_COUNTS)
 
 
 def load_play_tuples_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@
   one row per play, no key, repeats count.
 * ``play_log_lines`` -- raw export lines ``(file_name, line_no, landed_at, value)``.
 * ``text_lines``     -- free-text notes ``(file_name, line_no, value)``.
+* ``timed_plays``    -- plays with their time ``(play_id, user_id, song_id, played_at, received_at, rating)``.
 
 Reads are lazy: selections and filters applied later reach the Parquet scan
 as column pruning and pushed filters.
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 PLAY_LOG = "play_log"
 PLAY_LOG_LINES = "play_log_lines"
 TEXT_LINES = "text_lines"
+TIMED_PLAYS = "timed_plays"
 
 PLAY_LOG_SCHEMA = "user_id INT, song_id INT, rating DOUBLE"
 PLAY_LOG_LINES_SCHEMA = "file_name STRING, line_no INT, landed_at TIMESTAMP, value STRING"

@@ -12,7 +12,7 @@ import os
 
 import duckdb
 
-TABLES = ("play_log", "play_log_lines", "text_lines")
+TABLES = ("play_log", "play_log_lines", "text_lines", "timed_plays")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -34,10 +34,11 @@ def test_strict_jobs_fail_on_exports_with_headers(spark, tiny_dir, job):
 
 def _clean_export(spark, scratch):
     # Made-up clean export: one header-free file of plays, ratings 1 to 10.
+    # Listener 3 rates a little higher than the others, 7 on average.
     rows = []
     for i in range(60):
         user, song = i % 4 + 1, i % 7 + 10
-        value = f"{user},{song},{i % 10 + 1}" if i % 5 else f"{user},{song}"
+        value = f"{user},{song},{i % 10 + 1 + (user == 3)}" if i % 5 else f"{user},{song}"
         rows.append(("landing/plays/2026-09-01/export-a.csv", i + 1, value))
     df = spark.createDataFrame(rows, "file_name string, line_no int, value string").withColumn(
         "landed_at", F.to_timestamp(F.lit("2026-09-01 10:00:00"))
@@ -56,9 +57,9 @@ def test_strict_jobs_on_a_clean_export(spark, scratch):
     counts = {r.song_id: r.play_count for r in jobs.most_played_songs_job(spark, path).collect()}
     assert counts == {10: 9, 11: 9, 12: 9, 13: 9}
     top = jobs.top_rating_user_job(spark, path).collect()
-    assert len(top) == 1
+    assert [tuple(r) for r in top] == [(3, 7.0)]
     by_text = jobs.top_rating_user_by_text_id_job(spark, path).collect()
-    assert len(by_text) == 1 and isinstance(by_text[0].user_id, str)
+    assert [tuple(r) for r in by_text] == [("3", 7.0)]
 
 
 def test_rating_clusters_job_laws(spark, tiny_dir):

@@ -129,6 +129,17 @@ def test_recommend_unrated_songs_brute_force(small_model):
     assert got == [(1, 1, 12), (2, 1, 11)]
 
 
+def test_scores_of_rated_pairs(spark, small_model):
+    model, training = small_model
+    users, songs = _factors(model)
+    # One pair is rated a second time, so its mean lies between the two ratings.
+    again = spark.createDataFrame([(1, 10, 2.0)], "user_id int, song_id int, rating float")
+    got = {(r.user_id, r.song_id): (r.mean_rating, r.prediction)
+           for r in recommend.score_rated_pairs(model, training.unionByName(again)).collect()}
+    assert {k: mean for k, (mean, _) in got.items()} == {(u, s): 3.5 if (u, s) == (1, 10) else r for u, s, r in TRAIN[:7]}
+    assert all(math.isclose(p, float(users[u] @ songs[s]), rel_tol=1e-4, abs_tol=1e-4) for (u, s), (_, p) in got.items())
+
+
 def test_factor_table_and_training_error(spark, tiny_dir):
     factors = models.fit_recommender(spark, tiny_dir)
     counts = {(r.side, r.id): r.c for r in factors.groupBy("side", "id").count().withColumnRenamed("count", "c").collect()}
