@@ -83,11 +83,15 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90,
 
 def _links(texts: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
     """Enough of the links between nodes to connect every group."""
-    bundles = nodes.groupBy("bundle").agg(F.first("prefix").alias("prefix"), F.count("*").alias("members"))
-    index = bundles.select("bundle", "members", F.explode("prefix").alias("gram"))
+    bundles = nodes.groupBy("bundle").agg(F.first("prefix").alias("prefix"), F.first("n").alias("n"), F.count("*").alias("members"))
+    index = bundles.select("bundle", "n", F.explode("prefix").alias("gram"))
+    # Similar sets have similar sizes. In order of size, a group that is too far
+    # from both its neighbours is too far from all others under this n-gram.
+    by_size = Window.partitionBy("gram").orderBy("n")
+    smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
     shared = (
-        index.withColumn("bundles", F.count("*").over(Window.partitionBy("gram")))
-        .where("bundles > 1").select("gram", "bundle")
+        index.withColumn("near", (100 * smaller >= percent * F.col("n")) | (100 * F.col("n") >= percent * larger))
+        .where("near").select("gram", "bundle")
         .unionByName(bundles.where("members > 1").select(F.col("bundle").alias("gram"), "bundle"))
     )
     met = written(shared.join(nodes.select("bundle", "node", "n", "sketch"), "bundle").drop("bundle"), "n-gram-candidates")
