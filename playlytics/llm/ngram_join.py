@@ -6,14 +6,19 @@ enough must share an n-gram among the first few of each, their prefixes:
 
 1. Equal sets become one node. Nodes with equal prefixes and sizes become one
    group, and only groups enter the index of prefix n-grams.
-2. Groups that meet under an n-gram are expanded to their nodes. Pairs whose
-   sizes or bit sketches prove them too different are dropped.
+2. Groups that meet under an n-gram are expanded to their nodes. Pairs are
+   dropped if their sizes, their bit sketches or the places of the n-gram in
+   both prefixes prove them too different.
 3. What is left is compared exactly, from the texts.
 
 A large family of copies would give very many pairs. So each n-gram first
 passes on just enough pairs to connect its candidates, closest first. Only
 candidates that the exact comparison leaves in separate groups are then
 compared in full, so no link that would join two groups is missed.
+
+Candidates of a frequent n-gram are dealt into blocks of bounded size. A few of
+them join every block, so that blocks get connected too. The full comparison
+then takes pairs of blocks, each by itself.
 """
 
 from __future__ import annotations
@@ -39,6 +44,10 @@ SKETCH_BITS = 1024
 BITMAPS = 1024
 #: N-grams with up to so many candidates are worked on together, for speed.
 FEW = 16
+#: About so many candidates of one n-gram are compared at a time.
+BLOCK_ROWS = 512
+#: So many candidates of a frequent n-gram join each of its blocks.
+ENVOYS = 8
 
 _SET = "doc LONG, version LONG, n LONG, mark LONG, mark2 LONG, prefix ARRAY<LONG>, sketch BINARY"
 _PAIR = "a STRUCT<doc: LONG, version: LONG>, b STRUCT<doc: LONG, version: LONG>"
@@ -60,7 +69,8 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90,
     """
     docs = docs.drop("n_grams", "group")
     texts = docs.select(*document_key(id_column, text_column), F.col(text_column).alias("text"))
-    levels = docs.sparkSession.sparkContext.broadcast(_levels(texts, n))
+    counted = _levels(texts, n)
+    levels = docs.sparkSession.sparkContext.broadcast(counted)
     sets = written(texts.mapInArrow(_sets(n, percent, levels), _SET), "n-gram-sets")
     nodes = written(
         sets.where("n > 0").groupBy("mark", "mark2")
@@ -69,7 +79,7 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90,
         .withColumn("bundle", F.xxhash64("n", "prefix")),
         "n-gram-nodes",
     )
-    links = _links(texts, nodes, n, percent)
+    links = _links(texts, nodes, n, percent, max(10, int(np.median(counted)) + 3))
     roots = components(links)
     rooted = written(
         nodes.join(roots, "node", "left").select("mark", "mark2", F.coalesce("root", "node").alias("root")), "n-gram-roots")
@@ -81,28 +91,29 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90,
     return whole.join(grouped, ["doc", "version"]).select("row.*", "n_grams", "group")
 
 
-def _links(texts: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
-    """Enough of the links between nodes to connect every group."""
+def _links(texts: DataFrame, nodes: DataFrame, n: int, percent: int, frequent: int) -> DataFrame:
+    """Enough of the links between nodes to connect every group. N-grams of
+    level ``frequent`` or above may have very many candidates."""
     bundles = nodes.groupBy("bundle").agg(F.first("prefix").alias("prefix"), F.first("n").alias("n"), F.count("*").alias("members"))
-    index = bundles.select("bundle", "n", F.explode("prefix").alias("gram"))
+    index = bundles.select("bundle", "n", F.posexplode("prefix").alias("place", "gram")).withColumn("ahead", F.col("n") - F.col("place"))
     # Similar sets have similar sizes. In order of size, a group that is too far
     # from both its neighbours is too far from all others under this n-gram.
-    by_size = Window.partitionBy("gram").orderBy("n")
+    # Frequent n-grams keep all their groups, which spares sorting them in one task.
+    often = F.shiftrightunsigned("gram", 58) >= frequent
+    by_size = Window.partitionBy("gram", F.when(often, F.col("bundle"))).orderBy("n")
     smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
     shared = (
         index.withColumn("near", (100 * smaller >= percent * F.col("n")) | (100 * F.col("n") >= percent * larger))
-        .where("near").select("gram", "bundle")
-        .unionByName(bundles.where("members > 1").select(F.col("bundle").alias("gram"), "bundle"))
+        .where(F.col("near") | often).select("gram", "bundle", "ahead")
+        .unionByName(bundles.where("members > 1").select(F.col("bundle").alias("gram"), "bundle", F.col("n").alias("ahead")))
     )
     met = written(shared.join(nodes.select("bundle", "node", "n", "sketch"), "bundle").drop("bundle"), "n-gram-candidates")
-    likely = written(_dealt(met.withColumn("part", F.col("node"))).mapInArrow(_candidates(percent, True), _PAIR).distinct(), "n-gram-pairs")
+    likely = written(_dealt(_in_blocks(met)).mapInArrow(_candidates(percent, True), _PAIR).distinct(), "n-gram-pairs")
     sure = written(_compared(texts, likely, n, percent), "n-gram-links")
     roots = components(sure)
     parted = met.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
-    by_gram = Window.partitionBy("gram")
-    open_ = parted.withColumn("low", F.min("part").over(by_gram)).withColumn("high", F.max("part").over(by_gram)).where("low <> high")
     rest = written(
-        _dealt(open_.drop("low", "high")).mapInArrow(_candidates(percent, False), _PAIR).distinct()
+        _dealt(_in_block_pairs(parted)).mapInArrow(_candidates(percent, False), _PAIR).distinct()
         .join(likely, ["a", "b"], "left_anti"), "n-gram-pairs")
     return sure.unionByName(_compared(texts, rest, n, percent))
 
@@ -111,6 +122,49 @@ def _dealt(candidates: DataFrame) -> DataFrame:
     return candidates.repartition("gram").sortWithinPartitions("gram")
 
 
+def _in_blocks(met: DataFrame) -> DataFrame:
+    """Candidates to connect, where ``gram`` names a block of a frequent n-gram."""
+    large = written(
+        met.groupBy("gram").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).where("blocks > 1"), "n-gram-blocks")
+    columns = ["node", "n", "ahead", "sketch"]
+    own = met.join(large, "gram", "left").withColumn("block", F.pmod(F.xxhash64("gram", "node"), "blocks"))
+    envoys = (
+        met.join(large, "gram").groupBy("gram", "blocks", F.pmod(F.xxhash64("node"), F.lit(ENVOYS)).alias("envoy"))
+        .agg(F.min(F.struct(*columns)).alias("row"))
+        .select("gram", "row.*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    )
+    gram = F.when(F.col("block").isNull(), F.col("gram")).otherwise(F.xxhash64("gram", "block"))
+    rows = own.select("gram", *columns, "block").unionByName(envoys)
+    return rows.select(gram.alias("gram"), *columns, F.col("node").alias("part"), F.lit(0).alias("side"))
+
+
+def _in_block_pairs(parted: DataFrame) -> DataFrame:
+    """Candidates of n-grams whose candidates are still in several parts.
+
+    For a frequent n-gram, ``gram`` names a pair of blocks: one (``side`` 1) of
+    all its candidates, one (``side`` 2) of those outside its largest part. Every
+    two candidates in different parts meet in such a pair.
+    """
+    apart = written(
+        parted.groupBy("gram", "part").agg(F.count("*").alias("rows"))
+        .groupBy("gram").agg(F.sum("rows").alias("rows"), F.max(F.struct("rows", "part")).alias("main"))
+        .where("rows > main.rows")
+        .select("gram", F.col("main.part").alias("main"), F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"),
+                F.ceil((F.col("rows") - F.col("main.rows")) / BLOCK_ROWS).alias("others")),
+        "n-gram-blocks")
+
+    def pairs(side: int, count: str, gram) -> F.Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1),
+                           lambda i: F.struct(F.lit(side).alias("side"), gram(i).alias("gram")))
+
+    block, other = (F.pmod(F.xxhash64("node"), x) for x in ("blocks", "others"))
+    every = pairs(1, "others", lambda i: F.xxhash64("gram", block, i))
+    outside = pairs(2, "blocks", lambda i: F.xxhash64("gram", i, other))
+    whole = F.array(F.struct(F.lit(0).alias("side"), F.col("gram").alias("gram")))
+    places = F.when(F.col("blocks") == 1, whole).when(F.col("part") == F.col("main"), every).otherwise(F.concat(every, outside))
+    return parted.join(apart, "gram").select("node", "n", "ahead", "sketch", "part", F.inline(places))
+
+
 def _gram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The distinct n-grams of each text, as sorted hashes."""
     for _, data, bounds in hashing.slices(column):
@@ -197,7 +251,8 @@ def _sets(n: int, percent: int, levels):
 
 def _candidates(percent: int, connect: bool):
     """Rows in order of ``gram`` to pairs of nodes in different parts that may
-    be similar enough: just enough to connect them, or all."""
+    be similar enough: just enough to connect them, or all. Rows with a ``side``
+    are paired with those of the other side only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
@@ -207,29 +262,31 @@ def _candidates(percent: int, connect: bool):
             gram = batch.column("gram").to_numpy(zero_copy_only=False)
             cut = int(np.searchsorted(gram, gram[-1]))
             if rest and (cut or gram[0] != rest[-1].column("gram")[-1].as_py()):
-                yield pairs(rest + [batch.slice(0, cut)])
+                yield from pairs(rest + [batch.slice(0, cut)])
                 rest = []
             elif cut:
-                yield pairs([batch.slice(0, cut)])
+                yield from pairs([batch.slice(0, cut)])
             rest.append(batch.slice(cut))
         if rest:
-            yield pairs(rest)
+            yield from pairs(rest)
 
-    def pairs(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def pairs(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).combine_chunks()
-        gram, n = (table[x].to_numpy() for x in ("gram", "n"))
+        gram, side, n, ahead = (table[x].to_numpy() for x in ("gram", "side", "n", "ahead"))
         node, part = (
             np.stack([table[x].combine_chunks().field(y).to_numpy(zero_copy_only=False) for y in ("doc", "version")], 1)
             for x in ("node", "part"))
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+        rows = n, ahead, sketch
         firsts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
         sizes = np.diff(np.r_[firsts, len(gram)])
-        found = [few(n, sketch, part, np.repeat(np.where(sizes <= FEW, firsts + sizes, 0), sizes))]
+        found = [few(rows, part, np.repeat(np.where(sizes <= FEW, firsts + sizes, 0), sizes))]
         for first, size in zip(firsts[sizes > FEW], sizes[sizes > FEW]):
             of = np.unique(part[first : first + size], axis=0, return_inverse=True)[1].reshape(-1)
+            sides = side[first : first + size]
             for i in range(1, size):
-                others = np.flatnonzero(of[:i] != of[i])
-                ok, apart = near(n, sketch, first + others, first + i)
+                others = np.flatnonzero((of[:i] != of[i]) & ((sides[:i] != sides[i]) | (sides[i] == 0)))
+                ok, apart = near(rows, first + others, first + i)
                 others, apart = others[ok], apart[ok]
                 if connect:
                     while len(others):
@@ -238,25 +295,32 @@ def _candidates(percent: int, connect: bool):
                         of[: i + 1][of[: i + 1] == of[j]] = of[i]
                         left = of[others] != of[i]
                         others, apart = others[left], apart[left]
-                else:
+                elif len(others):
                     found.append(np.stack([first + others, np.full(len(others), first + i)], 1))
+            if not connect and sum(map(len, found)) > BLOCK_ROWS**2:
+                yield ends(node, found)
+                found = []
+        if found:
+            yield ends(node, found)
+
+    def ends(node, found) -> pa.RecordBatch:
         a, b = np.concatenate(found).T
         swap = (node[a, 0] > node[b, 0]) | ((node[a, 0] == node[b, 0]) & (node[a, 1] > node[b, 1]))
         a, b = np.where(swap, b, a), np.where(swap, a, b)
-        ends = np.unique(np.concatenate([node[a], node[b]], 1), axis=0) if len(a) else np.zeros((0, 4), np.int64)
+        both = np.unique(np.concatenate([node[a], node[b]], 1), axis=0) if len(a) else np.zeros((0, 4), np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.StructArray.from_arrays([pa.array(ends[:, k].copy()), pa.array(ends[:, k + 1].copy())], ["doc", "version"]) for k in (0, 2)],
+            [pa.StructArray.from_arrays([pa.array(both[:, k].copy()), pa.array(both[:, k + 1].copy())], ["doc", "version"]) for k in (0, 2)],
             names=["a", "b"])
 
-    def few(n, sketch, part, ends):
+    def few(rows, part, ends):
         """Pairs of rows that share an n-gram, given where its rows end. To
         connect them, each row is paired with the closest one before it; what
         that leaves apart is compared in full later."""
-        found, i = [np.zeros((0, 2), np.int64)], np.arange(len(n))
-        closest, least = np.zeros(len(n), np.int64), np.full(len(n), SKETCH_BITS + 1)
+        found, i = [np.zeros((0, 2), np.int64)], np.arange(len(part))
+        closest, least = np.zeros(len(part), np.int64), np.full(len(part), SKETCH_BITS + 1)
         for step in range(1, FEW):
             i = i[i + step < ends[i]]
-            ok, apart = near(n, sketch, i, i + step)
+            ok, apart = near(rows, i, i + step)
             ok &= (part[i] != part[i + step]).any(1)
             if connect:
                 ok &= apart < least[i + step]
@@ -268,12 +332,18 @@ def _candidates(percent: int, connect: bool):
             found.append(np.stack([closest[later], later], 1))
         return np.concatenate(found)
 
-    def near(n, sketch, i, j):
-        """Whether sizes and sketches allow enough similarity; differing bits."""
+    def near(rows, i, j):
+        """Whether two sets may be similar enough; differing bits.
+
+        All they have in common comes from their first common n-gram on, where
+        each set has just ``ahead`` n-grams left.
+        """
+        n, ahead, sketch = rows
         both = n[i] + n[j]
         apart = np.bitwise_count(sketch[i] ^ sketch[j]).sum(1, dtype=np.int64)
-        most = both - 2 * -(-percent * both // (100 + percent))
-        return (apart <= most) & (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])), apart
+        common = -(-percent * both // (100 + percent))
+        alike = (apart <= both - 2 * common) & (np.minimum(ahead[i], ahead[j]) >= common)
+        return alike & (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])), apart
 
     return run
 

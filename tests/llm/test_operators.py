@@ -118,6 +118,40 @@ def test_similar_documents_share_a_group(docs, rows, empty, n, percent):
     assert ngram_join.similar_groups(empty, n, percent).count() == 0
 
 
+def test_large_families_are_compared_in_blocks(spark, monkeypatch):
+    # Made-up texts: 1,500 near copies of one, and 80 long ones that share a
+    # template but differ in too much to be near copies.
+    core, template = ([f"{x}{i}" for i in range(size)] for x, size in (("c", 200), ("t", 4000)))
+    texts = [" ".join([*core[: i % 200], f"own{i}", *core[i % 200 + 1 :]]) for i in range(1500)]
+    texts += [" ".join([*template, *(f"u{i}x{j}" for j in range(300))]) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    dealt, compared, largest, pairs = ngram_join._dealt, ngram_join._compared, [], []
+
+    def deal(candidates):
+        largest.append(candidates.groupBy("gram").count().agg(F.max("count")).first()[0] or 0)
+        return dealt(candidates)
+
+    def compare(texts, found, *rest):
+        pairs.append(found.count())
+        return compared(texts, found, *rest)
+
+    monkeypatch.setattr(ngram_join, "_dealt", deal)
+    monkeypatch.setattr(ngram_join, "_compared", compare)
+    groups = {r.doc_id: r.group.doc for r in ngram_join.similar_groups(docs).collect()}
+    assert groups == {i: 0 if i < 1500 else i for i in range(1580)}
+    assert max(largest) < 1200 and pairs[-1] < 1000
+
+
+def test_pairs_of_blocks_miss_no_link(docs, monkeypatch):
+    def groups():
+        return sorted((-1 if r.doc_id is None else r.doc_id, r.group) for r in ngram_join.similar_groups(docs).collect())
+
+    whole = groups()
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(ngram_join, "ENVOYS", 1)
+    assert groups() == whole
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1001), (7, 7)]
     random.Random(1).shuffle(links)
