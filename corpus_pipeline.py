@@ -23,10 +23,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80 percent of its
-    five-word n-grams."""
+    five-word n-grams, once if it is stored in several rows. Without an id,
+    equal texts are one document."""
     grouped = ngram_join.similar_groups(docs, n=5, percent=80)
     first = F.struct(*ngram_join.document_key("doc_id", "text"))
-    return grouped.where(F.col("group") == first).select(*docs.columns)
+    return grouped.where(F.col("group") == first).dropDuplicates(["group"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,3 +16,11 @@ def test_every_stage_keeps_the_columns_and_the_last_packs(spark, tiny_dir):
         before = docs.count()
     packed = corpus_pipeline.run(spark, tiny_dir)
     assert packed.where("offset + length > 1024").isEmpty() and packed.count() > 0
+
+
+def test_a_repeated_document_stays_once(spark):
+    # Made-up rows: one stored twice, equal texts without an id, and empty texts.
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (2, ""), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "g h i j k l"), (1, "a b c d e f"), (2, ""), (3, "")]
