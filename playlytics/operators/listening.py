@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 PAUSE_MINUTES = 30
 CHART_SIZE = 100
-MIN_SHARE_PERCENT = 1
+#: Of a busy account's songs, about so many are paired with all others at a time.
+PAIR_BLOCK = 1000
 
 
 def distinct_plays(plays: DataFrame) -> DataFrame:
@@ -106,23 +107,30 @@ def listener_retention(plays: DataFrame) -> DataFrame:
     )
 
 
-def songs_played_together(plays: DataFrame, min_percent: float = MIN_SHARE_PERCENT) -> DataFrame:
-    """``(song_id, other_song_id, listeners, confidence, lift)`` for pairs of
-    songs that at least ``min_percent`` percent of all listeners played both of.
+def songs_played_together(plays: DataFrame) -> DataFrame:
+    """``(song_id, other_song_id, listeners, confidence, lift)`` for all pairs
+    of songs that have a listener in common, however few know them.
 
-    Both songs of such a pair have that many listeners themselves. All other
-    songs go first, so pairs are made only among songs that very many know.
+    The songs of busy accounts are dealt into blocks, so that no task has to
+    make all pairs of one account.
     """
     played = plays.select("user_id", "song_id").distinct()
     total = plays.agg(F.count_distinct("user_id")).scalar()
-    songs = played.groupBy("song_id").agg(F.count("*").alias("known")).where(100 * F.col("known") >= min_percent * total)
-    popular = played.join(songs, "song_id")
-    other = popular.select("user_id", F.col("song_id").alias("other_song_id"), F.col("known").alias("other_known"))
+    songs = played.groupBy("song_id").agg(F.count("*").alias("known"))
+    users = played.groupBy("user_id").agg(F.ceil(F.count("*") / PAIR_BLOCK).alias("blocks"))
+    dealt = played.join(users, "user_id")
+    one = dealt.select("user_id", "song_id", F.pmod(F.xxhash64("song_id"), "blocks").alias("block"))
+    other = dealt.select("user_id", F.col("song_id").alias("other_song_id"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    # Few rows make very many pairs. With a fixed number of partitions, Spark does
+    # not put them together in one task for being small.
+    tasks = int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one, other = (x.repartition(tasks, "user_id", "block") for x in (one, other))
     pairs = (
-        popular.join(other, "user_id").where("song_id < other_song_id")
-        .groupBy("song_id", "other_song_id").agg(
-            F.count("*").alias("listeners"), F.first("known").alias("known"), F.first("other_known").alias("other_known"))
-        .where(100 * F.col("listeners") >= min_percent * total)
+        one.join(other, ["user_id", "block"]).where("song_id < other_song_id")
+        .groupBy("song_id", "other_song_id").agg(F.count("*").alias("listeners"))
+        .join(songs, "song_id")
+        .join(songs.select(F.col("song_id").alias("other_song_id"), F.col("known").alias("other_known")), "other_song_id")
     )
     both = F.inline(F.array(
         F.struct("song_id", "other_song_id", "listeners", "known", "other_known"),

@@ -80,5 +80,4 @@ pairs AS (
 SELECT pairs.song_id, other_song_id, listeners, listeners / s.known AS confidence,
        listeners / s.known / (o.known / total) AS lift
 FROM pairs JOIN s ON s.song_id = pairs.song_id JOIN s o ON o.song_id = other_song_id, n
-WHERE 100 * listeners >= total
 """
