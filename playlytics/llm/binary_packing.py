@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from playlytics.llm.tables import documents, written
 
-#: So many different words, with their ids, are remembered in a task.
-REMEMBERED = 1 << 19
+#: So many different words, with their ids, are remembered in a Python process.
+REMEMBERED = 1 << 20
 
 
 class WordIds(dict):
@@ -43,6 +44,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """Kept between the tasks of a process, which then know most words."""
+    return WordIds(tokenizer_json)
+
+
 def binary_lengths(tokens: int, longest: int) -> list[int]:
     """Powers of two that add up to ``tokens``, the greatest first."""
     rest = tokens % longest
@@ -69,7 +76,7 @@ def binary_sequences(docs: DataFrame, tokenizer_json: str, end_id: int, longest:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(shared.value), end_id.to_bytes(4, "little")
+        words, end = word_ids(shared.value), end_id.to_bytes(4, "little")
         task, numbers = TaskContext.get().partitionId(), {}
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
@@ -98,8 +105,8 @@ def binary_sequences(docs: DataFrame, tokenizer_json: str, end_id: int, longest:
     counts = pieces.groupBy("length", "task").agg(F.max("number").alias("last"))
     buckets = counts.groupBy("length").agg(F.sum(F.col("last") + 1).alias("n")).select(
         "length", F.coalesce(F.sum("n").over(shorter), F.lit(0)).alias("first"))
-    firsts = counts.join(buckets, "length").select(
-        "length", "task", (F.col("first") + F.coalesce(F.sum(F.col("last") + 1).over(before), F.lit(0))).alias("first"))
+    firsts = written(counts.join(buckets, "length").select(
+        "length", "task", (F.col("first") + F.coalesce(F.sum(F.col("last") + 1).over(before), F.lit(0))).alias("first")), "binary-buckets")
     return pieces.join(firsts, ["length", "task"]).select(
         "doc_id", "start", "length", "ids", "doc_tokens", (F.col("first") + F.col("number")).alias("sequence_id"))
 
