@@ -1,8 +1,9 @@
 """Group documents whose sets of word n-grams are nearly equal.
 
 A grouped prefix join. The n-grams of all documents share one order, rarest
-first as far as a table of hashed counts can tell. Two sets that are similar
-enough must share an n-gram among the first few of each, their prefixes:
+first: a table of bounded size holds the most frequent ones, and hashed counts
+tell the others apart as far as they can. Two sets that are similar enough must
+share an n-gram among the first few of each, their prefixes:
 
 1. Equal sets become one node. Nodes with equal prefixes and sizes become one
    group, and only groups enter the index of prefix n-grams.
@@ -38,6 +39,13 @@ from playlytics.llm.tables import documents, written
 #: Counters for how common n-grams are, and how many of them travel in a row.
 COUNTERS = 1 << 20
 BLOCK = 1 << 12
+#: So many of the most frequent n-grams are counted by themselves, in parts.
+FREQUENT = 1 << 16
+FREQUENT_PARTS = 1 << 8
+#: Levels of frequent n-grams start here. From this count on, they may have very
+#: many candidates.
+FREQUENT_LEVEL = 32
+MANY = 1 << 10
 #: Bits of the sketch that tells how much two sets differ at least.
 SKETCH_BITS = 1024
 #: Bitmaps, of 32,768 bits each, that mark which texts a comparison needs.
@@ -69,8 +77,7 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90,
     """
     docs = docs.drop("n_grams", "group")
     texts = docs.select(*document_key(id_column, text_column), F.col(text_column).alias("text"))
-    counted = _levels(texts, n)
-    levels = docs.sparkSession.sparkContext.broadcast(counted)
+    levels = docs.sparkSession.sparkContext.broadcast(_levels(texts, n))
     sets = written(texts.mapInArrow(_sets(n, percent, levels), _SET), "n-gram-sets")
     nodes = written(
         sets.where("n > 0").groupBy("mark", "mark2")
@@ -79,7 +86,7 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90,
         .withColumn("bundle", F.xxhash64("n", "prefix")),
         "n-gram-nodes",
     )
-    links = _links(texts, nodes, n, percent, max(10, int(np.median(counted)) + 3))
+    links = _links(texts, nodes, n, percent)
     roots = components(links)
     rooted = written(
         nodes.join(roots, "node", "left").select("mark", "mark2", F.coalesce("root", "node").alias("root")), "n-gram-roots")
@@ -91,15 +98,14 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90,
     return whole.join(grouped, ["doc", "version"]).select("row.*", "n_grams", "group")
 
 
-def _links(texts: DataFrame, nodes: DataFrame, n: int, percent: int, frequent: int) -> DataFrame:
-    """Enough of the links between nodes to connect every group. N-grams of
-    level ``frequent`` or above may have very many candidates."""
+def _links(texts: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
+    """Enough of the links between nodes to connect every group."""
     bundles = nodes.groupBy("bundle").agg(F.first("prefix").alias("prefix"), F.first("n").alias("n"), F.count("*").alias("members"))
     index = bundles.select("bundle", "n", F.posexplode("prefix").alias("place", "gram")).withColumn("ahead", F.col("n") - F.col("place"))
     # Similar sets have similar sizes. In order of size, a group that is too far
     # from both its neighbours is too far from all others under this n-gram.
     # Frequent n-grams keep all their groups, which spares sorting them in one task.
-    often = F.shiftrightunsigned("gram", 58) >= frequent
+    often = F.shiftrightunsigned("gram", 58) >= FREQUENT_LEVEL + MANY.bit_length()
     by_size = Window.partitionBy("gram", F.when(often, F.col("bundle"))).orderBy("n")
     smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
     shared = (
@@ -191,47 +197,84 @@ def _joined(sets: Iterator[np.ndarray], least: int = COUNTERS) -> Iterator[np.nd
         yield np.concatenate(held)
 
 
-def _levels(texts: DataFrame, n: int) -> np.ndarray:
-    """How common n-grams are, by powers of two, for each remainder of their
-    hashes. N-grams that share a counter look more common than they are, which
-    costs some speed but no result."""
+def _levels(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How common n-grams are, by powers of two: a level for each remainder of
+    their hashes, then the frequent n-grams and the levels of these.
+
+    N-grams that share a counter can't be told apart, and a frequent one that is
+    spread thinly may be missing. That costs some speed but no result.
+    """
 
     def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
+        total, often = np.zeros(COUNTERS, np.int64), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
         for batch in batches:
             for grams in _joined(_gram_sets(batch.column("text"), n)):
                 total += np.bincount(grams & np.uint64(COUNTERS - 1), minlength=COUNTERS)
-        yield _blocks(dict(enumerate(total.reshape(-1, BLOCK))))
+                grams, counts = np.unique(grams, return_counts=True)
+                several = counts > 1
+                often = _most_frequent([often, (grams[several], counts[several])], FREQUENT)
+        parts = (often[0] >> np.uint64(20)) % np.uint64(FREQUENT_PARTS)
+        yield _blocks(dict(enumerate(total.reshape(-1, BLOCK))), {i: [x[parts == i] for x in often] for i in range(FREQUENT_PARTS)})
 
     def add(batches):
         total: dict[int, np.ndarray] = {}
+        often: dict[int, list] = {}
         for batch in batches:
-            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-                total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        yield _blocks(total)
-
-    schema = "block INT, counts BINARY"
-    levels = np.zeros(COUNTERS, np.uint64)
-    for row in texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
+            for part, block, grams, counts in zip(*(batch.column(x) for x in ("part", "block", "grams", "counts"))):
+                grams, counts = (np.frombuffer(x.as_buffer(), kind) for x, kind in ((grams, np.uint64), (counts, np.int64)))
+                if part.is_valid:
+                    often.setdefault(part.as_py(), []).append((grams, counts))
+                else:
+                    total[block.as_py()] = total.get(block.as_py(), 0) + counts
+        yield _blocks(total, {i: _most_frequent(x, FREQUENT // FREQUENT_PARTS) for i, x in often.items()})
+
+    schema = "part INT, block INT, grams BINARY, counts BINARY"
+    total, often = np.zeros(COUNTERS, np.int64), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    # Bounded by the number of counters and of frequent n-grams.
+    for row in texts.select("text").mapInArrow(count, schema).repartition("part", "block").mapInArrow(add, schema).collect():
         counts = np.frombuffer(row.counts, np.int64)
-        levels[row.block * BLOCK : (row.block + 1) * BLOCK] = np.ceil(np.log2(counts + 1))
-    return levels
+        if row.part is None:
+            total[row.block * BLOCK : (row.block + 1) * BLOCK] = counts
+        else:
+            often.append((np.frombuffer(row.grams, np.uint64), counts))
+    grams, counts = _most_frequent(often, FREQUENT)
+    np.subtract.at(total, grams & np.uint64(COUNTERS - 1), counts)
+    # What all counters have in common comes from n-grams that occur about once.
+    return _level(np.maximum(0, total - np.median(total))), grams, _level(counts) + np.uint64(FREQUENT_LEVEL)
+
+
+def _level(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(FREQUENT_LEVEL - 1, np.ceil(np.log2(counts + 1))).astype(np.uint64)
+
+
+def _most_frequent(counted: list[tuple[np.ndarray, np.ndarray]], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams with the highest sums of counts, in order of their hashes."""
+    grams, of = np.unique(np.concatenate([x for x, _ in counted]), return_inverse=True)
+    counts = np.bincount(of, np.concatenate([x for _, x in counted]), len(grams)).astype(np.int64)
+    keep = np.sort(np.argsort(-counts, kind="stable")[:most])
+    return grams[keep], counts[keep]
 
 
-def _blocks(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(list(counts), pa.int32()), pa.array([x.tobytes() for x in counts.values()], pa.binary())], names=["block", "counts"])
+def _blocks(counters: dict[int, np.ndarray], often: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    rows = [(None, i, b"", x.tobytes()) for i, x in counters.items()]
+    rows += [(i, None, grams.tobytes(), counts.tobytes()) for i, (grams, counts) in often.items()]
+    kinds = {"part": pa.int32(), "block": pa.int32(), "grams": pa.binary(), "counts": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], kind) for i, kind in enumerate(kinds.values())], names=list(kinds))
 
 
 def _sets(n: int, percent: int, levels):
     """Texts to sizes, hashes, prefixes and sketches of their n-gram sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = levels.value << np.uint64(58)
+        common, often, often_level = levels.value
         for batch in batches:
             sizes, marks, marks2, prefixes, sketches = [], [], [], [], []
             for grams in _gram_sets(batch.column("text"), n):
-                ordered = np.sort(common[grams & np.uint64(COUNTERS - 1)] | (grams >> np.uint64(6)))
+                level = common[grams & np.uint64(COUNTERS - 1)]
+                if len(often):
+                    at = np.minimum(np.searchsorted(often, grams), len(often) - 1)
+                    level = np.where(often[at] == grams, often_level[at], level)
+                ordered = np.sort(level << np.uint64(58) | grams >> np.uint64(6))
                 sizes.append(len(grams))
                 marks.append(hashing.mix(grams).sum(dtype=np.uint64))
                 marks2.append(hashing.mix(~grams).sum(dtype=np.uint64))
