@@ -11,30 +11,29 @@ differ between processes.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.operators.ranking import top_n_per_key
-from playlytics.workdir import shared_dir
+from playlytics.operators.best_products import best_products
 
 RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 1
 TOP_N = 5
-# Blocks of listeners and of songs. Ratings are grouped by pairs of them, so
-# raise this with the number of ratings, not with the size of the cluster.
+# Listeners and songs are each dealt into at least so many blocks, and into one more
+# for every so many ratings. The size of the cluster makes no difference.
 BLOCKS = 10
+BLOCK_RATINGS = 2_000_000
 
 
 def fit_recommender(training: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
                     reg_param: float = REG_PARAM, seed: int = SEED,
-                    blocks: int = BLOCKS) -> ALSModel:
+                    blocks: int | None = None) -> ALSModel:
     """Fit ALS on ``(user_id, song_id, rating float)`` training rows. The result
-    depends on ``blocks``, so keep it when comparing fits."""
+    depends a little on ``blocks``, which follows the number of ratings if not given."""
+    blocks = blocks or max(BLOCKS, -(-training.count() // BLOCK_RATINGS))
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -70,45 +69,20 @@ def recommend_songs(model: ALSModel, n: int = TOP_N) -> DataFrame:
     """``(user_id, recommendations)``: each trained listener's ``n`` best-scoring
     trained songs, best first, as ``array<struct<song_id, rating>>``. Songs the
     listener already rated may appear."""
-    return model.recommendForAllUsers(n)
+    users = model.userFactors.withColumn("excluded", F.lit(None).cast("array<int>"))
+    return best_products(users, model.itemFactors, n).select(
+        F.col("id").alias("user_id"), F.col("best").cast("array<struct<song_id:int,rating:float>>").alias("recommendations"))
 
 
-def recommend_unrated_songs(model: ALSModel, training: DataFrame, n: int = TOP_N,
-                            first_fetch: int = 16) -> DataFrame:
+def recommend_unrated_songs(model: ALSModel, training: DataFrame, n: int = TOP_N) -> DataFrame:
     """``(user_id, rank, song_id, score)``: each listener's ``n`` best-scoring
     trained songs among those they have not rated; equal scores go to the
-    smaller song id.
-
-    Exact. Everybody first gets their ``first_fetch`` best-scoring songs. That
-    settles a listener if ``n`` unrated ones among them score strictly above the
-    last, since every other song scores no higher than it. The others ask for
-    four times as many, until they are settled or have all songs. So a listener
-    who rated very many songs, or has many equal scores, does not lengthen the
-    list of anyone else.
-    """
-    rated = training.select("user_id", "song_id").distinct()
-    songs, fetch = model.itemFactors.count(), max(n, first_fetch)
-    pending, parts = model.userFactors.select(F.col("id").alias("user_id")), []
-    shared_dir(training.sparkSession)
-    while True:
-        fetched = model.recommendForUserSubset(pending, min(fetch, songs)).select(
-            "user_id", F.array_min("recommendations.rating").alias("last"), F.inline("recommendations"))
-        unrated = fetched.join(rated, on=["user_id", "song_id"], how="left_anti").checkpoint()
-        if fetch >= songs:
-            parts.append(unrated)
-            break
-        settled = (
-            unrated.where(F.col("rating") > F.col("last")).groupBy("user_id").agg(F.count("*").alias("above"))
-            .where(F.col("above") >= n).select("user_id")
-        )
-        parts.append(unrated.join(settled, on="user_id", how="left_semi"))
-        pending = pending.join(settled, on="user_id", how="left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-        fetch *= 4
-    order = [F.col("rating").desc(), F.col("song_id").asc()]
-    return top_n_per_key(reduce(DataFrame.unionByName, parts), "user_id", order, n, by="song_id").select(
-        "user_id", "rank", "song_id", F.col("rating").alias("score"))
+    smaller song id. A listener who rated all songs has no row."""
+    # At most as many ids as there are songs, however many ratings a listener has.
+    rated = training.groupBy(F.col("user_id").alias("id")).agg(F.collect_set("song_id").alias("excluded"))
+    return best_products(model.userFactors.join(rated, "id", "left"), model.itemFactors, n).select(
+        F.col("id").alias("user_id"), F.posexplode("best").alias("position", "song")).select(
+        "user_id", (F.col("position") + 1).alias("rank"), F.col("song.id").alias("song_id"), "song.score")
 
 
 def score_rated_pairs(model: ALSModel, training: DataFrame) -> DataFrame:

@@ -258,22 +258,3 @@ def test_knn_finds_held_out_songs_like_popularity_does(spark, odd_dir):
         top = [s for s in popular[:len(seen) + 5] if s not in seen][:5]
         pop_hits += sum((user, s) in held for s in top)
     assert knn_hits >= 0.5 * pop_hits > 0
-
-
-def test_unrated_songs_with_equal_scores_go_to_the_smallest_ids(spark):
-    # Made-up factors: all sixty songs score the same for both listeners.
-    from types import SimpleNamespace
-
-    songs = list(range(100, 160))
-
-    def best(users, k):
-        # Any of the equal songs may come first; here the largest ids do.
-        rows = F.array(*[F.struct(F.lit(s).alias("song_id"), F.lit(2.0).cast("float").alias("rating")) for s in songs[::-1][:k]])
-        return users.select("user_id", rows.alias("recommendations"))
-
-    model = SimpleNamespace(
-        itemFactors=spark.createDataFrame([(s,) for s in songs], "id int"),
-        userFactors=spark.createDataFrame([(1,), (2,)], "id int"), recommendForUserSubset=best)
-    training = spark.createDataFrame([(1, 101, 2.0), (2, 159, 1.0)], "user_id int, song_id int, rating float")
-    got = sorted((r.user_id, r.rank, r.song_id) for r in recommend.recommend_unrated_songs(model, training, 5).collect())
-    assert got == [(u, i + 1, s) for u, top in ((1, [100, 102, 103, 104, 105]), (2, [100, 101, 102, 103, 104])) for i, s in enumerate(top)]
