@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.sources.files import scan_landed_lines
+from playlytics.sources.files import stream_landed_lines
 from playlytics.sources.tables import (
     PLAY_LOG,
     PLAY_LOG_LINES,
@@ -83,8 +83,7 @@ def stream_export_files(spark: SparkSession, landing_dir: str, work_dir: str,
     each new file is read whole, split into numbered lines and classified;
     valid plays and malformed lines are appended to the ingest table under
     ``work_dir``. Returns the running query."""
-    lines = scan_landed_lines(spark, landing_dir, streaming=True,
-                              max_files_per_trigger=files_per_batch)
+    lines = stream_landed_lines(spark, landing_dir, files_per_batch)
     return sq.start_ingest_play_lines(lines, work_dir, trigger)
 
 

@@ -29,6 +29,24 @@ def test_landed_lines_are_numbered_per_file(spark, scratch):
     ]
 
 
+def test_one_large_file_is_numbered_by_many_tasks(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    texts = {"a.csv": "".join(f"{i},{i % 7}\r\n" for i in range(30000)), "b.csv": "\n\nx", "c.csv": "", "d.csv": "y\n" * 5000}
+    for name, text in texts.items():
+        _write(os.path.join(landing, name), text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    try:
+        lines = files.scan_landed_lines(spark, landing)
+        assert lines.rdd.getNumPartitions() > 10
+        got = sorted((os.path.basename(r.file_name), r.line_no, r.value) for r in lines.collect())
+        assert lines.where("value = '29999,4'").select("line_no").collect() == [(30000,)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == [(name, i + 1, line) for name, text in sorted(texts.items()) for i, line in enumerate(text.splitlines())]
+
+
 # Made-up export lines with the usual dirt: padding, words as ratings, extra fields.
 EXPORT = "\n".join([
     "userId,songId,rating", "1,10,5", "2,10", "3,10,", "4,10, ", " 5 , 10 , 4 ", "6,10,4.5",
@@ -55,6 +73,9 @@ def test_csv_drop_malformed_file(spark, scratch):
             for r in got}
     assert rows == {(1, 10, 5.0), (3, 10, None), (6, 10, 4.5), (None, 10, 2.0), (13, 10, None)}
     assert len(got) == 5
+    # Lines count as malformed whatever a query reads.
+    assert files.scan_csv_drop_malformed(spark, path).count() == 5
+    assert files.scan_csv_drop_malformed(spark, path).select("user_id").count() == 5
 
 
 def test_versioned_table_replaces_on_publish(spark, scratch):
