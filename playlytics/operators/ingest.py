@@ -205,8 +205,9 @@ def training_rows(plays: DataFrame) -> DataFrame:
 
 def validate_play_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``status`` (blank, header, valid, malformed) and,
-    for valid lines, the parsed ``user_id``, ``song_id`` and ``rating``."""
-    return with_line_status(lines.select("file_name", "line_no", "value")).select(
+    for valid lines, the parsed ``user_id``, ``song_id`` and ``rating``. An
+    unrated play may leave out its third field."""
+    return with_line_status(lines.select("file_name", "line_no", "value"), least_fields=2).select(
         "file_name", "line_no", "status", "user_id", "song_id", "rating"
     )
 
@@ -217,11 +218,11 @@ CLASSIFIED_SCHEMA = ("file_name STRING, line_no INT, user_id INT, song_id INT, r
                      "value STRING, status STRING")
 
 
-def classified_lines(lines: DataFrame) -> DataFrame:
+def classified_lines(lines: DataFrame, least_fields: int = 3) -> DataFrame:
     """Valid and malformed lines with what each needs downstream: the typed
     play for a valid line, the raw value for a malformed one. Headers and
     blank lines are dropped."""
-    c = with_line_status(lines.select("file_name", "line_no", "value"))
+    c = with_line_status(lines.select("file_name", "line_no", "value"), least_fields=least_fields)
     return c.where(F.col("status").isin(VALID, MALFORMED)).select(
         "file_name",
         "line_no",
@@ -246,10 +247,11 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 def ingest_with_quarantine(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Classify ``lines`` once and publish valid plays and malformed lines as
     one new version of the table at ``out_dir``, partitioned by status; a rerun
-    publishes a newer version that replaces the earlier output. Returns
+    publishes a newer version that replaces the earlier output. An unrated play
+    may leave out its third field. Returns
     ``(plays, quarantine)`` read back from the published version."""
     spark = lines.sparkSession
-    path = publish(classified_lines(lines), out_dir, partition_by=["status"])
+    path = publish(classified_lines(lines, least_fields=2), out_dir, partition_by=["status"])
     written = spark.read.schema(CLASSIFIED_SCHEMA).parquet(path)
     return valid_plays(written), quarantined_lines(written)
 

@@ -107,16 +107,19 @@ def listener_retention(plays: DataFrame) -> DataFrame:
     )
 
 
-def songs_played_together(plays: DataFrame) -> DataFrame:
+def songs_played_together(plays: DataFrame, least_percent: int = 1) -> DataFrame:
     """``(song_id, other_song_id, listeners, confidence, lift)`` for all pairs
-    of songs that have a listener in common, however few know them.
+    of songs that at least ``least_percent`` percent of all listeners have both
+    played.
 
-    The songs of busy accounts are dealt into blocks, so that no task has to
-    make all pairs of one account.
+    Both songs of such a pair have at least so many listeners themselves, so all
+    others are left out before pairs are made. The songs of busy accounts are dealt
+    into blocks, so that no task has to make all pairs of one account.
     """
-    played = plays.select("user_id", "song_id").distinct()
     total = plays.agg(F.count_distinct("user_id")).scalar()
-    songs = played.groupBy("song_id").agg(F.count("*").alias("known"))
+    played = plays.select("user_id", "song_id").distinct()
+    songs = played.groupBy("song_id").agg(F.count("*").alias("known")).where(100 * F.col("known") >= least_percent * total)
+    played = played.join(songs.select("song_id"), "song_id")
     users = played.groupBy("user_id").agg(F.ceil(F.count("*") / PAIR_BLOCK).alias("blocks"))
     dealt = played.join(users, "user_id")
     one = dealt.select("user_id", "song_id", F.pmod(F.xxhash64("song_id"), "blocks").alias("block"))
@@ -129,6 +132,7 @@ def songs_played_together(plays: DataFrame) -> DataFrame:
     pairs = (
         one.join(other, ["user_id", "block"]).where("song_id < other_song_id")
         .groupBy("song_id", "other_song_id").agg(F.count("*").alias("listeners"))
+        .where(100 * F.col("listeners") >= least_percent * total)
         .join(songs, "song_id")
         .join(songs.select(F.col("song_id").alias("other_song_id"), F.col("known").alias("other_known")), "other_song_id")
     )

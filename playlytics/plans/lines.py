@@ -123,18 +123,21 @@ SELECT file_name, line_no, value FROM play_log_lines WHERE len({_FIELDS}) >= 3
 """
 
 _FIELD = '("[^"]*"|[^,"]*)'
-_SHAPE = f"^{_FIELD},{_FIELD},{_FIELD}$"
+_THREE = f"^{_FIELD},{_FIELD},{_FIELD}$"
+_TWO_OR_THREE = f"^{_FIELD},{_FIELD}(?:,{_FIELD})?$"
 
-_CLASSIFIED = f"""
+
+def _classified(shape: str) -> str:
+    return f"""
 WITH f AS (
   SELECT file_name, line_no, landed_at, value,
          regexp_full_match(value, '[\\x00-\\x20]*') AS blank,
          lower(regexp_replace(value, '^' || chr(65279), '')) IN
              ('userid,songid,rating', 'user_id,song_id,rating') AS header,
-         regexp_matches(value, '{_SHAPE}') AS shaped,
-         regexp_replace(regexp_extract(value, '{_SHAPE}', 1), '^"(.*)"$', '\\1') AS u,
-         regexp_replace(regexp_extract(value, '{_SHAPE}', 2), '^"(.*)"$', '\\1') AS s,
-         regexp_replace(regexp_extract(value, '{_SHAPE}', 3), '^"(.*)"$', '\\1') AS r
+         regexp_matches(value, '{shape}') AS shaped,
+         regexp_replace(regexp_extract(value, '{shape}', 1), '^"(.*)"$', '\\1') AS u,
+         regexp_replace(regexp_extract(value, '{shape}', 2), '^"(.*)"$', '\\1') AS s,
+         regexp_replace(regexp_extract(value, '{shape}', 3), '^"(.*)"$', '\\1') AS r
   FROM play_log_lines
 ), g AS (
   SELECT *, regexp_replace(r, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS rt,
@@ -154,16 +157,25 @@ SELECT file_name, line_no, landed_at, value,
 FROM h
 """
 
+
+_CLASSIFIED = _classified(_THREE)
+_CLASSIFIED_SHORT = _classified(_TWO_OR_THREE)
+
 VALIDATE_PLAY_LINES_SQL = f"""
 SELECT file_name, line_no, status,
        CASE WHEN status = 'valid' THEN ui END AS user_id,
        CASE WHEN status = 'valid' THEN si END AS song_id,
        CASE WHEN status = 'valid' THEN rd END AS rating
-FROM ({_CLASSIFIED})
+FROM ({_CLASSIFIED_SHORT})
 """
 
 INGEST_PLAYS_WITH_QUARANTINE_SQL = f"""
 SELECT file_name, line_no, ui AS user_id, si AS song_id, rd AS rating
+FROM ({_CLASSIFIED_SHORT}) WHERE status = 'valid'
+"""
+
+INGEST_THREE_FIELD_PLAYS_SQL = f"""
+SELECT file_name, line_no, ui AS user_id, si AS song_id, rd AS rating
 FROM ({_CLASSIFIED}) WHERE status = 'valid'
 """
 

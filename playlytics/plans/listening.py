@@ -76,6 +76,7 @@ s AS (SELECT song_id, COUNT(*) AS known FROM p GROUP BY song_id),
 pairs AS (
   SELECT a.song_id, b.song_id AS other_song_id, COUNT(*) AS listeners
   FROM p a JOIN p b ON a.user_id = b.user_id AND a.song_id <> b.song_id GROUP BY 1, 2
+  HAVING 100 * COUNT(*) >= (SELECT total FROM n)
 )
 SELECT pairs.song_id, other_song_id, listeners, listeners / s.known AS confidence,
        listeners / s.known / (o.known / total) AS lift

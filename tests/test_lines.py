@@ -191,15 +191,16 @@ def test_user_ratings(spark):
 
 def test_validate_statuses(spark):
     values = DIRTY + ["\ufeffuserId,songId,rating", "USER_ID,SONG_ID,RATING", '"7","8",""',
-                      "1,2, 4.5 ", "1,2,4 ", "\uff11,2,3", "-1,+2,-3.5e1", "1,2,4\u00a0"]
+                      "1,2, 4.5 ", "1,2,4 ", "\uff11,2,3", "-1,+2,-3.5e1", "1,2,4\u00a0", '"7","8"']
     got = _by_line(ingest.validate_play_lines(_lines(spark, values)),
                    ["status", "user_id", "song_id", "rating"])
     status = {k: v[0] for k, v in got.items()}
     assert status[1] == "header" and status[21] == "header" and status[22] == "header"
     assert status[14] == "blank" and status[19] == "blank"
     valid = {k for k, s in status.items() if s == "valid"}
-    assert valid == {2, 4, 7, 15, 17, 23, 24, 25, 27}
-    assert got[4] == ("valid", 3, 10, None)
+    assert valid == {2, 3, 4, 7, 15, 17, 23, 24, 25, 27, 29}
+    assert got[3] == ("valid", 2, 10, None) and got[4] == ("valid", 3, 10, None)
+    assert got[29] == ("valid", 7, 8, None)
     assert got[23] == ("valid", 7, 8, None)
     assert got[24] == ("valid", 1, 2, 4.5)
     assert got[27] == ("valid", -1, 2, -35.0)

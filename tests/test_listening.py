@@ -37,12 +37,12 @@ def test_half_an_hour_does_not_split_a_session(spark):
     assert weeks == [("2026-08-31", 1, None, 1), ("2026-09-07", 3, 1, 2)]
 
 
-def test_songs_few_listeners_know_have_pairs(spark, monkeypatch):
-    # Made-up plays: 500 listeners of one song, two of whom share two rare ones.
+def test_pairs_need_a_share_of_all_listeners(spark, monkeypatch):
+    # Made-up plays: 500 listeners of one song, five of whom share two other ones, and four another one.
     at = datetime(2026, 9, 7, tzinfo=timezone.utc)
-    played = [(u, 1) for u in range(500)] + [(u, s) for u in (3, 4) for s in (8, 9)]
+    played = [(u, 1) for u in range(500)] + [(u, s) for u in range(5) for s in (8, 9, 10) if (u, s) != (0, 10)]
     plays = spark.createDataFrame([(i, u, s, at, None) for i, (u, s) in enumerate(played)], SCHEMA)
-    want = {(1, 8, 2, 1.0), (1, 9, 2, 1.0), (8, 1, 2, 1.0), (9, 1, 2, 1.0), (8, 9, 2, 250.0), (9, 8, 2, 250.0)}
+    want = {(1, 8, 5, 1.0), (1, 9, 5, 1.0), (8, 1, 5, 1.0), (9, 1, 5, 1.0), (8, 9, 5, 100.0), (9, 8, 5, 100.0)}
     for block in (ops.PAIR_BLOCK, 1):
         monkeypatch.setattr(ops, "PAIR_BLOCK", block)
         assert {(r.song_id, r.other_song_id, r.listeners, r.lift) for r in ops.songs_played_together(plays).collect()} == want

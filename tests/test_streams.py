@@ -25,7 +25,7 @@ CASES = [
     (streams.stream_user_average_ratings, streams.STREAM_USER_AVERAGE_RATINGS_SQL),
     (streams.stream_top_rating_user, plays.TOP_RATING_USER_SQL),
     (streams.stream_word_count, text_plans.WORD_COUNT_SQL),
-    (streams.stream_ingest_play_lines, line_plans.INGEST_PLAYS_WITH_QUARANTINE_SQL),
+    (streams.stream_ingest_play_lines, line_plans.INGEST_THREE_FIELD_PLAYS_SQL),
 ]
 
 
@@ -84,7 +84,7 @@ def test_ingest_restart_appends_each_line_once(spark, odd_dir, scratch):
         run_until_caught_up()
         run_until_caught_up()
     plays_df = sq.ingested_plays(spark, work)
-    assert_same_rows(plays_df, odd_dir, line_plans.INGEST_PLAYS_WITH_QUARANTINE_SQL)
+    assert_same_rows(plays_df, odd_dir, line_plans.INGEST_THREE_FIELD_PLAYS_SQL)
     quarantine = sq.quarantined_lines(spark, work)
     total = spark.read.parquet(os.path.join(odd_dir, "play_log_lines.parquet")).count()
     blank_or_header = (
