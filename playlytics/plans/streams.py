@@ -19,6 +19,8 @@ from playlytics.sources.tables import (
     PLAY_LOG_SCHEMA,
     TEXT_LINES,
     TEXT_LINES_SCHEMA,
+    TIMED_PLAYS,
+    TIMED_PLAYS_SCHEMA,
     stream_table,
 )
 from playlytics.streaming import queries as sq
@@ -70,6 +72,16 @@ def stream_word_count(spark: SparkSession, tables_dir: str, work_dir: str | None
     return sq.result_table(spark, work_dir, sq.WORD_COUNTS_SCHEMA)
 
 
+def stream_hourly_song_plays(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Plays per song and hour. Late plays are in ``streaming.queries.late_plays``
+    of the same ``work_dir``."""
+    work_dir = work_dir or new_run_dir(spark, "stream-hourly-song-plays")
+    plays = stream_table(spark, tables_dir, TIMED_PLAYS, TIMED_PLAYS_SCHEMA, FILES_PER_BATCH)
+    for query in sq.start_hourly_song_plays(plays, work_dir, UNTIL_CAUGHT_UP):
+        _run(query)
+    return sq.hourly_song_plays(spark, work_dir)
+
+
 def stream_ingest_play_lines(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or new_run_dir(spark, "stream-ingest")
     lines = stream_table(spark, tables_dir, PLAY_LOG_LINES, PLAY_LOG_LINES_SCHEMA, FILES_PER_BATCH)
@@ -89,6 +101,12 @@ def stream_export_files(spark: SparkSession, landing_dir: str, work_dir: str,
 
 # Expected-result SQL (DuckDB, tables as views under their names).
 
+STREAM_HOURLY_SONG_PLAYS_SQL = """
+SELECT date_trunc('hour', played_at) AS hour_start, song_id, COUNT(DISTINCT play_id) AS plays
+FROM timed_plays WHERE received_at BETWEEN played_at AND played_at + INTERVAL 48 HOUR
+GROUP BY 1, 2
+"""
+
 STREAM_USER_AVERAGE_RATINGS_SQL = """
 SELECT user_id, SUM(rating) / COUNT(rating) AS avg_rating, COUNT(rating) AS rating_count
 FROM play_log WHERE user_id IS NOT NULL AND rating IS NOT NULL

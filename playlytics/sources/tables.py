@@ -22,6 +22,8 @@ TIMED_PLAYS = "timed_plays"
 PLAY_LOG_SCHEMA = "user_id INT, song_id INT, rating DOUBLE"
 PLAY_LOG_LINES_SCHEMA = "file_name STRING, line_no INT, landed_at TIMESTAMP, value STRING"
 TEXT_LINES_SCHEMA = "file_name STRING, line_no INT, value STRING"
+TIMED_PLAYS_SCHEMA = ("play_id BIGINT, user_id BIGINT, song_id BIGINT, played_at TIMESTAMP, "
+                      "received_at TIMESTAMP, rating DOUBLE")
 
 
 def table_path(tables_dir: str, name: str) -> str:

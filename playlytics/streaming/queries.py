@@ -14,6 +14,9 @@ Two kinds of output, both safe to stop and restart from their checkpoint:
   restart neither loses nor duplicates rows. Valid plays and quarantined
   lines are the two status partitions of that one table.
 
+* **Hourly counts** with a time limit. Spark's state holds only hours that can still
+  change, and each micro-batch appends the counts that it changed.
+
 For large state, run with the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), which keeps state on
 local disk and checkpoints it incrementally.
@@ -134,6 +137,61 @@ def start_word_count(lines: DataFrame, work_dir: str, trigger: dict | None = Non
     return start_result_table(text.word_count(lines), work_dir, trigger=trigger)
 
 
+# Plays per song and hour, over a stream of plays with their time.
+
+#: Plays may reach the service so much later than they began.
+HOURS_ALLOWED = 48
+#: Plays may be stored so many hours behind others that the service received later.
+HOURS_OUT_OF_ORDER = 24
+
+HOURLY, LATE = "hourly", "late"
+HOURLY_SCHEMA = "hour_start TIMESTAMP, song_id BIGINT, plays BIGINT"
+
+
+def start_hourly_song_plays(plays: DataFrame, work_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Count plays per song and hour as they arrive, and set late plays aside.
+
+    ``plays`` come in about the order of ``received_at``. One counts if it was
+    received at most two days after it began, and not before; all others, whose
+    player was offline for longer or had a wrong clock, go to a side table. Rows
+    that share a ``play_id`` are copies of one play.
+
+    Only plays that count move the time on after which an hour is closed, so a play
+    from the future makes no other one late. Returns the two running queries.
+    """
+    took = F.col("received_at") - F.col("played_at")
+    in_time = took.between(F.make_dt_interval(), F.make_dt_interval(hours=F.lit(HOURS_ALLOWED)))
+    counts = (
+        plays.where(in_time).withWatermark("played_at", f"{HOURS_ALLOWED + HOURS_OUT_OF_ORDER} hours")
+        .dropDuplicatesWithinWatermark(["play_id"])
+        .groupBy(F.window("played_at", "1 hour"), "song_id").agg(F.count("*").alias("plays"))
+        .select(F.col("window.start").alias("hour_start"), "song_id", "plays")
+    )
+    late = plays.where(~in_time).withWatermark("received_at", f"{HOURS_OUT_OF_ORDER} hours").dropDuplicatesWithinWatermark(["play_id"])
+    counts_dir, late_dir = (f"{work_dir.rstrip('/')}/{x}" for x in (HOURLY, LATE))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{counts_dir}/{TABLE}")
+
+    return [
+        _start(counts.writeStream.outputMode("update").option("checkpointLocation", f"{counts_dir}/{CHECKPOINT}").foreachBatch(append), trigger),
+        _start(late.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{late_dir}/{CHECKPOINT}")
+               .option("path", f"{late_dir}/{TABLE}"), trigger),
+    ]
+
+
+def hourly_song_plays(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The counts so far: ``(hour_start, song_id, plays)``. Counts only go up, so the
+    greatest one is the latest, also if a batch was written twice after a stop."""
+    changes = spark.read.schema(HOURLY_SCHEMA).parquet(f"{work_dir.rstrip('/')}/{HOURLY}/{TABLE}")
+    return changes.groupBy("hour_start", "song_id").agg(F.max("plays").alias("plays"))
+
+
+def late_plays(spark: SparkSession, work_dir: str, schema: str) -> DataFrame:
+    """The plays set aside so far, once each, with their columns unchanged."""
+    return spark.read.schema(schema).parquet(f"{work_dir.rstrip('/')}/{LATE}/{TABLE}")
+
+
 # Typed ingest of landed export lines.
 
 def start_ingest_play_lines(lines: DataFrame, work_dir: str, trigger: dict | None = None) -> StreamingQuery:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +15,7 @@ from playlytics.plans import text as text_plans
 from playlytics.sources.tables import (
     PLAY_LOG_LINES_SCHEMA,
     PLAY_LOG_SCHEMA,
+    TIMED_PLAYS_SCHEMA,
     stream_folder,
 )
 from playlytics.streaming import queries as sq
@@ -25,6 +27,7 @@ CASES = [
     (streams.stream_user_average_ratings, streams.STREAM_USER_AVERAGE_RATINGS_SQL),
     (streams.stream_top_rating_user, plays.TOP_RATING_USER_SQL),
     (streams.stream_word_count, text_plans.WORD_COUNT_SQL),
+    (streams.stream_hourly_song_plays, streams.STREAM_HOURLY_SONG_PLAYS_SQL),
     (streams.stream_ingest_play_lines, line_plans.INGEST_THREE_FIELD_PLAYS_SQL),
 ]
 
@@ -139,3 +142,30 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, odd_dir, scratch):
     )
     got = streams.stream_song_play_counts(spark, tables, os.path.join(scratch, "work"))
     assert_same_rows(got, odd_dir, plays.SONG_PLAY_COUNTS_SQL)
+
+
+def test_hourly_plays_close_hours_and_keep_late_plays(spark, small_dir, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    os.makedirs(landing)
+    table = pq.read_table(os.path.join(small_dir, "timed_plays.parquet"))
+    # A made-up play from the year 2031, received first. The second copy of a play may come hours later.
+    early = table.slice(0, 1).to_pylist()[0] | {"play_id": -1}
+    early["played_at"] = early["played_at"].replace(year=2031)
+    pieces = [pa.Table.from_pylist([early], table.schema), *(table.slice(i, 2500) for i in range(0, table.num_rows, 2500))]
+    held = []
+    for i, piece in enumerate(pieces):
+        _land(piece, landing, i)
+        source = stream_folder(spark, landing, TIMED_PLAYS_SCHEMA, max_files_per_trigger=1)
+        queries = sq.start_hourly_song_plays(source, work, {"availableNow": True})
+        for query in queries:
+            query.awaitTermination()
+        progress = queries[0].lastProgress
+        held.append(sum(s.numRowsTotal for s in progress.stateOperators) if progress else 0)
+    result = sq.hourly_song_plays(spark, work)
+    assert_same_rows(result, small_dir, streams.STREAM_HOURLY_SONG_PLAYS_SQL)
+    late = sq.late_plays(spark, work, TIMED_PLAYS_SCHEMA)
+    ids = {r.play_id for r in late.collect()}
+    assert -1 in ids and late.count() == len(ids)
+    assert result.agg({"plays": "sum"}).first()[0] + len(ids) == len(set(table["play_id"].to_pylist())) + 1
+    # Closed hours and known copies are forgotten.
+    assert max(held) < table.num_rows
