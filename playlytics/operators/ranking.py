@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlytics.workdir import shared_dir
+
 # Hash buckets a key's rows are split into before its top n is taken.
 TOP_N_BUCKETS = 64
 
@@ -53,3 +55,20 @@ def top_n_per_key(df: DataFrame, key: str, order: list[Column], n: int, by: str,
     return survivors.withColumn(rank_col, F.row_number().over(final).cast("int")).where(
         F.col(rank_col) <= n
     )
+
+
+def numbered(values: DataFrame, column: str) -> DataFrame:
+    """``(column, number)``: the distinct values of a column with numbers from 0 up
+    in their order, as ``int``.
+
+    Values are sorted over all tasks. Each numbers its own part, to which the
+    numbers of values in earlier parts are added.
+    """
+    shared_dir(values.sparkSession)
+    placed = values.select(column).distinct().orderBy(column).withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    # The upper bits of a place tell its part.
+    part, within = F.shiftright("place", 33), F.col("place").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    return placed.withColumn("part", part).join(parts, "part").select(column, (F.col("before") + within).cast("int").alias("number"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import clustering, neighbours, recommend
+from playlytics.operators import backtest, clustering, neighbours, recommend
 from playlytics.operators.ingest import training_rows
 from playlytics.plans import jobs
-from playlytics.sources.tables import PLAY_LOG_LINES, play_log, table_path
+from playlytics.sources.tables import PLAY_LOG_LINES, TIMED_PLAYS, play_log, read_table, table_path
 
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,6 +79,10 @@ def knn_song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.knn_song_recommendations(model, training)
 
 
+def recommender_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest.backtest(read_table(spark, tables_dir, TIMED_PLAYS))
+
+
 def song_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.song_recommendations_job(spark, table_path(tables_dir, PLAY_LOG_LINES))
 

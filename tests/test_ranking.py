@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from playlytics.operators.ranking import top_n_per_key, top_with_ties
+from playlytics.operators.ranking import numbered, top_n_per_key, top_with_ties
 
 
 def test_top_n_per_key_matches_a_full_ranking(spark):
@@ -28,3 +28,10 @@ def test_top_with_ties_counts_strictly_greater(spark):
     df = spark.createDataFrame(rows, "u int, v double")
     got = sorted((r.u, r.rank) for r in top_with_ties(df, "v", 3).collect())
     assert got == [(1, 1), (2, 2), (3, 3), (4, 3)]
+
+
+def test_numbers_follow_the_order_of_values(spark):
+    values = [(x * 10**12,) for x in range(-500, 500)] * 2
+    df = spark.createDataFrame(values, "id long").repartition(7)
+    got = numbered(df, "id").collect()
+    assert sorted((r.id, r.number) for r in got) == [(x * 10**12, x + 500) for x in range(-500, 500)]
