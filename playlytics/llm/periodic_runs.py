@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from playlytics.llm import hashing
+from playlytics.llm.suffixes import sorted_suffixes
 
 #: Suffixes that are tried at a time, to bound memory.
 TRIED = 1 << 20
@@ -97,7 +98,7 @@ def runs_of(symbols: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarr
     Texts stand one behind the other and share no symbol; ``ends`` tells for
     each symbol where its text ends.
     """
-    order, levels = _sorted_suffixes(symbols, ends)
+    order, levels = sorted_suffixes(symbols, ends)
     place = np.empty(len(order) + 1, np.int64)
     place[order], place[-1] = np.arange(len(order)), -1
     shared = np.zeros(len(order), np.int64)
@@ -117,32 +118,6 @@ def runs_of(symbols: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarr
     return start[order], length[order], period[order]
 
 
-def _sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The suffix array, and for each power of two the ranks of stretches of so
-    many symbols. A stretch that a text is too short for equals no other."""
-    n = len(symbols)
-    order = np.argsort(symbols, kind="stable")
-    opens = np.r_[True, symbols[order][1:] != symbols[order][:-1]][:n]
-    rank = np.full(n + 1, -1, np.int32)
-    slots, levels, width = np.arange(n), [], 1
-    while len(slots):
-        # Ranks are the first slots of groups; only groups of several get sorted on.
-        first = slots[np.flatnonzero(opens)]
-        sizes = np.diff(np.r_[np.flatnonzero(opens), len(slots)])
-        rank[order[slots]] = np.repeat(first, sizes)
-        slots = slots[np.repeat(sizes > 1, sizes)]
-        levels.append(rank.copy())
-        suffixes = order[slots]
-        beyond = suffixes + width
-        following = np.where(beyond < ends[suffixes], rank[np.minimum(beyond, n)], -1)
-        keys = rank[suffixes].astype(np.int64) * (n + 1) + following + 1
-        by = np.argsort(keys, kind="stable")
-        order[slots], keys = suffixes[by], keys[by]
-        opens = np.r_[True, keys[1:] != keys[:-1]][: len(slots)]
-        width *= 2
-    return order, levels
-
-
 def _stretch(levels: list[np.ndarray], a: np.ndarray, b: np.ndarray, out: np.ndarray, back: bool = False) -> None:
     """How many symbols are equal from ``a`` and ``b`` on, or before them."""
     for level in reversed(range(len(levels))):

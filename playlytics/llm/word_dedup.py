@@ -1,22 +1,30 @@
 """Remove passages of words that occur in an earlier document.
 
-Windows of consecutive words are the edges of a de Bruijn graph, whose nodes
-are windows one word shorter. Most edges lie on paths without a branch. Edges
-that share their least gram are compacted into one path while the texts are
-read, so a repeated passage becomes a few equal paths; joining equal paths finds
-its repeats as wholes. Only paths that branch, because different texts lead
-through the same gram, are opened and compared edge by edge. Every path keeps
-its source coordinates, which give the first document and the words to remove.
-See ``repeats`` for the steps.
+De Bruijn compaction. Runs of one word less than a match are the nodes of a graph, and
+every match length of words is an edge from its first to its last node. Only edges that
+occur in several documents matter.
+
+Texts are first cut into phrases, and equal ones are matched as wholes (see
+``repeats``). The graph is built from phrases that may share edges with others. Where
+just one edge leads into a node and one out of it, both belong to the same path if they
+come from the same first document; Spark joins link them, and each chain of links is
+compacted into one path. A document's words along a path are found by their source
+coordinates and removed, unless it is the first document itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlytics.llm import hashing
+from playlytics.llm.components import components
 from playlytics.llm.repeats import Units, document_key, repeated_spans
-from playlytics.llm.tables import documents, words
+from playlytics.llm.tables import documents, words, written
 
 
 def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 5,
@@ -32,7 +40,8 @@ def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 5,
     share an id never remove each other's words.
     """
     docs = docs.drop("kept_words", "removed")
-    spans = repeated_spans(docs, Units(True, length, gram, within=False), id_column, text_column)
+    spans = repeated_spans(docs, Units(True, length, gram, within=False), id_column, text_column,
+                           lambda phrases: _along_paths(phrases, length))
     doc, version = document_key(id_column, text_column)
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), doc, version)
     joined = whole.join(spans, ["doc", "version"], "left").withColumn("words", words(F.col(f"row.`{text_column}`")))
@@ -40,6 +49,59 @@ def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 5,
                          F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("removed"))
 
 
+def _along_paths(phrases: DataFrame, length: int) -> DataFrame:
+    """Where phrases follow a path whose first document is an earlier one."""
+    edges = written(phrases.mapInArrow(_edges(length), "doc LONG, version LONG, start LONG, tail LONG, head LONG"), "graph-edges")
+    shared = written(
+        edges.groupBy("tail", "head").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last"),
+        "graph-edges")
+    paths = shared.join(compacted(shared), ["tail", "head"])
+    # Places that rise with those on a path by one at a time belong to one span.
+    along = Window.partitionBy("doc", "version", "path").orderBy("start")
+    return (
+        edges.join(paths, ["tail", "head"]).where("doc > first").dropDuplicates(["doc", "version", "start"])
+        .withColumn("span", F.col("start") - F.row_number().over(along))
+        .groupBy("doc", "version", "path", "span").agg(F.min("start").alias("start"), F.count("*").alias("windows"))
+    )
+
+
+def compacted(edges: DataFrame) -> DataFrame:
+    """The path of each edge, as ``tail, head, path``: the first edge of its chain.
+
+    ``edges`` has ``tail, head, first``, each pair of nodes once. A path goes on
+    through a node with one edge in and one out if both have the same ``first``.
+    """
+    ends = {"into": ("head", "tail"), "out": ("tail", "head")}
+    single = [
+        edges.groupBy(F.col(node).alias("node")).agg(
+            F.count("*").alias("n"), F.min(F.struct("tail", "head")).alias(name), F.min("first").alias(f"first_{name}"))
+        .where("n = 1").drop("n") for name, (node, _) in ends.items()
+    ]
+    links = single[0].join(single[1], "node").where("first_into = first_out").select(F.col("into").alias("a"), F.col("out").alias("b"))
+    roots = components(links)
+    return edges.select(F.struct("tail", "head").alias("node")).join(roots, "node", "left").select(
+        "node.*", F.coalesce("root", "node").alias("path"))
+
+
+def _edges(length: int):
+    """Phrases to their edges, each with both its nodes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for low in range(0, whole.num_rows, 10000):
+                batch = whole.slice(low, 10000)
+                codes = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("phrase")]
+                bounds = np.r_[0, np.cumsum([len(x) for x in codes])]
+                at, of = hashing.positions(bounds[:-1], np.diff(bounds) - length + 1)
+                nodes = hashing.Spans(np.concatenate(codes)).grams(length - 1).view(np.int64)
+                doc, version, start = (batch.column(x).to_numpy(zero_copy_only=False)[of] for x in ("doc", "version", "start"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (doc, version, start + at - bounds[of], nodes[at], nodes[at + 1])],
+                    names=["doc", "version", "start", "tail", "head"])
+
+    return run
+
+
 def _outside(items, spans) -> F.Column:
     """The items outside the spans."""
     begins = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
