@@ -39,6 +39,11 @@ PHRASES = "doc LONG, version LONG, start LONG, owner LONG, busy BOOLEAN, phrase
 #: The place of documents without an id in the order of documents: last.
 NO_ID = 2**63 - 1
 
+#: About so many phrases are looked through for copies at a time, and so many are sent
+#: on together.
+HELD = 1 << 19
+SENT = 1 << 15
+
 #: One document in so many tells which owners are busy, and how many phrases these have
 #: there at least. No more than so many owners are marked.
 SAMPLED = 64
@@ -165,11 +170,11 @@ def _runs_of(units: Units):
                 content = spans.hash(start, start + windows - 1 + units.window)
                 parts.append((of + row, place + start - bounds[of], windows, grams[owner[first]], content))
                 held += len(start)
-                if held > hashing.SLICE_BYTES:
-                    yield _located(batch, units, *map(np.concatenate, zip(*parts)))
+                if held > HELD:
+                    yield from _located(batch, units, *map(np.concatenate, zip(*parts)))
                     parts, held = [], 0
             if parts:
-                yield _located(batch, units, *map(np.concatenate, zip(*parts)))
+                yield from _located(batch, units, *map(np.concatenate, zip(*parts)))
 
     return run
 
@@ -201,7 +206,7 @@ def _phrases_of(units: Units):
     return run
 
 
-def _located(batch, units: Units, of, start, windows, owner, content) -> pa.RecordBatch:
+def _located(batch, units: Units, of, start, windows, owner, content) -> Iterator[pa.RecordBatch]:
     """Rows of phrases. Those that repeat another row of this batch are settled
     here and joined with their neighbours, so that content which fills a large
     part of the corpus is sent on about once a batch."""
@@ -227,4 +232,7 @@ def _located(batch, units: Units, of, start, windows, owner, content) -> pa.Reco
     own = hashing.mix(version.view(np.uint64) + start.astype(np.uint64))
     owner, content = (np.where(repeated, own, x[keep]).view(np.int64) for x in (owner, content))
     columns = [doc, version, start, windows, owner, content, repeated]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=[x.split()[0] for x in _RUNS.split(", ")])
+    rows = pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=[x.split()[0] for x in _RUNS.split(", ")])
+    # Spark holds a whole batch of what it is sent.
+    for at in range(0, len(doc), SENT):
+        yield rows.slice(at, SENT)

@@ -5,11 +5,11 @@ every match length of words is an edge from its first to its last node. Only edg
 occur in several documents matter.
 
 Texts are first cut into phrases, and equal ones are matched as wholes (see
-``repeats``). The graph is built from phrases that may share edges with others. Where
-just one edge leads into a node and one out of it, both belong to the same path if they
-come from the same first document; Spark joins link them, and each chain of links is
-compacted into one path. A document's words along a path are found by their source
-coordinates and removed, unless it is the first document itself.
+``repeats``). The graph is built from phrases that may share edges with others. Every
+edge keeps its source coordinates, the first place where it occurs. Where just one edge
+leads into a node and one out of it, and both follow each other at their sources, they
+belong to the same path. A path stands for a passage: it is joined with the documents
+that follow it, and their words along it are removed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlytics.llm import hashing
-from playlytics.llm.components import components
 from playlytics.llm.repeats import Units, document_key, repeated_spans
 from playlytics.llm.tables import documents, words, written
 
@@ -52,35 +51,38 @@ def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 5,
 def _along_paths(phrases: DataFrame, length: int) -> DataFrame:
     """Where phrases follow a path whose first document is an earlier one."""
     edges = written(phrases.mapInArrow(_edges(length), "doc LONG, version LONG, start LONG, tail LONG, head LONG"), "graph-edges")
+    source = F.min(F.struct("doc", "version", "start")).alias("source")
     shared = written(
-        edges.groupBy("tail", "head").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last"),
+        edges.groupBy("tail", "head").agg(source, F.max("doc").alias("last")).where("source.doc < last").select("tail", "head", "source.*"),
         "graph-edges")
-    paths = shared.join(compacted(shared), ["tail", "head"])
-    # Places that rise with those on a path by one at a time belong to one span.
-    along = Window.partitionBy("doc", "version", "path").orderBy("start")
+    paths = compacted(shared).select("tail", "head", F.col("doc").alias("first"), "path")
+    # Places that rise one by one along a path are one span.
+    along = Window.partitionBy("doc", "version", "first", "path").orderBy("start")
     return (
-        edges.join(paths, ["tail", "head"]).where("doc > first").dropDuplicates(["doc", "version", "start"])
-        .withColumn("span", F.col("start") - F.row_number().over(along))
-        .groupBy("doc", "version", "path", "span").agg(F.min("start").alias("start"), F.count("*").alias("windows"))
+        edges.join(paths, ["tail", "head"]).where("doc > first")
+        .withColumn("span", F.col("start") - F.dense_rank().over(along))
+        .groupBy("doc", "version", "first", "path", "span")
+        .agg(F.min("start").alias("start"), (F.max("start") - F.min("start") + 1).alias("windows"))
     )
 
 
 def compacted(edges: DataFrame) -> DataFrame:
-    """The path of each edge, as ``tail, head, path``: the first edge of its chain.
+    """Add ``path`` to the edges of a graph: where the first edge of the path starts.
 
-    ``edges`` has ``tail, head, first``, each pair of nodes once. A path goes on
-    through a node with one edge in and one out if both have the same ``first``.
+    ``edges`` has ``tail, head``, each pair of nodes once, and its source: ``doc,
+    version, start``. A path goes on through a node with one edge in and one out if
+    these follow each other in one document.
     """
-    ends = {"into": ("head", "tail"), "out": ("tail", "head")}
-    single = [
-        edges.groupBy(F.col(node).alias("node")).agg(
-            F.count("*").alias("n"), F.min(F.struct("tail", "head")).alias(name), F.min("first").alias(f"first_{name}"))
-        .where("n = 1").drop("n") for name, (node, _) in ends.items()
-    ]
-    links = single[0].join(single[1], "node").where("first_into = first_out").select(F.col("into").alias("a"), F.col("out").alias("b"))
-    roots = components(links)
-    return edges.select(F.struct("tail", "head").alias("node")).join(roots, "node", "left").select(
-        "node.*", F.coalesce("root", "node").alias("path"))
+    ends = F.array(F.struct(F.col("tail").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")),
+                   F.struct(F.col("head").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")))
+    inner = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("out").alias("out"), F.sum("into").alias("into")).where(
+        "out = 1 and into = 1").select(F.col("node").alias("tail"), F.lit(True).alias("inner"))
+    text = Window.partitionBy("doc", "version").orderBy("start")
+    goes_on = F.coalesce(F.col("inner") & (F.lag("start").over(text) == F.col("start") - 1), F.lit(False))
+    return (
+        edges.join(inner, "tail", "left").withColumn("opens", F.when(~goes_on, F.col("start")))
+        .withColumn("path", F.last("opens", True).over(text)).drop("inner", "opens")
+    )
 
 
 def _edges(length: int):

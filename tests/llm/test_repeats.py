@@ -48,8 +48,8 @@ def test_busy_triggers_give_the_same_result(spark, monkeypatch):
 
 
 def test_a_path_ends_where_the_graph_branches(spark):
-    # 1-2-3-4 is one path up to the fork at 4; 7-8-9 changes its first document at 8; 20-21 is a ring.
-    edges = [(1, 2, 0), (2, 3, 0), (3, 4, 0), (4, 5, 0), (4, 6, 0), (7, 8, 0), (8, 9, 1), (20, 21, 0), (21, 20, 0)]
-    got = {(r.tail, r["head"]): tuple(r.path) for r in word_dedup.compacted(spark.createDataFrame(edges, "tail long, head long, first long")).collect()}
-    want = {(1, 2): (1, 2), (2, 3): (1, 2), (3, 4): (1, 2), (20, 21): (20, 21), (21, 20): (20, 21)}
-    assert got == {(t, h): want.get((t, h), (t, h)) for t, h, _ in edges}
+    # 1-2-3-4 is one path up to the fork at 4; 7-8-9 changes its document at 8; 20-21 is a ring.
+    edges = [(1, 2, 0, 5), (2, 3, 0, 6), (3, 4, 0, 7), (4, 5, 0, 8), (4, 6, 1, 3), (7, 8, 1, 8), (8, 9, 2, 9), (20, 21, 3, 0), (21, 20, 3, 1)]
+    df = spark.createDataFrame([(*e, 0) for e in edges], "tail long, head long, doc long, start long, version long")
+    got = {(r.tail, r["head"]): r.path for r in word_dedup.compacted(df).collect()}
+    assert got == {(t, h): {6: 5, 7: 5}.get(s, s) if d == 0 else 0 if d == 3 else s for t, h, d, s in edges}
