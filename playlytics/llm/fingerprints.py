@@ -3,101 +3,83 @@
 A threshold-scaled sketch: of all hashes of word n-grams, every one below a
 fixed fraction of the range is kept. The sketch grows with the text, so a short
 text can be found inside a very long one, and the sketch of joined texts is the
-union of their sketches. Everything runs as DataFrame expressions.
+union of their sketches. Short texts have few such hashes, so their next ones are
+kept apart from the sketch. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlytics.llm.tables import documents, words
+from playlytics.llm.tables import words
+
+#: The greatest hash; they have 63 bits.
+ALL = 2**63 - 1
+
+
+def sketch(text, n: int = 5, keep_bits: int = 2, least: int = 64) -> F.Column:
+    """``struct<grams, low, few, upto>`` of a text column.
 
+    ``low`` has the sorted hashes of the distinct ``n``-grams of words below one in
+    ``2 ** keep_bits`` of the range. If they are fewer than ``least``, ``few`` has the
+    next ones, so that a text with no more n-grams than that is held whole. All
+    hashes up to ``upto`` are in one of both. ``grams`` counts the different n-grams.
+
+    A text of fewer than ``n`` words is one n-gram. Null, empty and blank texts have
+    none. Equal texts have equal sketches.
+    """
+    limit = 1 << (63 - keep_bits)
 
-def sketch(text, n: int = 5, keep_bits: int = 3) -> F.Column:
-    """Sorted hashes of the distinct ``n``-grams of words below one in
-    ``2 ** keep_bits`` of the range, and in any case the least one, so that only
-    a text without words has an empty sketch. A text of fewer words is one
-    n-gram. Null counts as empty."""
     def hashes(w):
         last = F.greatest(F.size(w) - n, F.lit(0))
-        grams = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(n)]))
-        return F.when(F.size(w) > 0, grams).otherwise(F.array().cast("array<bigint>"))
+        grams = F.transform(F.sequence(F.lit(0), last), lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(w, i + k) for k in range(n)]), 1))
+        return F.when(F.size(w) > 0, F.sort_array(F.array_distinct(grams))).otherwise(F.array().cast("array<bigint>"))
+
+    def counted(h):
+        return F.struct(h.alias("all"), F.size(F.filter(h, lambda x: x < limit)).alias("n"))
 
-    def low(h):
-        few = F.filter(h, lambda x: F.shiftrightunsigned(x, 64 - keep_bits) == 0)
-        least = F.filter(F.array(F.array_min(F.transform(h, lambda x: F.shiftrightunsigned(x, 1)))), lambda x: x.isNotNull())
-        return F.sort_array(F.array_distinct(F.concat(F.transform(few, lambda x: F.shiftrightunsigned(x, 1)), least)))
+    def split(c):
+        few = F.slice(c["all"], c["n"] + 1, F.greatest(least - c["n"], F.lit(0)))
+        return F.struct(F.size(c["all"]).alias("grams"), F.slice(c["all"], F.lit(1), c["n"]).alias("low"), few.alias("few"))
 
-    # Each step is bound to a variable so that it is computed once per text.
-    once = F.transform(F.array(words(text)), hashes)
-    return F.transform(once, low)[0]
+    def limited(s):
+        whole = F.size(s["low"]) + F.size(s["few"]) == s["grams"]
+        upto = F.when(whole, F.lit(ALL)).otherwise(F.coalesce(F.array_max(s["few"]), F.lit(limit - 1)))
+        return F.struct(s["grams"].alias("grams"), s["low"].alias("low"), s["few"].alias("few"), upto.alias("upto"))
+
+    return _in_steps(words(text), hashes, counted, split, limited)
+
+
+def _in_steps(value: F.Column, *steps) -> F.Column:
+    """Apply functions one after another. Each result is bound to a variable, so that
+    it is computed once however often the next step refers to it."""
+    held = F.array(value)
+    for step in steps:
+        held = F.transform(held, step)
+    return held[0]
+
+
+def kept(s) -> F.Column:
+    """All hashes of a sketch, in order."""
+    return F.concat(s["low"], s["few"])
 
 
 def containment(a, b) -> F.Column:
-    """The share of the smaller sketch that is also in the other, from 0 to 1.
-    Two empty sketches are alike, an empty one and another are not."""
-    smaller = F.least(F.size(a), F.size(b))
-    return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise(
-        (F.size(a) == F.size(b)).cast("double"))
+    """About which share of the text with fewer n-grams is also in the other, from 0
+    to 1. Two texts without words are alike, one of them and another text are not."""
+    def limited(p):
+        return F.struct(p["a"].alias("a"), p["b"].alias("b"), F.least(p["a"]["upto"], p["b"]["upto"]).alias("upto"))
 
+    def comparable(p):
+        return F.struct(*[F.filter(kept(p[name]), lambda x: x <= p["upto"]).alias(name) for name in ("a", "b")],
+                        ((p["a"]["grams"] == 0) & (p["b"]["grams"] == 0)).alias("empty"))
 
-def as_text(values) -> F.Column:
-    return F.array_join(F.transform(values, lambda x: F.lower(F.hex(x))), " ")
+    def share(p):
+        smaller = F.least(F.size(p["a"]), F.size(p["b"]))
+        return F.when(smaller > 0, F.size(F.array_intersect(p["a"], p["b"])) / smaller).otherwise(p["empty"].cast("double"))
 
+    return _in_steps(F.struct(a.alias("a"), b.alias("b")), limited, comparable, share)
 
-def with_following(docs: DataFrame, id_column: str, columns: list[str], ranges: int = 1024) -> DataFrame:
-    """Add ``next_<column>`` from the row with the next smaller id; the row with
-    the smallest id gets those of the row with the largest.
 
-    Rows are sorted in ``ranges`` ranges of about equal size, each of which also
-    gets the first row of the range after it. Raise the number if a range is too
-    large for one task. Null ids come last; rows with the same id follow each
-    other in the order of ``columns``.
-    """
-    bounds = sorted(set(docs.approxQuantile(id_column, [i / ranges for i in range(1, ranges)], 1 / (4 * ranges))))
-    splits = [-math.inf, *(bounds or [0.0]), math.inf]
-    cut = Bucketizer(splits=splits, inputCol="_id", outputCol="_range", handleInvalid="keep")
-    ranged = cut.transform(docs.withColumn("_id", F.col(id_column).cast("double"))).drop("_id")
-    # Null ids have a range of their own, after the one with the smallest ids.
-    ranged = ranged.withColumn("_range", F.when(F.col(id_column).isNull(), -1).otherwise(F.col("_range")).cast("int"))
-    heads = sorted(ranged.groupBy("_range").agg(F.max(id_column).alias("head")).collect(), reverse=True)
-    before = {row["_range"]: heads[i - 1]["_range"] for i, row in enumerate(heads)}
-    borrowed = F.lit(None).cast("int")
-    if heads:
-        facts = F.create_map(*[F.lit(x) for row in heads for x in (row["_range"], row["head"])])
-        goes = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
-        borrowed = F.when(F.col(id_column).eqNullSafe(facts[F.col("_range")]), goes[F.col("_range")])
-    places = F.filter(F.array(F.struct(F.col("_range").alias("range"), F.lit(0).alias("extra")),
-                              F.struct(borrowed.alias("range"), F.lit(1).alias("extra"))), lambda p: p["range"].isNotNull())
-    order = Window.partitionBy("_place.range").orderBy("_place.extra", F.col(id_column).desc_nulls_last(), *columns)
-    return (
-        ranged.withColumn("_place", F.explode(places))
-        .select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-        .where("_place.extra = 0").drop("_place", "_range")
-    )
-
-
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of each text and of an edited copy of it, whose second half
-    is taken from the beginning of the next document, with their likeness and
-    that of the next document."""
-    text = F.coalesce("text", F.lit(""))
-    docs = documents(spark, tables_dir).select("doc_id", text.alias("text"), sketch(F.col("text")).alias("sketch"))
-    size = F.char_length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    return (
-        with_following(docs, "doc_id", ["text", "sketch"])
-        .select("doc_id", size.cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
-        .withColumn("edited_sketch", sketch(F.col("edited")))
-        .select(
-            "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-            as_text("sketch").alias("fingerprint"), as_text("edited_sketch").alias("edited_fingerprint"),
-            containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-            containment(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
-        )
-    )
+def as_text(s) -> F.Column:
+    return F.array_join(F.transform(kept(s), lambda x: F.lower(F.hex(x))), " ")

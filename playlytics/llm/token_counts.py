@@ -9,6 +9,7 @@ word of a batch is worked out once.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -27,11 +28,22 @@ WORD_MARK = "▁"
 
 
 def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
-    """Pieces and scores of a SentencePiece model, in order of their ids."""
+    """The pieces of a SentencePiece model that can stand in a text, with scores for
+    a unigram tokenizer; the first entry stands for unknown characters.
+
+    The scores of a BPE model are the order of its merges, most frequent first, and
+    not logarithms of probabilities. By Zipf's law a piece is about as likely as its
+    place in that order is small, which gives such logarithms.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
+    usual = [i for i in range(model.get_piece_size())
+             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
+    usual.sort(key=lambda i: -model.get_score(i))
+    total = math.log(sum(1 / (place + 1) for place in range(len(usual))))
+    scores = [(model.id_to_piece(i), -math.log(place + 1) - total) for place, i in enumerate(usual)]
+    return [(model.id_to_piece(model.unk_id()), scores[-1][1]), *scores]
 
 
 def word_counter(vocabulary: list[tuple[str, float]], unknown_id: int = 0):
@@ -41,7 +53,8 @@ def word_counter(vocabulary: list[tuple[str, float]], unknown_id: int = 0):
 
     pieces = ahocorasick.Automaton()
     for i, (piece, score) in enumerate(vocabulary):
-        pieces.add_word(piece, (len(piece), score, i == unknown_id))
+        if i != unknown_id:
+            pieces.add_word(piece, (len(piece), score))
     pieces.make_automaton()
     unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
 
@@ -62,13 +75,13 @@ def word_counter(vocabulary: list[tuple[str, float]], unknown_id: int = 0):
                         counts[at + 1] = counts[at] + (not strange[at])
                 at, single = at + 1, False
 
-        for last, (length, score, is_unknown) in pieces.iter(word):
+        for last, (length, score) in pieces.iter(word):
             close(last)
             start = last + 1 - length
             score += scores[start]
             if scores[last + 1] is None or score > scores[last + 1]:
-                scores[last + 1], strange[last + 1] = score, is_unknown
-                counts[last + 1] = counts[start] + (not (is_unknown and strange[start]))
+                scores[last + 1], strange[last + 1] = score, False
+                counts[last + 1] = counts[start] + 1
             single |= length == 1
         close(n)
         return counts[n]

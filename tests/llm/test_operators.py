@@ -159,19 +159,37 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(301)}, 1000: 1000, 1001: 1000}
 
 
-def test_fingerprints(spark, docs, rows, empty):
+def test_fingerprints(spark, docs, rows):
     got = {r.doc_id: r for r in docs.select("doc_id", "text", fingerprints.sketch(F.col("text")).alias("s")).collect()}
     assert got[0].s == got[3].s and got[None].s == got[0].s
-    assert all(bool(r.s) == bool(words(r.text)) for r in got.values())
-    pair = spark.createDataFrame([(rows[6][1], rows[6][1] + " " + rows[5][1])], "a string, b string")
-    part = pair.select(fingerprints.containment(fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b")))).first()[0]
-    assert part > 0.98
-    order = [r for r in in_order(rows)][::-1]
-    order = order[1:] + order[:1]  # falling ids, then the null one
-    following = fingerprints.with_following(docs.select("doc_id", "text").distinct(), "doc_id", ["text"], ranges=5).collect()
-    want = {r[0]: order[(i + 1) % len(order)][1] for i, r in enumerate(order)}
-    assert {r.doc_id: r.next_text for r in following} == want and len(following) == len(want)
-    assert fingerprints.with_following(empty.select("doc_id", "text"), "doc_id", ["text"]).count() == 0
+    for r in got.values():
+        w = words(r.text)
+        assert r.s.grams == len({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else ())
+        assert len(r.s.low) + len(r.s.few) >= min(r.s.grams, 64)
+    pair = spark.createDataFrame([(rows[6][1], rows[11][1] or "", rows[6][1] + " | " + (rows[11][1] or ""))], "a string, b string, joined string")
+    a, b, joined = pair.select(*[fingerprints.sketch(F.col(c)).alias(c) for c in pair.columns]).first()
+    assert set(a.low) | set(b.low) <= set(joined.low)
+
+
+def test_containment_is_near_the_exact_share(spark):
+    rng = random.Random(6)
+    pairs = []
+    for i in range(400):
+        size = rng.choice([3, 20, 60, 150, 400, 3000])
+        a = [f"w{rng.randrange(5000)}" for _ in range(size)]
+        b = a[: rng.randint(0, size)] + [f"v{rng.randrange(5000)}" for _ in range(rng.choice([0, size, 10 * size]))]
+        pairs.append((i, " ".join(a), " ".join(b)))
+    pairs += [(400, "", None), (401, "one", " "), (402, "one", "one")]
+    df = spark.createDataFrame(pairs, "i int, a string, b string")
+    got = df.select("i", fingerprints.containment(*[fingerprints.sketch(F.col(c)) for c in "ab"]).alias("share")).collect()
+    errors = []
+    for (i, *texts), row in zip(pairs, sorted(got)):
+        x, y = ({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in map(words, texts))
+        exact = len(x & y) / min(len(x), len(y)) if x and y else float(x == y)
+        errors.append(abs(row.share - exact))
+        if max(len(x), len(y)) <= 64:
+            assert errors[-1] == 0
+    assert np.mean(errors) < 0.03 and np.quantile(errors, 0.95) < 0.15
 
 
 def test_mix_meets_its_targets(spark, docs, rows, empty):
