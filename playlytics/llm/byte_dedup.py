@@ -158,6 +158,23 @@ def kept_bytes(data, spans) -> F.Column:
     return F.when(spans.isNull(), data).otherwise(F.array_join(gaps, "").cast("binary"))
 
 
+def kept_text(text, spans) -> F.Column:
+    """The characters outside the spans, joined. One that a span cuts in two goes."""
+    data = text.cast("binary")
+
+    def whole(piece):
+        # A character's later bytes begin with the digits 8 to B, first bytes with C to F.
+        first, last = (F.hex(F.substring(piece, at, F.lit(3))) for at in (F.lit(1), F.greatest(F.length(piece) - 2, F.lit(1))))
+        head = F.length(F.regexp_extract(first, "^(?:[89AB].)*", 0)) / 2
+        tail = F.length(F.regexp_extract(last, "^(?:..)*?([CD].|E.(?:[89AB].)?|F.(?:[89AB].){0,2})$", 1)) / 2
+        return F.substring(piece, (head + 1).cast("int"), (F.length(piece) - head - tail).cast("int")).cast("string")
+
+    begins = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
+    ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.octet_length(data).cast("long")))
+    pieces = F.zip_with(begins, ends, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")))
+    return F.array_join(F.transform(pieces, whole), "")
+
+
 def byte_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many bytes repeat earlier text and what remains."""
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])

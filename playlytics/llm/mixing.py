@@ -66,8 +66,10 @@ def mix(docs: DataFrame, weigh: Callable[[list], dict], factor: float = 1.5, mos
     size = F.regexp_count(F.coalesce(F.col(text_column), F.lit("")), F.lit(WORD)).cast("long")
     key = key or [c for c, kind in docs.dtypes if c != text_column and "<" not in kind]
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit("copies"), *[F.col(f"`{c}`") for c in key]), 11) + 0.5) / 2.0**53
-    sized = docs.select("*", size.alias("size"), chance.alias("chance"))
-    small = written(sized.select(F.col(source_column).alias("source"), "size", "chance").where("size > 0"), "mix-sizes")
+    # The documents' own columns stay apart from those worked with.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    sized = docs.select(row, F.col(source_column).alias("source"), size.alias("size"), chance.alias("chance"))
+    small = written(sized.drop("row").where("size > 0"), "mix-sizes")
     counted = written(small.groupBy("source", "size").agg(F.count("*").alias("n")), "mix-counts")
     found = counted.groupBy("source").agg(F.sum(F.expr("size * n")).alias("words"), F.max("size").alias("longest")).collect()
     found += [row for row in docs.select(F.col(source_column).alias("source")).distinct().withColumns(
@@ -80,9 +82,8 @@ def mix(docs: DataFrame, weigh: Callable[[list], dict], factor: float = 1.5, mos
     facts = [{"source": s, "source_size": sizes[s], "target": targets[s], "tilt": tilts[s], "threshold": thresholds[s]} for s in order]
     known = _facts(docs, facts, "source STRING, source_size LONG, target DOUBLE, tilt DOUBLE, threshold DOUBLE")
     return (
-        sized.join(F.broadcast(known.withColumnRenamed("source", "_source")), F.col(source_column).eqNullSafe(F.col("_source")))
-        .withColumn("copies", F.when(F.col("size") > 0, _copies(most)).otherwise(0).cast("int"))
-        .drop("_source", "tilt", "threshold", "chance")
+        sized.join(F.broadcast(known.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
+        .select("row.*", "size", "source_size", "target", F.when(F.col("size") > 0, _copies(most)).otherwise(0).cast("int").alias("copies"))
     )
 
 
@@ -150,8 +151,10 @@ def _thresholds(small: DataFrame, targets: dict, tilts: dict, most: int) -> dict
             .groupBy("source", F.greatest(F.lit(-1), F.least(F.lit(BINS), step)).alias("step"))
             .agg(F.sum(F.floor(_rate(most)) * F.col("size")).alias("whole"), F.sum("size").alias("more")).collect()
         )
-        for s in targets:
-            mine = {row.step: row for row in bins if row.source == s}
+        found: dict = {s: {} for s in targets}
+        for row in bins:
+            found[row.source][row.step] = row
+        for s, mine in found.items():
             got = sum(row.whole for row in mine.values()) + (mine[-1].more if -1 in mine else 0)
             at = 0
             while at < BINS and got + (more := mine[at].more if at in mine else 0) <= targets[s]:

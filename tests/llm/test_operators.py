@@ -22,7 +22,7 @@ from playlytics.llm import byte_dedup, fingerprints, mixing, ngram_join, packing
 from playlytics.llm.components import components
 
 SCHEMA = ("doc_id long, text string, source string, kept string, removed int, score string, copies int, "
-          "sketch int, n_tokens string, sequence_id string, `group` int, `a.b` int")
+          "tilt int, n_tokens string, sequence_id string, `group` int, `a.b` int, threshold int, chance int, `row` int, name int")
 LAST = 2**63 - 1
 
 
@@ -53,7 +53,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def docs(spark, rows):
-    return spark.createDataFrame([(*r, "k", 1, "x", 2, 3, "y", "z", 4, 5) for r in rows], SCHEMA).repartition(3)
+    return spark.createDataFrame([(*r, "k", 1, "x", 2, 3, "y", "z", 4, 5, 6, 7, 8, 9) for r in rows], SCHEMA).repartition(3)
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +84,16 @@ def test_bytes_that_started_earlier_go(docs, rows, empty):
     assert byte_dedup.remove_repeated_bytes(empty).count() == 0
 
 
+def test_cut_characters_go_and_others_stay(spark):
+    text = "aé文😀\ufffdb文"
+    size = len(text.encode())
+    cuts = [(a, b) for a in range(size) for b in range(a + 1, size + 1)]
+    df = spark.createDataFrame([(text, [c]) for c in cuts], "t string, s array<struct<start: long, end: long>>")
+    got = [r[0] for r in df.coalesce(1).select(byte_dedup.kept_text(F.col("t"), F.col("s"))).collect()]
+    data = text.encode()
+    assert got == [data[:a].decode(errors="ignore") + data[b:].decode(errors="ignore") for a, b in cuts]
+
+
 def test_words_of_earlier_documents_go(docs, rows, empty):
     first, want = {}, {}
     for doc, text, _ in in_order(rows):
