@@ -21,10 +21,13 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
     return plays.select("play_id", "user_id", "song_id", "played_at", "rating").dropDuplicates(["play_id"])
 
 
+def utc_day(at: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
+
+
 def week_start(at: Column) -> Column:
     """The Monday, as a date, of the week that a timestamp lies in."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
-    return F.date_sub(F.next_day(day, "Mon"), 7)
+    return F.date_sub(F.next_day(utc_day(at), "Mon"), 7)
 
 
 def listening_sessions(plays: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
@@ -143,3 +146,24 @@ def songs_played_together(plays: DataFrame, least_percent: int = 1) -> DataFrame
     return pairs.select(both).select(
         "song_id", "other_song_id", "listeners", (F.col("listeners") / F.col("known")).alias("confidence"),
         (F.col("listeners") / F.col("known") / (F.col("other_known") / total)).alias("lift"))
+
+
+def royalty_statement(plays: DataFrame) -> DataFrame:
+    """``(month, song_id, plays, listeners, pool_share, listener_share)``: each
+    song's part of a month's subscription money.
+
+    ``pool_share`` divides one pool by all plays. ``listener_share`` divides what
+    each listener pays by their own plays, so a busy account weighs no more than
+    any other. Both add up to 1 in every month.
+    """
+    month = F.trunc(utc_day(F.col("played_at")), "month").alias("month")
+    songs = distinct_plays(plays).groupBy(month, "user_id", "song_id").agg(F.count("*").alias("n"))
+    users = songs.groupBy("month", "user_id").agg(F.sum("n").alias("of_user"))
+    months = users.groupBy("month").agg(F.sum("of_user").alias("all_plays"), F.count("*").alias("all_listeners"))
+    return (
+        songs.join(users, ["month", "user_id"]).groupBy("month", "song_id")
+        .agg(F.sum("n").alias("plays"), F.count("*").alias("listeners"), F.sum(F.col("n") / F.col("of_user")).alias("parts"))
+        .join(months, "month")
+        .select("month", "song_id", "plays", "listeners", (F.col("plays") / F.col("all_plays")).alias("pool_share"),
+                (F.col("parts") / F.col("all_listeners")).alias("listener_share"))
+    )

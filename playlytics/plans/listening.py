@@ -1,11 +1,13 @@
-"""Jobs over plays with their time: sessions, charts, retention, song pairs."""
+"""Jobs over plays with their time: sessions, charts, retention, song pairs,
+royalties, libraries, song styles and listeners about to stop."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import listening
+from playlytics.operators import churn, library, listening, styles
 from playlytics.sources.tables import TIMED_PLAYS, read_table
+from playlytics.workdir import new_run_dir
 
 
 def listening_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +26,24 @@ def songs_played_together_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return listening.songs_played_together(read_table(spark, tables_dir, TIMED_PLAYS))
 
 
+def royalty_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.royalty_statement(read_table(spark, tables_dir, TIMED_PLAYS))
+
+
+def listener_library_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Take all received days into the library stored under ``state_dir``, by
+    default a fresh one, and return it."""
+    return library.take_in(read_table(spark, tables_dir, TIMED_PLAYS), state_dir or new_run_dir(spark, "listener-library"))
+
+
+def song_styles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return styles.song_styles(read_table(spark, tables_dir, TIMED_PLAYS))
+
+
+def listener_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn.stop_probabilities(read_table(spark, tables_dir, TIMED_PLAYS))
+
+
 # Expected-result SQL (DuckDB, tables as views under their names).
 
 _PLAYS = """
@@ -82,3 +102,18 @@ SELECT pairs.song_id, other_song_id, listeners, listeners / s.known AS confidenc
        listeners / s.known / (o.known / total) AS lift
 FROM pairs JOIN s ON s.song_id = pairs.song_id JOIN s o ON o.song_id = other_song_id, n
 """
+
+ROYALTY_STATEMENT_SQL = f"""
+WITH p AS (SELECT CAST(date_trunc('month', played_at) AS DATE) AS month, user_id, song_id FROM ({_PLAYS})),
+u AS (SELECT month, user_id, COUNT(*) AS of_user FROM p GROUP BY 1, 2),
+m AS (SELECT month, SUM(of_user) AS all_plays, COUNT(*) AS all_listeners FROM u GROUP BY 1)
+SELECT month, song_id, COUNT(*) AS plays, COUNT(DISTINCT user_id) AS listeners,
+       COUNT(*) / any_value(all_plays) AS pool_share, SUM(1 / of_user) / any_value(all_listeners) AS listener_share
+FROM p JOIN u USING (month, user_id) JOIN m USING (month) GROUP BY month, song_id
+"""
+
+LISTENER_LIBRARY_SQL = f"""
+SELECT user_id, song_id, MIN(played_at) AS first_played_at, MAX(played_at) AS last_played_at, COUNT(*) AS plays,
+       arg_max(rating, (played_at, play_id)) FILTER (WHERE isfinite(rating)) AS rating
+FROM ({_PLAYS}) GROUP BY user_id, song_id
+"""

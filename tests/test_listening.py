@@ -16,6 +16,7 @@ CASES = [
     (listening.weekly_song_chart_job, listening.WEEKLY_SONG_CHART_SQL),
     (listening.listener_retention_job, listening.LISTENER_RETENTION_SQL),
     (listening.songs_played_together_job, listening.SONGS_PLAYED_TOGETHER_SQL),
+    (listening.royalty_statement_job, listening.ROYALTY_STATEMENT_SQL),
 ]
 SCHEMA = "play_id long, user_id long, song_id long, played_at timestamp, rating double"
 
@@ -50,5 +51,5 @@ def test_pairs_need_a_share_of_all_listeners(spark, monkeypatch):
 
 def test_no_plays(spark):
     none = spark.createDataFrame([], SCHEMA)
-    for job in (ops.listening_sessions, ops.weekly_song_chart, ops.listener_retention, ops.songs_played_together):
+    for job in (ops.listening_sessions, ops.weekly_song_chart, ops.listener_retention, ops.songs_played_together, ops.royalty_statement):
         assert job(none).count() == 0
