@@ -4,35 +4,23 @@ A payload of any size travels as rows of a record's identifier and a chunk
 number, never as one value. Archives hold long payloads the same way, as WARC
 segments: a first record and ``continuation`` records. The reader passes chunks
 on as it meets them, each with the size and digest of the payload so far.
-
-Spark's text source does the file work, so archives can lie in any store that
-Spark reaches. It ends every row with the blank line that ends a WARC record.
 """
 
 from __future__ import annotations
 
-import base64
-import hashlib
-import re
-from collections.abc import Iterator
 from datetime import datetime, timezone
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.llm.tables import written
+from playlytics.llm.warc_source import CHUNK_BYTES, RECORD_END, WarcSource
 from playlytics.sources.tables import read_table
 from playlytics.workdir import new_run_dir
 
-CHUNK_BYTES = 1 << 20
-RECORD_END = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_CHUNK = ("record_id STRING, record_type STRING, target_uri STRING, refers_to STRING, chunk INT, payload BINARY, "
-          "payload_bytes LONG, payload_digest STRING, is_last BOOLEAN")
-
 
 def digest(payload) -> F.Column:
     """SHA-1 in upper-case base 32, as WARC headers write it. Each 40 bits of
@@ -52,7 +40,7 @@ def write_archives(pages: DataFrame, path: str, date: datetime | None = None, le
     largest id is a ``response`` and the others are ``revisit`` records that
     refer to it. A null payload is empty and a null url is left out. A null id
     ranks below all others. Rows equal in id and payload give equal records.
-    Every task writes one compressed archive.
+    Every task writes one archive, in which each record is compressed by itself.
     """
     payload = F.coalesce("payload", F.lit(b""))
     pages = pages.select("page_id", "url", payload.alias("payload"), digest(payload).alias("digest"))
@@ -92,12 +80,13 @@ def write_archives(pages: DataFrame, path: str, date: datetime | None = None, le
         line("Content-Type", F.lit("application/http; msgtype=response"), first),
         F.lit("Content-Length: "), F.octet_length("block").cast("string"), F.lit(RECORD_END),
     )
-    rows.withColumn("block", block).select(F.concat(head, "block").alias("value")).write.option(
-        "lineSep", RECORD_END).option("compression", "gzip").text(path)
+    pages.sparkSession.dataSource.register(WarcSource)
+    records = rows.withColumn("block", block).select(F.concat(head, "block").cast("binary").alias("record"))
+    records.write.format("warc").mode("append").save(path)
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """The records of compressed archives as a table of chunks.
+    """The records of an archive, or of all archives in a folder, as a table of chunks.
 
     One row per chunk: ``record_id, record_type, target_uri, refers_to, chunk,
     payload, payload_bytes, payload_digest, is_last``. Chunks are numbered from
@@ -106,81 +95,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     before it in the same archive has neither. Revisit records have no payload
     and carry the digest they were written with.
     """
-    lines = spark.read.option("lineSep", RECORD_END).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, file, names = None, None, [x.split()[0] for x in _CHUNK.split(", ")]
-        types = [pa.string()] * 4 + [pa.int32(), pa.binary(), pa.int64(), pa.string(), pa.bool_()]
-        for batch in batches:
-            rows, held = [], 0
-            for name, value in zip(batch.column("file").to_pylist(), batch.column("value")):
-                if name != file:
-                    file, reader = name, _Reader(with_payload)
-                for row in reader.feed(value.as_py() + RECORD_END.encode()):
-                    rows.append(row)
-                    held += len(row[5] or b"")
-                if held > 16 * CHUNK_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=names)
-                    rows, held = [], 0
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=names)
-
-    return lines.mapInArrow(run, _CHUNK)
-
-
-class _Reader:
-    """Takes an archive's bytes in parts of any length and gives its chunks."""
-
-    def __init__(self, with_payload: bool):
-        self.with_payload, self.held, self.left, self.skip = with_payload, b"", None, 0
-        self.origin, self.number, self.size, self.hash = None, 0, 0, None
-
-    def feed(self, data: bytes) -> Iterator[tuple]:
-        self.held += data
-        while True:
-            if self.skip:
-                cut = min(self.skip, len(self.held))
-                self.held, self.skip = self.held[cut:], self.skip - cut
-            if self.left is None:
-                end = self.held.find(RECORD_END.encode())
-                if end < 0:
-                    return
-                self.begin(self.held[:end].decode("utf-8", "replace"))
-                self.held = self.held[end + 4 :]
-            if len(self.held) < min(self.left, CHUNK_BYTES):
-                return
-            part, self.held = self.held[: min(self.left, CHUNK_BYTES)], self.held[min(self.left, CHUNK_BYTES) :]
-            self.left -= len(part)
-            yield self.chunk(part)
-            if not self.left:
-                self.left, self.skip = None, 4
-
-    def begin(self, head: str) -> None:
-        self.fields = {k.lower(): v for k, v in re.findall(r"^([^:\r\n]+):[ \t]*(.*?)\r?$", head, re.M)}
-        get, segment = self.fields.get, int(self.fields.get("warc-segment-number", 1))
-        self.left, self.fresh = int(get("content-length", 0)), segment == 1
-        self.split = "warc-segment-number" in self.fields
-        self.total = "warc-segment-total-length" in self.fields
-        if self.fresh:
-            self.origin, self.segment, self.number, self.size, self.hash = get("warc-record-id"), 1, 0, 0, hashlib.sha1()
-            self.first = self.fields
-        elif (get("warc-segment-origin-id"), segment) != (self.origin, self.segment + 1):
-            self.origin, self.number, self.hash, self.first = get("warc-segment-origin-id"), segment - 1, None, self.fields
-        self.segment = segment
-
-    def chunk(self, part: bytes) -> tuple:
-        if self.fresh and self.first.get("content-type", "").startswith("application/http"):
-            part = part.partition(RECORD_END.encode())[2]
-        self.fresh, self.number, self.size = False, self.number + 1, self.size + len(part)
-        get, last = self.first.get, not self.left and (self.total or not self.split)
-        if self.hash:
-            self.hash.update(part)
-        found = base64.b32encode(self.hash.digest()).decode() if self.hash else None
-        if get("warc-type") == "revisit":
-            found = get("warc-payload-digest", "").removeprefix("sha1:") or None
-        return (self.origin, get("warc-type"), get("warc-target-uri"), get("warc-refers-to"), self.number,
-                part if self.with_payload else None, self.size if self.hash else None, found, last)
+    spark.dataSource.register(WarcSource)
+    return spark.read.format("warc").option("payload", str(with_payload).lower()).load(path)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
