@@ -5,6 +5,8 @@ of a word. Dynamic programming keeps, for every position, only the best score
 and the number of pieces that give it. Equal scores are settled as the tokenizer
 settles them: the longer last piece stays. Words repeat a lot, so each different
 word of a batch is worked out once.
+
+For vocabularies of merges, ``count_merged_tokens`` counts what their own tokenizer makes.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from playlytics.llm.tables import documents, words
 UNKNOWN_PENALTY = 10.0
 #: Stands for the blank before each word.
 WORD_MARK = "▁"
+#: Different parts of texts whose counts a task remembers at least.
+KNOWN_PARTS = 200_000
 
 
 def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -116,3 +120,53 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = read_vocabulary(os.path.join(folder, "piece_bpe_32k.model"))
     return count_tokens(documents(spark, tables_dir).select("doc_id", "text"), vocabulary).select("doc_id", "n_tokens")
+
+
+def count_merged_tokens(docs: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
+    """Add ``tokens``: how many tokens a SentencePiece file makes of each text as it
+    stands. An empty text has none, and a null text a null count.
+
+    No piece of a vocabulary has a blank after another character, so nothing is
+    joined across the start of a run of blanks. Texts are cut there, and each
+    different part of a batch is tokenized once. Files that do have such pieces are
+    rejected.
+    """
+    import sentencepiece
+
+    with open(model_file, "rb") as f:
+        model = f.read()
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    for i in range(pieces.get_piece_size()):
+        if WORD_MARK in pieces.id_to_piece(i).lstrip(WORD_MARK):
+            raise ValueError(f"piece {pieces.id_to_piece(i)!r} has a blank after another character")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("long")
+    def total(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = sentencepiece.SentencePieceProcessor(model_proto=shared.value).encode
+        known: dict[str, int] = {}
+        for batch in batches:
+            coded = pc.dictionary_encode(batch.flatten())
+            if len(known) > KNOWN_PARTS:
+                known.clear()
+            each = np.zeros(len(coded.dictionary) + 1, np.int64)
+            for i, part in enumerate(coded.dictionary.to_pylist()):
+                if part not in known:
+                    # The tokenizer puts a blank before every text that is not empty.
+                    known[part] = len(encode(part[1:])) if len(part) > 1 else 1
+                each[i] = known[part]
+            sums = np.r_[0, np.cumsum(each[coded.indices.to_numpy()])]
+            ends = np.cumsum(batch.value_lengths().to_numpy(zero_copy_only=False))
+            yield pa.array(np.diff(sums[np.r_[0, ends]]))
+
+    text = F.col(text_column)
+    # The mark for a blank is read like a blank, here as in the tokenizer.
+    parts = F.split(F.concat(F.lit(" "), F.translate(F.coalesce(text, F.lit("")), WORD_MARK, " ")), "(?<=[^ ])(?= )")
+    return docs.drop("tokens").withColumn("tokens", F.when(text == "", 0).when(text.isNotNull(), total(parts)))
+
+
+def merged_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens per document as the shared vocabulary's own tokenizer makes them."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    return count_merged_tokens(docs, os.path.join(folder, "piece_bpe_32k.model")).select("doc_id", "tokens")
