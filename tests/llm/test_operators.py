@@ -261,7 +261,8 @@ def test_top_k_equals_brute_force(spark):
     for q in range(0, 301, 20):
         score = {i: sum(a * b for a, b in zip(vectors[q], v)) for i, v in vectors.items() if i != q and len(v) == 6}
         want |= {(q, k + 1, i, score[i]) for k, i in enumerate(sorted(score, key=lambda i: (-score[i], i))[:5])}
-    assert set(map(tuple, top_k.exact_top_k(df, F.col("vec_id") % 20 == 0, block=70, query_block=4).collect())) == want
+    for block in (1000, 70, 25):
+        assert sorted(map(tuple, top_k.exact_top_k(df, F.col("vec_id") % 20 == 0, block=block, query_block=4).collect())) == sorted(want)
     assert top_k.exact_top_k(df.limit(0), F.lit(True)).count() == 0
 
 
