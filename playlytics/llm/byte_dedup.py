@@ -87,7 +87,7 @@ def _sort_suffixes(length: int):
         held, size = [], 0
         for batch in batches:
             owner = batch.column("owner").to_numpy(zero_copy_only=False)
-            if held and size > SORTED and len(owner):
+            if size > SORTED and len(owner):
                 # Up to here all phrases of a trigger are complete.
                 cut = int(np.searchsorted(owner, held[-1].column("owner")[-1].as_py(), "right"))
                 held.append(batch.slice(0, cut))
@@ -95,8 +95,9 @@ def _sort_suffixes(length: int):
                 if batch.num_rows:
                     yield repeats(held)
                     held, size = [], 0
-            held.append(batch)
-            size += batch.column("phrase").nbytes
+            if batch.num_rows:  # all of it may belong to the last trigger
+                held.append(batch)
+                size += batch.column("phrase").nbytes
         if held:
             yield repeats(held)
 

@@ -47,6 +47,20 @@ def test_busy_triggers_give_the_same_result(spark, monkeypatch):
     assert removed() == want
 
 
+def test_phrases_of_a_trigger_may_fill_whole_batches(monkeypatch):
+    monkeypatch.setattr(byte_dedup, "SORTED", 100)
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(120)).encode() for _ in range(3)]
+    owner, doc, phrase = zip(*[(owner, i, text) for owner, text in enumerate(texts) for i in range(7)])
+    zero = [0] * len(doc)
+    columns = {"doc": doc, "version": zero, "start": zero, "owner": owner}
+    phrases = pa.record_batch({k: pa.array(x, pa.int64()) for k, x in columns.items()} | {"phrase": pa.array(phrase, pa.binary())})
+    for size in (1, 2, 7, 21):
+        batches = [phrases.slice(0, 0), *[phrases.slice(at, size) for at in range(0, 21, size)]]
+        found = [tuple(r.values()) for out in byte_dedup._sort_suffixes(100)(iter(batches)) for r in out.to_pylist()]
+        assert sorted(found) == sorted([(i, 0, 0, 21) for i in range(1, 7)] * 3)
+
+
 def test_a_path_ends_where_the_graph_branches(spark):
     # 1-2-3-4 is one path up to the fork at 4; 7-8-9 changes its document at 8; 20-21 is a ring.
     edges = [(1, 2, 0, 5), (2, 3, 0, 6), (3, 4, 0, 7), (4, 5, 0, 8), (4, 6, 1, 3), (7, 8, 1, 8), (8, 9, 2, 9), (20, 21, 3, 0), (21, 20, 3, 1)]
