@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlytics.operators import ingest, popularity, ratings, text
-from playlytics.sources.versioned import publish, read_current
+from playlytics.sources.versioned import keep_files_open, publish, read_current
 
 CHECKPOINT = "checkpoint"
 RESULT = "result"
@@ -196,7 +196,8 @@ def late_plays(spark: SparkSession, work_dir: str, schema: str) -> DataFrame:
 
 def start_ingest_play_lines(lines: DataFrame, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Append every arriving line's classification to the ingest table:
-    valid plays and malformed lines, partitioned by status."""
+    valid plays and malformed lines, partitioned by status. The session's later
+    writes may keep a few files open at a time, as this one does."""
     writer = (
         ingest.classified_lines(lines)
         .writeStream.format("parquet")
@@ -205,6 +206,7 @@ def start_ingest_play_lines(lines: DataFrame, work_dir: str, trigger: dict | Non
         .option("checkpointLocation", f"{work_dir.rstrip('/')}/{CHECKPOINT}")
         .option("path", f"{work_dir.rstrip('/')}/{TABLE}")
     )
+    keep_files_open(lines.sparkSession)
     return _start(writer, trigger)
 
 

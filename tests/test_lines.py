@@ -11,6 +11,7 @@ import math
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from playlytics.operators import ingest
 from playlytics.plans import lines as plans
@@ -215,6 +216,24 @@ def test_export_without_plays_gives_empty_tables(spark, scratch):
     assert plays.count() == quarantine.count() == 0
 
 
+def test_ingest_writes_rows_without_sorting_them(spark, scratch, monkeypatch):
+    # Made-up lines, plays and malformed ones in turn.
+    values = [f"{i},10,5" if i % 2 else f"{i},ten,5" for i in range(100)]
+    lines = spark.createDataFrame([("a.csv", i, v) for i, v in enumerate(values)], "file_name string, line_no int, value string")
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(setting)
+
+    def parquet(self, path, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    plays, quarantine = ingest.ingest_with_quarantine(lines.coalesce(1), scratch)
+    assert seen[0] >= 2 and spark.conf.get(setting) == before  # a file for each status is open
+    assert {r.line_no for r in plays.collect()} == set(range(1, 100, 2))
+    assert {r.line_no for r in quarantine.collect()} == set(range(0, 100, 2))
+
+
 def test_line_breaks_inside_a_line_do_not_end_it(spark):
     # Made-up lines with a carriage return where a field should end.
     values = ["1\r,10,5", "1,10,5\r", "\u2028", "1,10,\r"]
