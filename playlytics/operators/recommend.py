@@ -22,10 +22,17 @@ MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 1
 TOP_N = 5
-# Listeners and songs are each dealt into at least so many blocks, and into one more
-# for every so many ratings. The size of the cluster makes no difference.
+# Listeners and songs are each dealt into so many blocks, or into more if a block would
+# get more ratings than this. In each iteration a listener's or song's factors go to all
+# blocks that need them, so more blocks than necessary only add to what is shuffled.
+# The size of the cluster makes no difference.
 BLOCKS = 10
-BLOCK_RATINGS = 2_000_000
+BLOCK_RATINGS = 30_000_000
+
+
+def factor_blocks(ratings: int) -> int:
+    """Into how many blocks listeners and songs are dealt to learn from so many ratings."""
+    return max(BLOCKS, -(-ratings // BLOCK_RATINGS))
 
 
 def fit_recommender(training: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
@@ -33,7 +40,7 @@ def fit_recommender(training: DataFrame, rank: int = RANK, max_iter: int = MAX_I
                     blocks: int | None = None) -> ALSModel:
     """Fit ALS on ``(user_id, song_id, rating float)`` training rows. The result
     depends a little on ``blocks``, which follows the number of ratings if not given."""
-    blocks = blocks or max(BLOCKS, -(-training.count() // BLOCK_RATINGS))
+    blocks = blocks or factor_blocks(training.count())
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -47,6 +54,8 @@ def fit_recommender(training: DataFrame, rank: int = RANK, max_iter: int = MAX_I
         seed=seed,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
+        # Blocks kept in memory would leave too little of it for building large ones.
+        intermediateStorageLevel="DISK_ONLY",
     )
     return als.fit(training)
 
