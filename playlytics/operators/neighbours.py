@@ -28,7 +28,7 @@ import math
 
 import numpy as np
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlytics.operators.ranking import top_n_per_key
@@ -78,31 +78,38 @@ def knn_song_recommendations(model: ALSModel, training: DataFrame, n: int = TOP_
     their neighbourhood's ratings, among songs they have not rated; equal
     scores go to the smaller song id."""
     neighbourhoods = neighbourhoods if neighbourhoods is not None else taste_neighbourhoods(model)
+    band = F.ceil(F.log2(F.lit(n) + F.col("rated_songs"))).cast("int")
+    # Nobody rated more songs than they gave ratings, which are counted without
+    # shuffling them.
+    top_band = training.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated_songs")).agg(F.max(band)).first()[0]
+    if top_band is None:
+        spark = training.sparkSession
+        return spark.createDataFrame([], "user_id INT, rank INT, song_id INT, score DOUBLE")
     rated = training.select("user_id", "song_id").distinct()
     needs = (
         rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated_songs"))
         .join(neighbourhoods, on="user_id")
-        .withColumn("band", F.ceil(F.log2(F.lit(n) + F.col("rated_songs"))).cast("int"))
+        .withColumn("band", band)
     )
-    top_band = needs.agg(F.max("band")).first()[0]
-    if top_band is None:
-        spark = training.sparkSession
-        return spark.createDataFrame([], "user_id INT, rank INT, song_id INT, score DOUBLE")
     # Only ranks up to the largest band are ever needed.
     scores = neighbourhood_song_scores(training, neighbourhoods)
     order = [F.col("score").desc(), F.col("song_id").asc()]
     ranked = top_n_per_key(scores, "neighbourhood", order, 2 ** top_band, by="song_id",
                            rank_col="song_rank")
-    # A song ranked r serves every band b with 2^b >= r: at most log2 copies.
-    banded = ranked.withColumn(
+    # A song ranked r serves every band b with 2^b >= r that its neighbourhood may have:
+    # at most log2 copies.
+    bands = needs.groupBy("neighbourhood").agg(F.max("band").alias("last_band"))
+    banded = ranked.join(bands, on="neighbourhood").where(F.col("song_rank") <= F.pow(F.lit(2), F.col("last_band"))).withColumn(
         "band",
-        F.explode(F.sequence(F.ceil(F.log2(F.col("song_rank"))).cast("int"), F.lit(top_band))),
-    ).where(F.col("song_rank") <= F.pow(F.lit(2), F.col("band")))
-    candidates = needs.select("user_id", "neighbourhood", "band").join(
-        banded.select("neighbourhood", "band", "song_id", "score"), on=["neighbourhood", "band"]
+        F.explode(F.sequence(F.ceil(F.log2(F.col("song_rank"))).cast("int"), F.col("last_band"))),
     )
+    candidates = needs.join(banded.drop("last_band"), on=["neighbourhood", "band"]).where(
+        F.col("song_rank") <= F.lit(n) + F.col("rated_songs")
+    ).select("user_id", "song_id", "score")
     unrated = candidates.join(rated, on=["user_id", "song_id"], how="left_anti")
-    order = [F.col("score").desc(), F.col("song_id").asc()]
-    return top_n_per_key(unrated, "user_id", order, n, by="song_id").select(
+    # Every task keeps only its n best songs of a listener before they are shuffled,
+    # so that no task ranks all of a listener's candidates.
+    best = Window.partitionBy("user_id").orderBy(*order)
+    return unrated.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
         "user_id", "rank", "song_id", "score"
     )

@@ -8,12 +8,13 @@ hand-made rows."""
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playlytics.operators import clustering, recommend
+from playlytics.operators import clustering, neighbours, recommend
 from playlytics.operators.ingest import training_rows
 from playlytics.plans import models
 from tests.compare import assert_same_rows, duckdb_rows
@@ -183,8 +184,6 @@ def test_recommend_unrated_brute_force_on_tables(spark, odd_dir):
 
 
 def test_knn_recommendations_brute_force(spark, odd_dir):
-    from playlytics.operators import neighbours
-
     training = training_rows(models.play_log(spark, odd_dir)).cache()
     model = recommend.fit_recommender(training)
     groups = neighbours.taste_neighbourhoods(model).cache()
@@ -209,6 +208,40 @@ def test_knn_recommendations_brute_force(spark, odd_dir):
         assert mine == expect, (user, mine, expect)
 
 
+def test_knn_with_repeated_ratings(spark):
+    """Listeners with very different numbers of songs and with repeated ratings, in one
+    and in several neighbourhoods, get the best songs that they have not rated."""
+    rows = [(u, s, float(1 + (u * s) % 7)) for u in range(1, 13) for s in range(1, 4 * u) if (u + s) % 3] + [(1, 1, 5.0)] * 40
+    training = spark.createDataFrame(rows, "user_id INT, song_id INT, rating FLOAT")
+    for k in (1, 4):
+        groups = spark.createDataFrame([(u, u % k) for u in range(1, 13)], "user_id INT, neighbourhood INT")
+        got = sorted(tuple(r) for r in neighbours.knn_song_recommendations(None, training, 5, groups).collect())
+        want = []
+        for u in range(1, 13):
+            scores = {}
+            for v, s, rating in rows:
+                if v % k == u % k:
+                    scores[s] = scores.get(s, 0.0) + rating
+            left = sorted((-score, s) for s, score in scores.items() if (u, s) not in {(v, t) for v, t, _ in rows})
+            want += [(u, i, s, -score) for i, (score, s) in enumerate(left[:5], 1)]
+        assert got == want
+
+
+def test_knn_limits_candidates_before_they_are_shuffled(spark, small_model, capsys):
+    model, training = small_model
+    neighbours.knn_song_recommendations(model, training, 5).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"WindowGroupLimit \[user_id#\d+\], .*, 5, Partial", plan)
+    # Listeners' songs are shuffled once to be ranked, not by listener and song first.
+    assert not re.search(r"hashpartitioning\(user_id#\d+, _w", plan)
+
+
+@pytest.mark.parametrize("ratings, blocks", [(0, 10), (48_000_000, 10), (300_000_000, 10), (300_000_001, 11), (3_000_000_000, 100)])
+def test_blocks_grow_only_when_they_would_get_too_large(ratings, blocks):
+    """Every block more adds to what each iteration shuffles."""
+    assert recommend.factor_blocks(ratings) == blocks
+
+
 def test_rating_vectors_fill_missing(spark):
     plays = _plays(spark, [(1, 10, None), (2, 11, float("nan")), (3, 12, 4.5)])
     got = sorted((r.user_id, r.features.toArray().tolist()) for r in clustering.rating_vectors(plays).collect())
@@ -237,7 +270,6 @@ def test_held_out_ratings_beat_the_mean(spark, odd_dir):
 def test_knn_finds_held_out_songs_like_popularity_does(spark, odd_dir):
     from pyspark.sql import functions as F
 
-    from playlytics.operators import neighbours
 
     rows = training_rows(models.play_log(spark, odd_dir)).withColumn(
         "fold", F.pmod(F.xxhash64("user_id", "song_id"), F.lit(10))
