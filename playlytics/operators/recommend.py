@@ -11,8 +11,11 @@ differ between processes.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.operators.best_products import best_products
@@ -28,6 +31,11 @@ TOP_N = 5
 # The size of the cluster makes no difference.
 BLOCKS = 10
 BLOCK_RATINGS = 30_000_000
+# To score rated pairs, listeners and songs are each dealt into so many groups, or into
+# more if one group of each would share more ratings than this. More groups need less
+# memory in a task, but every factor is copied once for each.
+GROUPS = 4
+GROUP_RATINGS = 3_000_000
 
 
 def factor_blocks(ratings: int) -> int:
@@ -94,13 +102,45 @@ def recommend_unrated_songs(model: ALSModel, training: DataFrame, n: int = TOP_N
         "user_id", (F.col("position") + 1).alias("rank"), F.col("song.id").alias("song_id"), "song.score")
 
 
-def score_rated_pairs(model: ALSModel, training: DataFrame) -> DataFrame:
+def pair_groups(ratings: int) -> int:
+    """Into how many groups listeners and songs are dealt to score so many ratings."""
+    return max(GROUPS, math.ceil(math.sqrt(ratings / GROUP_RATINGS)))
+
+
+def score_rated_pairs(model: ALSModel, training: DataFrame, groups: int | None = None) -> DataFrame:
     """``(user_id, song_id, mean_rating, prediction)`` for every distinct pair
-    in training: the pair's mean training rating and the model's score."""
-    pairs = training.groupBy("user_id", "song_id").agg(
+    in training: the pair's mean training rating and the model's score.
+
+    A partition holds the ratings that one group of listeners gave one group of
+    songs, with the factors of both. So ratings are shuffled once, and never with
+    factors attached."""
+    groups = groups or pair_groups(training.count())
+
+    def group(name: str) -> Column:
+        return F.pmod(F.hash(F.col(name).cast("int")), F.lit(groups))
+
+    def dealt(rows: DataFrame, users: Column, songs: Column) -> DataFrame:
+        return rows.withColumn("part", users * groups + songs).repartitionById(groups * groups, "part")
+
+    def copied(factors: DataFrame, name: str) -> DataFrame:
+        """Factors for each group of the other side. A group's are hashed, which is
+        faster than sorting all pairs, unless they are too many for a task's memory."""
+        join = "shuffle_hash" if factors.count() <= groups * GROUP_RATINGS else "merge"
+        every = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("other")
+        return factors.select(F.col("id").alias(f"{name}_id"), F.col("features").alias(f"{name}_factors"), every).hint(join)
+
+    users = dealt(copied(model.userFactors, "user"), group("user_id"), F.col("other"))
+    songs = dealt(copied(model.itemFactors, "song"), F.col("other"), group("song_id"))
+    pairs = dealt(training, group("user_id"), group("song_id")).groupBy("part", "user_id", "song_id").agg(
         F.avg(F.col("rating").cast("double")).alias("mean_rating")
     )
-    return model.transform(pairs).select("user_id", "song_id", "mean_rating", "prediction")
+    products = [F.col("user_factors")[i] * F.col("song_factors")[i] for i in range(model.rank)]
+    return (
+        pairs.join(users.drop("other"), ["part", "user_id"])
+        .join(songs.drop("other"), ["part", "song_id"])
+        .select("user_id", "song_id", "mean_rating", reduce(Column.__add__, products).alias("prediction"))
+        .dropna(subset=["prediction"])
+    )
 
 
 def training_error(model: ALSModel, training: DataFrame) -> DataFrame:

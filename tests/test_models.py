@@ -141,6 +141,33 @@ def test_scores_of_rated_pairs(spark, small_model):
     assert all(math.isclose(p, float(users[u] @ songs[s]), rel_tol=1e-4, abs_tol=1e-4) for (u, s), (_, p) in got.items())
 
 
+def test_scores_of_rated_pairs_are_the_models(spark):
+    """Into however many groups they are dealt, no pair is lost or scored differently."""
+    # Made-up ratings, some of them repeated; the model does not know every listener.
+    rows = [(u, s, float(1 + u * s % 7)) for u in range(1, 31) for s in range(1, 41) if (u + s) % 3] + [(1, 1, 5.0)] * 40
+    training = spark.createDataFrame(rows, "user_id INT, song_id INT, rating FLOAT").cache()
+    model = recommend.fit_recommender(training.where("user_id % 7 <> 0"), max_iter=1)
+    want = {(r.user_id, r.song_id): r.prediction for r in model.transform(training).collect()}
+    for groups in (1, 3, None):
+        scored = recommend.score_rated_pairs(model, training, groups).collect()
+        got = {(r.user_id, r.song_id): r.prediction for r in scored}
+        assert len(scored) == len(got) and set(got) == set(want)
+        assert all(math.isclose(got[pair], score, rel_tol=1e-5, abs_tol=1e-5) for pair, score in want.items())
+
+
+def test_rated_pairs_are_shuffled_once_and_without_factors(small_model, capsys):
+    model, training = small_model
+    recommend.score_rated_pairs(model, training).explain()
+    plan = capsys.readouterr().out
+    # One shuffle each for the ratings, the listeners' factors and the songs' factors.
+    assert len(re.findall(r"\bExchange\b", plan)) == 3
+
+
+@pytest.mark.parametrize("ratings, groups", [(0, 4), (48_000_000, 4), (48_000_001, 5), (300_000_000, 10)])
+def test_pairs_are_dealt_into_more_groups_only_when_they_would_get_too_large(ratings, groups):
+    assert recommend.pair_groups(ratings) == groups
+
+
 def test_factor_table_and_training_error(spark, tiny_dir):
     factors = models.fit_recommender(spark, tiny_dir)
     counts = {(r.side, r.id): r.c for r in factors.groupBy("side", "id").count().withColumnRenamed("count", "c").collect()}
