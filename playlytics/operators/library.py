Listener library: take in all days in one pass over the plays

Symptom: listener_library_job read its whole input again for every received day, and shuffled each day's plays beside those of the days before to find copies.
Evidence: over 141,627 plays the job read 16,241,464 rows; over 1.4 million plays it read 51,649,058 rows in 578 stages and shuffled 323 MB.
Fix: one aggregation finds each play with the first day it was received on, and one write stores every day's plays as a version of their own. Days are still committed one at a time, and the library is folded every 14 days as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1627 -> 550 s, shuffle 3.60 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 1.90 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 140 -> 235 MB; at 6 GB of input CPU 3236 -> 1619 s, shuffle 21.96 -> 15.84 GB, spill 0.00 -> 0.00 GB, read 55.84 -> 11.98 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 403 -> 503 MB; with hot keys, at 1 GB of input CPU 1070 -> 464 s, shuffle 3.14 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 1.61 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 140 -> 235 MB.

@@ -1,8 +1,9 @@
 """Every listener's library of songs, kept up to date as plays arrive.
 
 Plays are taken in by the UTC day on which they were received. A play may be
-stored again on a later day, so each day's plays are compared with those taken in
-before. Only new ones are kept, which is why a day can be taken in again.
+stored again on a later day, so plays are compared with those of earlier days and
+those taken in before. Only new ones are kept, which is why a day can be taken in
+again. However many days arrive at once, this takes one pass over their plays.
 
 The stored library is folded anew every few days. In between, it is the last
 folded one plus the plays taken in since, so a day costs no more than its plays.
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.operators.listening import distinct_plays, utc_day
-from playlytics.sources.versioned import COMMITS, commit, current_version, new_version, version_path, write_version
+from playlytics.sources.versioned import (
+    COMMITS, commit, current_version, new_version, unsorted_partitions, version_path, write_version,
+)
 
 FOLD_DAYS = 14
 _ENTRIES = ("user_id BIGINT, song_id BIGINT, first_played_at TIMESTAMP, last_played_at TIMESTAMP, plays BIGINT, "
@@ -28,32 +31,44 @@ def take_in(plays: DataFrame, state_dir: str, fold_days: int = FOLD_DAYS) -> Dat
     """Add plays with a ``received_at`` to the library stored under ``state_dir``,
     day by day, and return the library."""
     spark, taken = plays.sparkSession, _taken(plays.sparkSession, state_dir)
-    received = utc_day(F.col("received_at")).alias("received_on")
-    days = plays.groupBy(received).agg(F.min("played_at").alias("first"), F.max("played_at").alias("last")).orderBy("received_on")
-    for number, day in enumerate(days.collect(), 1):
-        start = F.unix_date(F.lit(day.received_on)) * 86400
-        of_day = (F.col("received_at") >= F.timestamp_seconds(start)) & (F.col("received_at") < F.timestamp_seconds(start + 86400))
+    received_on = utc_day(F.col("received_at"))
+    # Without an id or a time, plays of different days can't be told to be copies.
+    apart = F.when(F.col("play_id").isNull() | F.col("played_at").isNull(), received_on)
+    fresh = distinct_plays(plays.where("received_at IS NOT NULL"), apart.alias("apart"), F.min(received_on).alias("received_on")).drop("apart")
+    if taken:
         # Copies of a play have the same time, which leaves most stored plays unread.
-        near = [x.version for x in taken if x.first <= day.last and x.last >= day.first]
-        known = _plays(spark, state_dir, near).where(F.col("played_at").between(day.first, day.last))
-        fresh = distinct_plays(plays.where(of_day)).join(known.select("play_id"), "play_id", "left_anti")
-        entry = Row(version=new_version(), first=day.first, last=day.last)
-        write_version(fresh, f"{state_dir}/plays", entry.version)
+        first, last = plays.agg(F.min("played_at"), F.max("played_at")).first()
+        near = [x.version for x in taken if first and x.first and x.first <= last and x.last >= first]
+        known = _plays(spark, state_dir, near).where(F.col("played_at").between(first, last))
+        fresh = fresh.join(known.select("play_id"), "play_id", "left_anti")
+    for number, day in enumerate(_write_days(fresh, state_dir), 1):
         # A row in the list of versions makes the day's plays count.
-        spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in entry.asDict().items()]).write.mode(
+        spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in day.asDict().items()]).write.mode(
             "append").parquet(f"{state_dir}/plays/{COMMITS}")
-        taken.append(entry)
         if number % fold_days == 0:
             fold(spark, state_dir)
     return library(spark, state_dir)
 
 
+def _write_days(plays: DataFrame, state_dir: str) -> list[Row]:
+    """Write each day's plays as a version of their own, and return these in the
+    order of days."""
+    spark, path, run = plays.sparkSession, f"{state_dir}/plays", new_version()
+    version = F.concat_ws("-", F.lit(run), F.col("received_on").cast("string"))
+    with unsorted_partitions(spark):
+        plays.hint("rebalance", "received_on").withColumn("v", version).drop("received_on").write.mode("append").partitionBy("v").parquet(path)
+    return (
+        spark.read.schema(f"{_PLAYS}, v STRING").parquet(path).where(F.col("v").startswith(run))
+        .groupBy(F.col("v").alias("version")).agg(F.min("played_at").alias("first"), F.max("played_at").alias("last"))
+        .orderBy("version").collect())
+
+
 def fold(spark: SparkSession, state_dir: str) -> None:
     """Write the library with all plays taken in so far as its new version."""
     taken = _taken(spark, state_dir)
     if taken:
         # Named like the last plays that it holds.
-        write_version(_entries(spark, state_dir), f"{state_dir}/library", taken[-1].version)
+        write_version(_entries(spark, state_dir, taken), f"{state_dir}/library", taken[-1].version)
         commit(spark, f"{state_dir}/library", taken[-1].version)
 
 
@@ -62,12 +77,12 @@ def library(spark: SparkSession, state_dir: str) -> DataFrame:
 
     The rating is that of the latest play with a finite one, whenever it arrived.
     """
-    return _entries(spark, state_dir).withColumn("rating", F.col("rated.rating")).drop("rated")
+    return _entries(spark, state_dir, _taken(spark, state_dir)).withColumn("rating", F.col("rated.rating")).drop("rated")
 
 
-def _entries(spark: SparkSession, state_dir: str) -> DataFrame:
+def _entries(spark: SparkSession, state_dir: str, taken: list[Row]) -> DataFrame:
     folded = current_version(spark, f"{state_dir}/library")
-    new = _plays(spark, state_dir, [x.version for x in _taken(spark, state_dir) if folded is None or x.version > folded])
+    new = _plays(spark, state_dir, [x.version for x in taken if folded is None or x.version > folded])
     rated = F.when(F.abs("rating") < float("inf"), F.struct("played_at", "play_id", "rating"))
     entries = new.select("user_id", "song_id", F.col("played_at").alias("first_played_at"), F.col("played_at").alias("last_played_at"),
                          F.lit(1).cast("long").alias("plays"), rated.alias("rated"))

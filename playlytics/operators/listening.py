@@ -17,8 +17,13 @@ CHART_SIZE = 100
 PAIR_BLOCK = 1000
 
 
-def distinct_plays(plays: DataFrame) -> DataFrame:
-    return plays.select("play_id", "user_id", "song_id", "played_at", "rating").dropDuplicates(["play_id"])
+def distinct_plays(plays: DataFrame, apart: Column | None = None, *of_copies: Column) -> DataFrame:
+    """One row per play. Rows that differ in ``apart`` are no copies, and
+    ``of_copies`` are aggregates over a play's copies to add."""
+    if apart is None:
+        return plays.select("play_id", "user_id", "song_id", "played_at", "rating").dropDuplicates(["play_id"])
+    columns = [F.first(c).alias(c) for c in ("user_id", "song_id", "played_at", "rating")]
+    return plays.groupBy("play_id", apart).agg(*columns, *of_copies)
 
 
 def utc_day(at: Column) -> Column:

@@ -48,6 +48,31 @@ def test_days_again_late_and_with_copies(spark, scratch):
     assert rows(library.library(spark, f"{scratch}/other")) == want
 
 
+def test_many_days_are_read_once(spark, scratch):
+    # Made-up plays, one on each of ten days.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    plays = spark.createDataFrame([(i, 7, 5, at(i), at(i), 4.0) for i in range(10)], SCHEMA).mapInArrow(counted, SCHEMA)
+    assert [r.plays for r in library.take_in(plays, scratch, fold_days=4).collect()] == [10]
+    assert read.value == 10
+
+
+def test_plays_with_missing_values(spark, scratch):
+    # Made-up plays: without an id, one a day counts; without a time, copies on other days count too.
+    plays = spark.createDataFrame([
+        (None, 1, 5, at(0), at(0), 1.0), (None, 1, 5, at(0), at(0), 1.0), (None, 1, 5, at(0), at(1), 1.0),
+        (2, 2, 5, None, at(1), 2.0), (2, 2, 5, None, at(1), 2.0), (2, 2, 5, None, at(2), 2.0),
+        (3, 3, 5, at(1), None, 3.0), (4, None, 5, at(1), at(1), 4.0), (4, None, 5, at(1), at(2), 4.0), (5, 5, None, at(2), at(2), None),
+    ], SCHEMA)
+    want = {(1, 5, 2, 1.0), (2, 5, 2, 2.0), (None, 5, 1, 4.0), (5, None, 1, None)}
+    assert {(r.user_id, r.song_id, r.plays, r.rating) for r in library.take_in(plays, scratch).collect()} == want
+
+
 def test_no_plays(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     assert library.take_in(none, scratch).count() == 0
