Listening sessions: find pauses between half-hour slots, not between plays

Symptom: listening_sessions_job shuffled many times what it read, because all plays went through the search for copies, the split by hour and the join twice.
Evidence: 21 MB shuffled for 141,627 plays (2.5 MB of Parquet), with 9 exchanges in the plan and 696 CPU seconds a GB.
Fix: plays in one slot no longer than the pause always share a session. So the first and last play of each slot, summed up before the shuffle, are enough to find where sessions begin and end, and the plays themselves are only joined to their session.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 330 -> 240 s, shuffle 2.37 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.31 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 482 -> 277 MB; at 6 GB of input CPU 1235 -> 727 s, shuffle 14.82 -> 10.02 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 1.88 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 1 GB of input CPU 328 -> 229 s, shuffle 2.16 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.31 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 453 -> 243 MB.

@@ -40,34 +40,24 @@ def listening_sessions(plays: DataFrame, pause_minutes: int = PAUSE_MINUTES) ->
     listener's plays, split where one begins more than ``pause_minutes`` after
     the one before.
 
-    Plays are first split within single hours, so that no task has to sort all
-    plays of a busy account. The few pieces of an hour are then joined up.
+    Plays in one slot of time no longer than the pause always belong together. So
+    sessions are worked out from the first and last play of each slot, and no task
+    has to sort all plays of a busy account.
     """
     pause = F.make_dt_interval(mins=F.lit(pause_minutes))
-
-    def opens(begin: Column, before: Column) -> Column:
-        return before.isNull() | (begin > before + pause)
-
-    hour = F.floor(F.unix_seconds("played_at") / 3600).alias("hour")
-    in_hour = Window.partitionBy("user_id", "hour").orderBy("played_at")
-    pieces = (
-        distinct_plays(plays).select("*", hour)
-        .withColumn("before", F.lag("played_at").over(in_hour))
-        .withColumn("piece", F.sum(opens(F.col("played_at"), F.col("before")).cast("int")).over(in_hour))
-        .groupBy("user_id", "hour", "piece", "song_id")
-        .agg(F.min("played_at").alias("begin"), F.max("played_at").alias("end"),
-             F.count("*").alias("plays"), F.count("rating").alias("rated"))
-    )
-    by_user = Window.partitionBy("user_id").orderBy("begin")
+    at = F.unix_micros("played_at")
+    slot = (at - F.pmod(at, F.lit(max(pause_minutes * 60_000_000, 1)))).alias("slot")
+    by_user = Window.partitionBy("user_id").orderBy("slot")
+    before = F.lag("end").over(by_user)
     starts = (
-        pieces.groupBy("user_id", "hour", "piece").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
-        .withColumn("before", F.lag("end").over(by_user))
-        .withColumn("started_at", F.last(F.when(opens(F.col("begin"), F.col("before")), F.col("begin")), True).over(by_user))
-        .select("user_id", "hour", "piece", "started_at")
+        # Copies of a play have the same listener and time, so they change nothing here.
+        plays.groupBy("user_id", slot).agg(F.min("played_at").alias("begin"), F.max("played_at").alias("end"))
+        .withColumn("opened_at", F.when(before.isNull() | (F.col("begin") > before + pause), F.col("begin")))
+        .select("user_id", "slot", "end", F.last("opened_at", True).over(by_user).alias("started_at"))
     )
-    return pieces.join(starts, ["user_id", "hour", "piece"]).groupBy("user_id", "started_at").agg(
-        F.max("end").alias("ended_at"), F.sum("plays").alias("plays"),
-        F.count_distinct("song_id").alias("songs"), F.sum("rated").alias("rated_plays"))
+    return distinct_plays(plays).select("*", slot).join(starts, ["user_id", "slot"]).groupBy("user_id", "started_at").agg(
+        F.max("end").alias("ended_at"), F.count("*").alias("plays"),
+        F.count_distinct("song_id").alias("songs"), F.count("rating").alias("rated_plays"))
 
 
 def weekly_song_chart(plays: DataFrame, size: int = CHART_SIZE) -> DataFrame:

@@ -38,6 +38,24 @@ def test_half_an_hour_does_not_split_a_session(spark):
     assert weeks == [("2026-08-31", 1, None, 1), ("2026-09-07", 3, 1, 2)]
 
 
+def test_sessions_with_missing_values_and_other_pauses(spark):
+    # Made-up plays, some before 1970, without a listener, a time or a song, and one stored three times.
+    at = lambda minutes: datetime(1969, 12, 31, 23, 50, tzinfo=timezone.utc) + timedelta(minutes=minutes)
+    plays = spark.createDataFrame([
+        (1, 1, 5, at(0), 2.0), (1, 1, 5, at(0), 2.0), (1, 1, 5, at(0), 2.0), (2, 1, None, at(9), float("nan")), (3, 1, 6, at(20), None),
+        (4, 1, 5, at(51), 1.0), (5, None, 5, at(1), 1.0), (6, 1, 5, None, 1.0), (None, 2, 5, at(3), None)], SCHEMA)
+    found = lambda pause: sorted((r.user_id, r.plays, r.songs, r.rated_plays) for r in ops.listening_sessions(plays, pause).collect())
+    assert found(30) == [(1, 1, 1, 1), (1, 3, 2, 2), (2, 1, 1, 0)]
+    assert found(31) == [(1, 4, 2, 3), (2, 1, 1, 0)]
+    assert found(10) == [(1, 1, 1, 0), (1, 1, 1, 1), (1, 2, 1, 2), (2, 1, 1, 0)]
+    assert found(0) == [(1, 1, 0, 1), (1, 1, 1, 0), (1, 1, 1, 1), (1, 1, 1, 1), (2, 1, 1, 0)]
+
+
+def test_sessions_look_for_copies_once(spark, tiny_dir):
+    plan = listening.listening_sessions_job(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(play_id" in line for line in plan.splitlines()) == 1
+
+
 def test_pairs_need_a_share_of_all_listeners(spark, monkeypatch):
     # Made-up plays: 500 listeners of one song, five of whom share two other ones, and four another one.
     at = datetime(2026, 9, 7, tzinfo=timezone.utc)
